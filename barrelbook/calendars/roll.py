@@ -1,6 +1,6 @@
 """The roll calendar: each delivery month's bid window and pipeline notice date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.calendars.holidays import with_holiday_flag
@@ -42,11 +42,14 @@ def historical_calendar(bid_weeks: DataFrame) -> DataFrame:
 def splice_calendar(published: DataFrame, historical: DataFrame) -> DataFrame:
     """All published rows, plus the historical rows for the months before the first published one.
 
-    If nothing is published, all of the history counts. Repeated rows stay.
+    If nothing is published, all of the history counts. Repeated rows stay. The sheets have about
+    one row per month, so a single window over both of them is the cheapest plan.
     """
-    first_published = published.agg(F.min("delivery_month")).scalar()
-    older = historical.where(first_published.isNull() | (F.col("delivery_month") < first_published))
-    return published.unionByName(older)
+    is_published = F.col("is_published")
+    first_published = F.min(F.when(is_published, F.col("delivery_month"))).over(Window.partitionBy())
+    counts = is_published | first_published.isNull() | (F.col("delivery_month") < first_published)
+    rows = _both_sources(published, historical).withColumn("counts", counts)
+    return rows.where("counts").select(ROLL_CALENDAR.names)
 
 
 def roll_calendar(bid_weeks: DataFrame, notice_sheet: DataFrame) -> DataFrame:
@@ -60,10 +63,8 @@ def audit_calendar(published: DataFrame, historical: DataFrame, holidays: DataFr
     Months that neither source lists are included, since the prompt series would skip them.
     """
     is_published = F.col("is_published")
-    listed = (
-        published.withColumn("is_published", F.lit(True))
-        .unionByName(historical.withColumn("is_published", F.lit(False)))
-        .select(month_number("delivery_month").alias("month"), is_published, "notice_date")
+    listed = _both_sources(published, historical).select(
+        month_number("delivery_month").alias("month"), is_published, "notice_date"
     )
     months = listed.agg(span(F.min("month"), F.max("month")).alias("months"))
     by_month = (
@@ -79,3 +80,9 @@ def audit_calendar(published: DataFrame, historical: DataFrame, holidays: DataFr
         .withColumn("gap_days", F.datediff("published_notice", "estimated_notice"))
     )
     return with_holiday_flag(by_month, holidays, "estimated_notice", "estimate_on_holiday")
+
+
+def _both_sources(published: DataFrame, historical: DataFrame) -> DataFrame:
+    return published.withColumn("is_published", F.lit(True)).unionByName(
+        historical.withColumn("is_published", F.lit(False))
+    )

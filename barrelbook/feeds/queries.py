@@ -11,7 +11,7 @@ from barrelbook.sources.snapshot import read_table
 
 def settlement_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable settlement files as one typed table, whatever their column layouts."""
-    return settlements.settlement_rows(read_table(spark, data_dir, "settlement_exports"))
+    return settlements.read_files(read_table(spark, data_dir, "settlement_exports")).rows
 
 
 def trade_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Validating and typing the lines of daily settlement files.
 
-The input has one row per line: ``file_date``, ``fetched_at``, ``line_no`` and ``line_text``. One
-pass sums each file up into a single row; a second reads the lines against that summary. No file is
-ever put together in one place.
+The input has one row per line: ``file_date``, ``fetched_at``, ``line_no`` and ``line_text``. Each
+line is split once, where it lies, against a small summary of its file's header. No file is ever
+put together in one place, and the text is never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions import parsing
 from barrelbook.functions.csv_lines import field_position, field_text, split_fields
 from barrelbook.functions.dates import is_weekday, span
 from barrelbook.operators.joins import join_lookup
+from barrelbook.storage.scratch import materialize
 
 FILE = ("file_date", "fetched_at")
 ARRIVAL_ORDER = ("fetched_at", "file_date", "line_no")
@@ -29,58 +32,41 @@ _KEPT_COLUMNS = {
 _SIGNATURE_COLUMNS = ("Product", "Location", "Transportation", "Basis", "Product ID")
 
 
-def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, its ``data_lines`` and where its kept columns stand."""
-    fields = F.col("fields")
-
-    def from_header(value: Column) -> Column:
-        return F.max(F.when(F.col("line_no") == 1, value))
-
-    genuine = F.least(*(field_position(fields, name).isNotNull() for name in _SIGNATURE_COLUMNS))
-    malformed = F.bool_or(fields.isNull()) | (
-        F.max(F.array_size(fields)) > from_header(F.array_size(fields))
-    )
-    data_lines = F.count_if(_is_data_line())
-    status = (
-        F.when(~from_header(genuine).eqNullSafe(True), "bad_header")
-        .when(malformed, "malformed")
-        .when(data_lines == 0, "empty")
-        .otherwise("ok")
-    )
-    positions = (
-        from_header(field_position(fields, heading)).alias(f"{name}_at")
-        for name, heading in _KEPT_COLUMNS.items()
-    )
-    return (
-        _with_fields(lines)
-        .groupBy(*FILE)
-        .agg(status.alias("status"), data_lines.alias("data_lines"), *positions)
-    )
+@dataclass(frozen=True)
+class SettlementFiles:
+    """Settlement files after reading.
 
+    ``status`` has a row per file, which is ``ok``, ``empty``, ``malformed`` or has a
+    ``bad_header``. ``rows`` has a typed row per data line of the files that are ``ok``.
+    """
 
-def load_status(files: DataFrame, expected_days: DataFrame) -> DataFrame:
-    """The status of the inspected ``files``, plus a ``missing`` row per expected day without one."""
-    missing = expected_days.toDF("file_date").join(files, "file_date", "left_anti")
-    return files.select(*FILE, "status", "data_lines").unionByName(
-        missing.withColumns({"status": F.lit("missing"), "data_lines": F.lit(0)}),
-        allowMissingColumns=True,
+    status: DataFrame
+    rows: DataFrame
+
+
+def read_files(lines: DataFrame) -> SettlementFiles:
+    """Read files of any column layout. One bad line makes its whole file unreadable."""
+    parsed = materialize(cast_settlements(normalize_settlements(lines)))
+    status = materialize(file_status(parsed))
+    unreadable = status.where(F.col("status") != "ok")
+    rows = parsed.where("is_data").join(unreadable, list(FILE), "left_anti")
+    return SettlementFiles(status, rows.select(*FILE, "line_no", *_KEPT_COLUMNS))
+
+
+def normalize_settlements(lines: DataFrame) -> DataFrame:
+    """Each line's six kept fields as text, found by header name, and what is wrong with it."""
+    located = join_lookup(lines, _headers(lines), FILE)
+    fields, width = F.col("fields"), F.col("width")
+    return located.withColumn("fields", split_fields(F.col("line_text"))).select(
+        *FILE,
+        "line_no",
+        *(field_text(fields, F.col(f"{name}_at")).alias(name) for name in _KEPT_COLUMNS),
+        ((F.col("line_no") != 1) & (F.col("line_text") != "")).alias("is_data"),
+        width.isNull().alias("lacks_header"),
+        (fields.isNull() | (F.array_size(fields) > width)).alias("is_malformed"),
     )
 
 
-def weekdays_spanned(files: DataFrame) -> DataFrame:
-    """Every Monday to Friday from the earliest to the latest ``file_date``."""
-    days = files.agg(span(F.min("file_date"), F.max("file_date")).alias("days"))
-    return days.select(F.explode("days").alias("file_date")).where(is_weekday("file_date"))
-
-
-def normalize_settlements(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The six kept fields of each data line of the readable ``files``, still as text."""
-    readable = files.where(F.col("status") == "ok")
-    located = join_lookup(_with_fields(lines.where(_is_data_line())), readable, FILE, "inner")
-    texts = (field_text(F.col("fields"), F.col(f"{name}_at")).alias(name) for name in _KEPT_COLUMNS)
-    return located.select(*FILE, "line_no", *texts)
-
-
 def cast_settlements(texts: DataFrame) -> DataFrame:
     """Type the three dates and the price. Unreadable text becomes null."""
     dates = ("settlement_date", "instrument_start_date", "instrument_end_date")
@@ -88,18 +74,43 @@ def cast_settlements(texts: DataFrame) -> DataFrame:
     return texts.withColumns(typed | {"settlement_value": parsing.price("settlement_value")})
 
 
-def settlement_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """One typed row per data line of every readable file; unreadable files are skipped whole.
+def file_status(normalized: DataFrame) -> DataFrame:
+    """Each file's ``status`` and number of ``data_lines``, from its normalized lines."""
+    data_lines = F.count_if("is_data")
+    status = (
+        F.when(F.bool_or("lacks_header"), "bad_header")
+        .when(F.bool_or("is_malformed"), "malformed")
+        .when(data_lines == 0, "empty")
+        .otherwise("ok")
+    )
+    return normalized.groupBy(*FILE).agg(status.alias("status"), data_lines.alias("data_lines"))
 
-    Pass ``files`` if :func:`inspect_files` has been run on these lines already.
-    """
-    files = inspect_files(lines) if files is None else files
-    return cast_settlements(normalize_settlements(lines, files))
 
+def load_status(status: DataFrame, expected_days: DataFrame | None = None) -> DataFrame:
+    """The ``status`` of the files, plus a ``missing`` row for each expected day without one.
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line_text")))
+    By default every Monday to Friday from the earliest to the latest file is expected.
+    """
+    if expected_days is None:
+        days = status.agg(span(F.min("file_date"), F.max("file_date")).alias("days"))
+        expected_days = days.select(F.explode("days").alias("day")).where(is_weekday("day"))
+    missing = expected_days.toDF("file_date").join(status, "file_date", "left_anti")
+    return status.unionByName(
+        missing.withColumns({"status": F.lit("missing"), "data_lines": F.lit(0)}),
+        allowMissingColumns=True,
+    )
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file, where the kept columns stand and, if the header is genuine, its ``width``."""
+    fields = F.col("fields")
+    genuine = F.least(*(field_position(fields, name).isNotNull() for name in _SIGNATURE_COLUMNS))
+    return (
+        lines.where(F.col("line_no") == 1)
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select(
+            *FILE,
+            F.when(genuine, F.array_size(fields)).alias("width"),
+            *(field_position(fields, text).alias(f"{name}_at") for name, text in _KEPT_COLUMNS.items()),
+        )
+    )

@@ -68,7 +68,9 @@ def rows_to_insert(
     An empty ``order`` states that no key is offered twice.
     """
     complete = offered.where(all_present(*key))
-    return new_rows(first_row_per_key(complete, key, order) if order else complete, stored, key)
+    distinct = first_row_per_key(complete, key, order) if order else complete
+    # The stored keys grow with the table, so they are never broadcast on the strength of a guess.
+    return new_rows(distinct, stored.hint("merge"), key)
 
 
 def offer_counts(key: Sequence[str]) -> list[Column]:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barrelbook.calendars.holidays import holiday_table
-from barrelbook.calendars.roll import historical_calendar, published_calendar, splice_calendar
-from barrelbook.storage.scratch import materialize
+from barrelbook.calendars.roll import roll_calendar
 from barrelbook.storage.warehouse import HOLIDAYS, ROLL_CALENDAR, Warehouse
 
 
@@ -12,12 +11,17 @@ def refresh_roll_calendar(
     warehouse: Warehouse, bid_weeks: DataFrame, notice_sheet: DataFrame
 ) -> DataFrame:
     """Replace the roll calendar and return it. Unreadable text fails the job and keeps the old one."""
-    # Read in full first, so that a typo also fails in a row that the splice leaves out.
-    historical = materialize(historical_calendar(bid_weeks))
-    calendar = splice_calendar(published_calendar(notice_sheet), historical)
-    return warehouse.open(ROLL_CALENDAR).replace(calendar).read()
+    return warehouse.open(ROLL_CALENDAR).replace(roll_calendar(bid_weeks, notice_sheet)).read()
 
 
 def refresh_holidays(warehouse: Warehouse, holiday_sheet: DataFrame) -> DataFrame:
     """Replace the holiday table and return it. Unreadable text fails the job and keeps the old one."""
     return warehouse.open(HOLIDAYS).replace(holiday_table(holiday_sheet)).read()
+
+
+def stored_calendar(warehouse: Warehouse) -> DataFrame:
+    """The stored roll calendar. Without one no month would be prompt, so that is an error."""
+    calendar = warehouse.open(ROLL_CALENDAR).read()
+    if calendar.isEmpty():
+        raise RuntimeError("the roll calendar is empty; refresh it first")
+    return calendar

@@ -23,7 +23,7 @@ DATABASE_TRADES = Layout("trades", schemas.TRADES, schemas.TRADE_KEY)
 def load_feeds(database: Database, lines: DataFrame, exports: DataFrame) -> dict[str, LoadCounts]:
     """Append the unseen settlements and trades, creating either table if absent."""
     feeds = (
-        (DATABASE_SETTLEMENTS, settlements.settlement_rows(lines), settlements.ARRIVAL_ORDER),
+        (DATABASE_SETTLEMENTS, settlements.read_files(lines).rows, settlements.ARRIVAL_ORDER),
         (DATABASE_TRADES, trades.cast_trades(exports), trades.ARRIVAL_ORDER),
     )
     counts = {}

@@ -1,7 +1,7 @@
 """The batch jobs, each run on a snapshot.
 
-A snapshot is never written to. Each job gets a fresh warehouse in scratch space, filled with
-whichever of the snapshot's stored tables it starts from, and returns what it leaves there.
+A snapshot is never written to. Each job gets a fresh warehouse in scratch space, which has the
+snapshot's stored tables as its history, and returns what it leaves there.
 """
 
 from dataclasses import fields
@@ -16,7 +16,7 @@ from barrelbook.calendars.queries import roll_calendar
 from barrelbook.plans import calendars, database, index, reports, settlements, spot, trades, views
 from barrelbook.plans.nightly import NightlyInputs, nightly_refresh
 from barrelbook.prices.queries import prompt_settlements
-from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table
+from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table, snapshot_warehouse
 from barrelbook.storage.scratch import materialize
 from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, TRADES, Warehouse
 from barrelbook.volumes.monthly import monthly_volume_by_market, monthly_volume_total
@@ -65,8 +65,7 @@ def settlement_daily_load(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The settlement table after loading the landed files of its missing days."""
-    warehouse = Warehouse.scratch(spark)
-    settlements.import_settlements(warehouse, read_table(spark, data_dir, "settlements"))
+    warehouse = snapshot_warehouse(spark, data_dir)
     lines = read_table(spark, data_dir, "settlement_exports")
     settlements.load_missing_days(warehouse, lines, as_of)
     return warehouse.read(SETTLEMENTS).select(schemas.SETTLEMENTS.names)
@@ -84,15 +83,14 @@ def settlement_correction_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 def spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored prompt-month series of every market from all settlements."""
-    stored = read_table(spark, data_dir, "settlements")
-    return spot.rebuild_spot(Warehouse.scratch(spark), stored, roll_calendar(spark, data_dir))
+    return spot.rebuild_spot(snapshot_warehouse(spark, data_dir), roll_calendar(spark, data_dir))
 
 
 def daily_prices_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The spot table after the daily job, with the rows that this run ``appended`` marked."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = snapshot_warehouse(spark, data_dir)
     calendar = materialize(roll_calendar(spark, data_dir))
-    spot.import_prices(warehouse, read_table(spark, data_dir, "settlements"), calendar)
+    spot.rebuild_spot(warehouse, calendar)
     lines = read_table(spark, data_dir, "settlement_exports")
     _, extension = spot.run_daily_prices(warehouse, lines, calendar, as_of)
     appended = F.coalesce(F.col("settlement_date") > F.lit(extension.mark), F.lit(True))
@@ -101,9 +99,9 @@ def daily_prices_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 def spot_backfill(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The rows that repairing spot inserts after the daily job has passed over late days."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = snapshot_warehouse(spark, data_dir)
     calendar = materialize(roll_calendar(spark, data_dir))
-    spot.import_prices(warehouse, read_table(spark, data_dir, "settlements"), calendar)
+    spot.rebuild_spot(warehouse, calendar)
     lines = read_table(spark, data_dir, "settlement_exports")
     spot.run_daily_prices(warehouse, lines, calendar, as_of)
     return spot.backfill_spot(warehouse, calendar)
@@ -127,8 +125,7 @@ def prices_with_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade table after merging in the overlapping downloads, each trade once."""
-    warehouse = Warehouse.scratch(spark)
-    trades.import_trades(warehouse, read_table(spark, data_dir, "trades"))
+    warehouse = snapshot_warehouse(spark, data_dir)
     trades.load_downloads(warehouse, read_table(spark, data_dir, "trade_exports"))
     return warehouse.read(TRADES).select(schemas.TRADES.names)
 
@@ -153,8 +150,7 @@ def volume_report_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly volumes before and after merging in only the newly loaded trades."""
-    warehouse = Warehouse.scratch(spark)
-    trades.import_trades(warehouse, read_table(spark, data_dir, "trades"))
+    warehouse = snapshot_warehouse(spark, data_dir)
     before = materialize(reports.update_monthly_volumes(warehouse)).alias("before")
     trades.insert_trades(warehouse, read_table(spark, data_dir, "trade_exports"))
     after = reports.update_monthly_volumes(warehouse).alias("after")
@@ -172,10 +168,8 @@ def nightly_market_refresh(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run all loads, views and reports in order, and list what was published."""
-    warehouse = Warehouse.scratch(spark)
-    stored = read_table(spark, data_dir, "settlements")
-    spot.import_prices(warehouse, stored, roll_calendar(spark, data_dir))
-    trades.import_trades(warehouse, read_table(spark, data_dir, "trades"))
+    warehouse = snapshot_warehouse(spark, data_dir)
+    spot.rebuild_spot(warehouse, roll_calendar(spark, data_dir))
     landed = (read_table(spark, data_dir, field.name) for field in fields(NightlyInputs))
     return nightly_refresh(warehouse, NightlyInputs(*landed), as_of)
 

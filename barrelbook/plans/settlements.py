@@ -37,11 +37,15 @@ def import_settlements(warehouse: Warehouse, history: DataFrame) -> None:
     warehouse.open(SETTLEMENTS).adopt(history)
 
 
+def wanted_days(warehouse: Warehouse, as_of: date) -> list[date]:
+    """The recent weekdays without a stored settlement: three months' worth at most."""
+    missing = missing_dates(warehouse.open(SETTLEMENTS).read(), as_of)
+    return sorted(missing.agg(F.collect_list("settlement_date")).first()[0])
+
+
 def load_missing_days(warehouse: Warehouse, lines: DataFrame, as_of: date) -> SettlementLoad:
-    """Load the files of the recent weekdays that have no stored settlement yet."""
-    stored = warehouse.open(SETTLEMENTS).create().read()
-    # At most three months of days. As literals they let the scan skip the files of all others.
-    wanted = missing_dates(stored, as_of).agg(F.collect_list("settlement_date")).first()[0]
+    """Load the files of the :func:`wanted_days`. The filter on them reaches the scan of ``lines``."""
+    wanted = wanted_days(warehouse, as_of)
     days = F.lit(wanted).cast("array<date>")
     expected = warehouse.spark.range(1).select(F.explode(days))
     return load_files(warehouse, lines.where(F.col("file_date").isin(wanted)), expected)
@@ -66,12 +70,9 @@ def load_files(
     Unreadable files, and ``expected_days`` without a file, are reported and do not stop the rest.
     By default every weekday between the first and the last file is expected.
     """
-    files = materialize(feed.inspect_files(lines))
-    if expected_days is None:
-        expected_days = feed.weekdays_spanned(files)
-    skipped = report_skipped(feed.load_status(files, expected_days))
-    rows = feed.settlement_rows(lines, files)
-    counts = warehouse.open(SETTLEMENTS).create().insert_new(rows, feed.ARRIVAL_ORDER)
+    files = feed.read_files(lines)
+    skipped = report_skipped(feed.load_status(files.status, expected_days))
+    counts = warehouse.open(SETTLEMENTS).insert_new(files.rows, feed.ARRIVAL_ORDER)
     return SettlementLoad(counts, skipped)
 
 
@@ -86,8 +87,8 @@ def report_skipped(files: DataFrame) -> dict[str, list[date]]:
 
 def merge_corrections(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Give every key its latest published price, and return the rows inserted or updated."""
-    table = warehouse.open(SETTLEMENTS).create()
-    offers = feed.settlement_rows(lines)
+    table = warehouse.open(SETTLEMENTS)
+    offers = feed.read_files(lines).rows
     changes = materialize(pending_corrections(offers, table.read_around(offers)))
     table.upsert(changes)
     return changes
@@ -95,6 +96,5 @@ def merge_corrections(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def publish_file_status(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace and return the status of every landed file and of each weekday without one."""
-    files = materialize(feed.inspect_files(lines))
-    status = feed.load_status(files, feed.weekdays_spanned(files))
-    return warehouse.open(FILE_STATUS).replace(status).read()
+    status = materialize(feed.file_status(feed.normalize_settlements(lines)))
+    return warehouse.open(FILE_STATUS).replace(feed.load_status(status)).read()

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barrelbook.operators.keys import new_rows
-from barrelbook.plans.settlements import SettlementLoad, import_settlements, load_missing_days
+from barrelbook.plans.settlements import SettlementLoad, load_missing_days
 from barrelbook.prices.spot import spot_prices
 from barrelbook.storage.scratch import materialize
 from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, Warehouse
@@ -23,14 +23,9 @@ class SpotExtension:
     added: int
 
 
-def import_prices(warehouse: Warehouse, history: DataFrame, calendar: DataFrame) -> None:
-    """Bring in typed settlements kept elsewhere so far, and build spot from the stored table."""
-    import_settlements(warehouse, history)
-    rebuild_spot(warehouse, warehouse.read(SETTLEMENTS), calendar)
-
-
-def rebuild_spot(warehouse: Warehouse, settlements: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Replace the spot table with the prompt rows of ``settlements``, and return it."""
+def rebuild_spot(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
+    """Replace the spot table with the prompt rows of all stored settlements, and return it."""
+    settlements = warehouse.open(SETTLEMENTS).read()
     return warehouse.open(SPOT).replace(spot_prices(settlements, calendar)).read()
 
 
@@ -40,7 +35,7 @@ def append_after_high_water(warehouse: Warehouse, calendar: DataFrame) -> SpotEx
     Only the settlement months from that date on are read. A day that is loaded late, at or before
     that date, is passed over; :func:`backfill_spot` picks those up.
     """
-    spot, settlements = warehouse.open(SPOT).create(), warehouse.open(SETTLEMENTS)
+    spot, settlements = warehouse.open(SPOT), warehouse.open(SETTLEMENTS)
     mark = spot.high_water_mark("settlement_date")
     recent = settlements.read() if mark is None else settlements.read_after(mark)
     added = spot.append(spot_prices(recent, calendar))
@@ -50,7 +45,7 @@ def append_after_high_water(warehouse: Warehouse, calendar: DataFrame) -> SpotEx
 
 def backfill_spot(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
     """Insert every prompt row that spot lacks, however old, and return the inserted rows."""
-    spot = warehouse.open(SPOT).create()
+    spot = warehouse.open(SPOT)
     complete = spot_prices(warehouse.open(SETTLEMENTS).read(), calendar)
     absent = materialize(new_rows(complete, spot.read(), SPOT.key))
     log.info("spot: %d backfilled", spot.append(absent))

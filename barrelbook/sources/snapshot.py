@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelbook import schemas
+from barrelbook.storage.warehouse import Warehouse
 
 # The morning on which a snapshot is taken to have been made, unless the caller names another.
 DEFAULT_AS_OF = date(2024, 6, 1)
@@ -32,3 +34,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the snapshot as a stream, read in place."""
     # A stream takes a plain path to be a folder; as a pattern, the path may match a file too.
     return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def snapshot_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that starts from the snapshot's stored settlements and trades."""
+    return Warehouse.scratch(
+        spark,
+        settlements=read_table(spark, data_dir, "settlements"),
+        trades=read_table(spark, data_dir, "trades").withColumn("load_no", F.lit(1)),
+    )

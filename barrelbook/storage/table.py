@@ -6,7 +6,7 @@ being published, the next writer finishes it. A table takes one writer at a time
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
@@ -47,12 +47,19 @@ class Layout:
 
 
 class Table:
-    """The table with ``layout`` in the folder ``path``."""
+    """The table with ``layout`` in the folder ``path``. Any write creates it if it is absent.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    ``history`` is earlier rows that are kept elsewhere. They count as part of the table without
+    being copied, and since they cannot be changed from here, such a table can only be added to.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._history = history
         self._files = FileSystem(spark, path)
         self._staging = f"{path}.staging"
         self._partitions = [_MONTH] if layout.month_of else []
@@ -65,7 +72,7 @@ class Table:
         """Write the empty table with its schema, unless the table exists."""
         if not self.exists():
             folder = f"{self.path}/{_NULL_MONTH_FOLDER}" if self._partitions else self.path
-            self.read().write.parquet(folder)
+            self._no_rows().drop(_MONTH).write.parquet(folder)
         return self
 
     def read(self) -> DataFrame:
@@ -88,33 +95,40 @@ class Table:
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of ``column``; ``None`` for an empty or absent table."""
-        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        return self.read().agg(F.max(column)).first()[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` without looking at their keys, and return how many there were."""
         staged = self._stage(rows, _Change.APPEND)
         added = self._scan(staged).count()
-        self._commit(staged, _Change.APPEND)
+        if added:
+            self._commit(staged, _Change.APPEND)
+        else:
+            self._files.discard(staged)
+            self.create()
         return added
 
     def adopt(self, rows: DataFrame) -> None:
         """Take over rows with distinct keys: in bulk if the table is absent, else the unseen ones."""
-        if self.exists():
+        if self.exists() or self._history is not None:
             self.insert_new(rows)
         else:
             self.replace(rows)
 
-    def insert_new(self, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> LoadCounts:
+    def insert_new(
+        self,
+        rows: DataFrame,
+        order: Sequence[ColumnOrName] = (),
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> LoadCounts:
         """Add the rows whose key is complete and not stored yet. Stored rows never change.
 
-        Of several rows with one key, the first by ``order`` wins. Leave ``order`` out only if the
-        keys of ``rows`` are distinct.
+        Of several rows with one key, the first by ``order`` wins; leave it out only if the keys of
+        ``rows`` are distinct. ``prepare`` is costly work that only the added rows need.
         """
         key = self.layout.key
         batch = rows.agg(*offer_counts(key), *self._reach()).first()
-        added = 0
-        if batch.offered > batch.rejected:
-            added = self.append(rows_to_insert(rows, self._read_within(batch), key, order))
+        added = self.append(prepare(rows_to_insert(rows, self._read_within(batch), key, order)))
         counts = LoadCounts(batch.offered, added, batch.rejected)
         log.info("%s: %s", self.layout.name, counts)
         return counts
@@ -124,6 +138,7 @@ class Table:
 
         Only the months that ``rows`` fall in are rewritten.
         """
+        self._require_no_history()
         if self._partitions and self.layout.month_of not in self.layout.key:
             raise ValueError(f"an update could move a row of {self.layout.name} to another month")
         if not self.exists():
@@ -141,9 +156,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table. The old rows stay if computing the new ones fails."""
+        self._require_no_history()
         change = _Change.REPLACE_ALL if self.exists() else _Change.APPEND
         self._commit(self._stage(rows, change), change)
-        return self
+        return self.create()
 
     def recover(self) -> Self:
         """Finish publishing any change that an earlier, stopped job had made ready."""
@@ -159,11 +175,24 @@ class Table:
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)
 
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _read_where(self, condition: Column) -> DataFrame:
-        if self.exists():
-            return self._scan(self.path).where(condition).drop(_MONTH)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.layout.schema)
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
+        rows = self._scan(self.path) if self.exists() else self._no_rows()
+        if self._history is not None:
+            rows = rows.unionByName(self._as_stored(self._history))
+        return rows.where(condition).drop(_MONTH)
+
+    def _require_no_history(self) -> None:
+        if self._history is not None:
+            raise ValueError(f"{self.layout.name} has history elsewhere and can only be added to")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The table's own columns in order; any that ``rows`` lacks are null."""
+        rows = rows.to(self.layout.schema)
+        return rows.withColumn(_MONTH, self._month()) if self._partitions else rows
 
     def _month(self) -> Column:
         return F.trunc(F.to_date(self.layout.month_of), "month")
@@ -190,10 +219,10 @@ class Table:
         return rows.write.partitionBy(*self._partitions)
 
     def _stage(self, rows: DataFrame, change: _Change) -> str:
-        rows = rows.to(self.layout.schema)
+        rows = self._as_stored(rows)
         if self._partitions:
             # Rebalancing gathers each month into few files but splits a month that is too large.
-            rows = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH)
+            rows = rows.hint("rebalance", _MONTH)
         staged = f"{self._staging}/{change}-{uuid4().hex}"
         self._writer(rows).parquet(staged)
         return staged
@@ -214,7 +243,8 @@ class Table:
 
     def _move_data_files(self, source: str, target: str) -> None:
         for name in self._files.names_in(source):
-            if name.startswith(f"{_MONTH}="):
+            is_month = name.startswith(f"{_MONTH}=")
+            if is_month and self._files.exists(f"{target}/{name}"):
                 self._move_data_files(f"{source}/{name}", f"{target}/{name}")
-            elif name.endswith(".parquet"):
+            elif is_month or name.endswith(".parquet"):
                 self._files.move(f"{source}/{name}", f"{target}/{name}")

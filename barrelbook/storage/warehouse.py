@@ -31,16 +31,20 @@ CORE_TABLES = (SETTLEMENTS, TRADES, SPOT, ROLL_CALENDAR, HOLIDAYS)
 
 
 class Warehouse:
-    """The tables under ``root``, each in the subfolder of its name."""
+    """The tables under ``root``, each in the subfolder of its name.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``history`` gives, by table name, earlier rows that stay where they are; see :class:`Table`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **history: DataFrame) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._history = history
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse that lasts until Spark exits, for trying a job out."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, **history: DataFrame) -> Self:
+        """A warehouse that lasts until Spark exits, for trying a job without touching any table."""
+        return cls(spark, scratch_path(spark, "warehouse"), **history)
 
     def open(self, layout: Layout) -> Table:
         """A table for writing, with any interrupted change to it finished first."""
@@ -64,4 +68,5 @@ class Warehouse:
         return f"{self.root}/progress/{stream}"
 
     def _table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout)
+        path = f"{self.root}/{layout.name}"
+        return Table(self.spark, path, layout, self._history.get(layout.name))

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelbook.feeds.settlements import ARRIVAL_ORDER, inspect_files, settlement_rows
+from barrelbook.feeds.settlements import ARRIVAL_ORDER, read_files
 from barrelbook.functions.markets import is_base
 from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import all_present, first_row_per_key
+from barrelbook.plans.calendars import stored_calendar
 from barrelbook.plans.settlements import report_skipped
 from barrelbook.prices.implied import BASE_KEY, with_implied_price
 from barrelbook.prices.spot import spot_prices
@@ -24,9 +25,8 @@ from barrelbook.schemas import (
     schema,
 )
 from barrelbook.sources.landing import Feed
-from barrelbook.storage.scratch import materialize
 from barrelbook.storage.table import Layout
-from barrelbook.storage.warehouse import ROLL_CALENDAR, SETTLEMENTS, SPOT, Warehouse
+from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, Warehouse
 from barrelbook.streaming.runner import drain
 
 CURVE_PRICES = Layout(
@@ -68,11 +68,10 @@ def stream_settlements(
     """
 
     def handle(lines: DataFrame) -> None:
-        inspected = materialize(inspect_files(lines))
-        report_skipped(inspected)
-        rows = materialize(settlement_rows(lines, inspected))
+        batch = read_files(lines)
+        report_skipped(batch.status)
         for step in steps:
-            step(warehouse, rows)
+            step(warehouse, batch.rows)
 
     drain(files, warehouse.progress_path(SETTLEMENTS.name), handle)
 
@@ -84,11 +83,8 @@ def store_settlements(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def extend_spot(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the prompt rows of the batch's days to spot by key, so that late days get in too."""
-    calendar = warehouse.open(ROLL_CALENDAR)
-    if not calendar.exists():
-        raise RuntimeError("refresh the roll calendar before extending spot")
     stored = warehouse.open(SETTLEMENTS).read_around(rows)
-    warehouse.open(SPOT).insert_new(spot_prices(stored, calendar.read()))
+    warehouse.open(SPOT).insert_new(spot_prices(stored, stored_calendar(warehouse)))
 
 
 def publish_curve_prices(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -138,3 +134,6 @@ def update_price_board(warehouse: Warehouse, rows: DataFrame) -> None:
     )
     changed = pairs.where((F.col("recency") == 1) & F.col("changed_at").isNotNull())
     board.upsert(changed.withColumn("price_change", F.col("latest_value") - F.col("previous_value")))
+
+
+ALL_STEPS = (store_settlements, extend_spot, publish_curve_prices, update_price_board)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.calendars.queries import roll_calendar
-from barrelbook.plans.spot import import_prices
+from barrelbook.plans.spot import rebuild_spot
 from barrelbook.sources.landing import Feed
-from barrelbook.sources.snapshot import read_table, stream_table
+from barrelbook.sources.snapshot import snapshot_warehouse, stream_table
 from barrelbook.storage.warehouse import ROLL_CALENDAR, SPOT, TRADES, Warehouse
 from barrelbook.streaming import activity, alerts, prices, trades
 
@@ -49,9 +49,9 @@ def stream_discount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load settlement files as they land and keep spot current, late days included."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = snapshot_warehouse(spark, data_dir)
     calendar = warehouse.open(ROLL_CALENDAR).replace(roll_calendar(spark, data_dir)).read()
-    import_prices(warehouse, read_table(spark, data_dir, "settlements"), calendar)
+    rebuild_spot(warehouse, calendar)
     steps = [prices.store_settlements, prices.extend_spot]
     prices.stream_settlements(warehouse, _settlement_files(spark, data_dir), steps)
     return warehouse.read(SPOT)

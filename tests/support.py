@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barrelbook.operators.joins import BROADCAST_SETTING
+from barrelbook.operators.skew import HOT_ROWS_SETTING
 from barrelbook.sources.snapshot import TABLES
 from barrelbook.sql_specs import sql_spec
 
 Record = Mapping[str, object] | Sequence[object]
 
+SETTLEMENT_HEADER = (
+    "Settlement Date,Product,Product ID,Product Code,Location,Transportation,Basis,Instrument,"
+    "Instrument Start Date,Instrument End Date,Settlement Price"
+).split(",")
+
 _FROM_TEXT = {
     T.DateType: date.fromisoformat,
     T.TimestampNTZType: datetime.fromisoformat,
@@ -25,6 +32,16 @@ _FROM_TEXT = {
 }
 
 
+def strained_session(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables as huge and skewed, in a zone with daylight saving."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set(HOT_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Edmonton")
+    return session
+
+
 def arrow_table(schema: T.StructType, records: Iterable[Record]) -> pa.Table:
     """Records are tuples or dicts. Omitted columns are null; dates and prices may be given as text."""
 

@@ -6,31 +6,41 @@ from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelbook import schemas
 from barrelbook.feeds import settlements, trades
-from barrelbook.operators.keys import LoadCounts
+from barrelbook.operators.keys import LoadCounts, all_present
 from barrelbook.sources.database import Database
 from barrelbook.storage.scratch import is_local
 from barrelbook.storage.table import Layout
 
 URL_SETTING = "spark.barrelbook.jdbc.url"
 
-DATABASE_SETTLEMENTS = Layout("settlements", schemas.SETTLEMENTS, schemas.SETTLEMENT_KEY)
+# Databases ignore trailing blanks, and often letter case, when they compare text. Keying on a
+# digest of market and instrument keeps apart the codes that differ only in that way.
+DATABASE_SETTLEMENTS = Layout(
+    "settlements",
+    schemas.schema(*schemas.SETTLEMENTS, contract_digest=schemas.TEXT),
+    key=("settlement_date", "contract_digest"),
+)
 DATABASE_TRADES = Layout("trades", schemas.TRADES, schemas.TRADE_KEY)
 
 
+def import_history(database: Database, settlement_rows: DataFrame, trade_rows: DataFrame) -> None:
+    """Copy in typed settlements and trades, which have one row per key."""
+    database.insert_new(_with_digest(settlement_rows), DATABASE_SETTLEMENTS)
+    database.insert_new(trade_rows, DATABASE_TRADES)
+
+
 def load_feeds(database: Database, lines: DataFrame, exports: DataFrame) -> dict[str, LoadCounts]:
-    """Append the unseen settlements and trades, creating either table if absent."""
+    """Append the unseen settlements and trades, and return the counts by table name."""
+    offers = _with_digest(settlements.read_files(lines).rows)
     feeds = (
-        (DATABASE_SETTLEMENTS, settlements.read_files(lines).rows, settlements.ARRIVAL_ORDER),
+        (DATABASE_SETTLEMENTS, offers, settlements.ARRIVAL_ORDER),
         (DATABASE_TRADES, trades.cast_trades(exports), trades.ARRIVAL_ORDER),
     )
-    counts = {}
-    for layout, rows, order in feeds:
-        database.create_table(layout)
-        counts[layout.name] = database.insert_new(rows, layout, order)
-    return counts
+    return {layout.name: database.insert_new(rows, layout, order) for layout, rows, order in feeds}
 
 
 @contextmanager
@@ -55,3 +65,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
             # Derby reports a successful shutdown as an error.
             with suppress(Py4JJavaError):
                 spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    digest = F.sha2(F.to_json(F.array(*schemas.CONTRACT)), 256)
+    return rows.withColumn("contract_digest", F.when(all_present(*schemas.CONTRACT), digest))

@@ -177,9 +177,9 @@ def nightly_market_refresh(
 def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored tables to a database, load the feeds into it and account for the rows."""
     with database.configured_database(spark) as target:
-        for layout in (database.DATABASE_SETTLEMENTS, database.DATABASE_TRADES):
-            target.create_table(layout)
-            target.insert_new(read_table(spark, data_dir, layout.name), layout)
+        database.import_history(
+            target, read_table(spark, data_dir, "settlements"), read_table(spark, data_dir, "trades")
+        )
         loads = database.load_feeds(
             target,
             read_table(spark, data_dir, "settlement_exports"),

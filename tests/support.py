@@ -1,14 +1,17 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,6 +71,34 @@ def write_snapshot(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def settlement_file(day: str, landed: str, *quotes: tuple) -> list[tuple]:
+    """The lines of a well-formed file of (market, price) quotes for May 2024 delivery on ``day``."""
+    lines = [
+        f"{day},Crude,1,{market},Hub,Trunk,Fixed,May-24,2024-05-01,2024-05-31,{price}"
+        for market, price in quotes
+    ]
+    numbered = enumerate([",".join(SETTLEMENT_HEADER), *lines], start=1)
+    return [(day, landed, number, text) for number, text in numbered]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the body to be stopped at the first call of ``method`` whose arguments meet ``when``."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments: object, **named: object) -> object:
+        if when(*arguments):
+            raise Stopped("stopped for the test")
+        return original(*arguments, **named)
+
+    with patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

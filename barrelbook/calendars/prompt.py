@@ -8,8 +8,6 @@ from barrelbook.operators.keys import first_row_per_key, nulls_last
 
 PROMPT_COLUMNS = ("delivery_month", "first_trade_date", "last_trade_date", "notice_date")
 
-_LARGEST_CALENDAR = 100_000
-
 
 def nearest_notice_row(calendar: DataFrame) -> DataFrame:
     """One calendar row per notice date: that with the earliest month, then the earliest window."""
@@ -26,13 +24,17 @@ def prompt_month(calendar: DataFrame) -> DataFrame:
     return nearest_notice_row(calendar).withColumn("prompt_from", previous_notice)
 
 
-def attach_prompt(rows: DataFrame, calendar: DataFrame, day: str = "settlement_date") -> DataFrame:
+def attach_prompt(
+    rows: DataFrame, calendar: DataFrame, day: str = "settlement_date", strict: bool = False
+) -> DataFrame:
     """Add the :data:`PROMPT_COLUMNS` of the nearest notice date strictly after ``day``.
 
     On a notice date the next month is already prompt. A day on or after the last notice gets
-    nulls. This forward as-of join runs as a hash join on day buckets, so ``rows`` is neither
-    shuffled nor multiplied. The broadcast side has one fixed-width row per distinct notice date
-    plus at most one per bucket, however long the calendar table is.
+    nulls, or fails the job if ``strict``.
+
+    This forward as-of join runs as a hash join on day buckets, so ``rows`` is neither shuffled nor
+    multiplied. The broadcast side has one fixed-width row per distinct notice date plus at most one
+    per bucket, however long the calendar table is.
     """
     buckets = F.sequence(day_bucket("prompt_from"), day_bucket("notice_date"))
     periods = prompt_month(calendar).withColumn("_bucket", F.explode(buckets))
@@ -41,22 +43,22 @@ def attach_prompt(rows: DataFrame, calendar: DataFrame, day: str = "settlement_d
         & (F.col("prompt_from").isNull() | (F.col("prompt_from") <= F.col(day)))
         & (F.col(day) < F.col("notice_date"))
     )
-    return rows.join(F.broadcast(periods), is_prompt, "left").drop("prompt_from", "_bucket")
+    tagged = rows.join(F.broadcast(periods), is_prompt, "left").drop("prompt_from", "_bucket")
+    if not strict:
+        return tagged
+    complaint = F.format_string("the roll calendar does not reach %s", F.col(day).cast("string"))
+    return tagged.where(F.assert_true(F.col("notice_date").isNotNull(), complaint).isNull())
 
 
 def days_to_last_trade(days: DataFrame, calendar: DataFrame) -> DataFrame:
     """A countdown from each distinct ``settlement_date`` to every bid window's close.
 
-    The result is by definition dates times calendar rows. The dates are made distinct first, and
-    the calendar, once its size is checked, travels to them as a single array.
+    The result is by definition dates times calendar rows. Only the set of distinct dates, which has
+    at most one entry per day, leaves the table that ``days`` comes from.
     """
-    if calendar.count() > _LARGEST_CALENDAR:
-        raise ValueError(f"a roll calendar should have at most {_LARGEST_CALENDAR} rows")
-    windows = calendar.agg(F.collect_list(F.struct("delivery_month", "last_trade_date"))).scalar()
+    distinct_days = days.agg(F.collect_set("settlement_date")).scalar()
     return (
-        days.select("settlement_date")
-        .distinct()
-        .withColumn("windows", windows)
-        .select("settlement_date", F.inline("windows"))
+        calendar.withColumn("days", distinct_days)
+        .select(F.explode("days").alias("settlement_date"), "delivery_month", "last_trade_date")
         .withColumn("days_left", F.datediff("last_trade_date", "settlement_date"))
     )

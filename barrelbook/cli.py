@@ -21,6 +21,7 @@ from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, TRADES, Warehouse
 from barrelbook.streaming import activity, alerts
 from barrelbook.streaming import prices as price_streams
 from barrelbook.streaming import trades as trade_streams
+from barrelbook.volumes.monthly import monthly_volumes
 
 _QUERY_PARAMETERS = {
     "as_of": date.fromisoformat,
@@ -109,7 +110,7 @@ def _manifest(options: Namespace) -> None:
 def _daily_prices(options: Namespace) -> None:
     """Load the missing settlement days and extend spot."""
     warehouse = _warehouse(options)
-    calendar = calendars.stored_calendar(warehouse)
+    calendar = calendars.require_calendar(warehouse)
     spot.run_daily_prices(warehouse, _wanted_lines(warehouse, options), calendar, options.as_of)
     if options.backfill:
         spot.backfill_spot(warehouse, calendar)
@@ -118,7 +119,7 @@ def _daily_prices(options: Namespace) -> None:
 def _load_settlements(options: Namespace) -> None:
     """Load every landed settlement file and bring spot into line."""
     warehouse = _warehouse(options)
-    calendar = calendars.stored_calendar(warehouse)
+    calendar = calendars.require_calendar(warehouse)
     lines = landing.scan_settlements(warehouse.spark, options.settlement_files)
     if options.latest_wins:
         settlements.merge_corrections(warehouse, lines)
@@ -138,7 +139,8 @@ def _load_trades(options: Namespace) -> None:
 def _volume_reports(options: Namespace) -> None:
     """Export the by-market and total volume reports as CSV."""
     warehouse = _warehouse(options)
-    reports.export_both_reports(warehouse, warehouse.read(TRADES))
+    volumes = monthly_volumes(warehouse.read(TRADES), options.inclusive, options.first_month_only)
+    reports.export_both_reports(warehouse, volumes)
 
 
 def _nightly(options: Namespace) -> None:
@@ -170,6 +172,7 @@ def _stream_trades(options: Namespace) -> None:
 def _stream_settlements(options: Namespace) -> None:
     """Consume new settlement files and update spot, the curve prices and the price board."""
     warehouse = _warehouse(options)
+    calendars.require_calendar(warehouse)
     feed = landing.settlement_feed(
         warehouse.spark, options.settlement_files, options.files_per_batch, options.archive
     )
@@ -215,7 +218,7 @@ def _parser() -> ArgumentParser:
     daily = command("daily-prices", _daily_prices, "warehouse", "settlement-files")
     full_load = command("load-settlements", _load_settlements, "warehouse", "settlement-files")
     command("load-trades", _load_trades, "warehouse", "trade-downloads")
-    command("volume-reports", _volume_reports, "warehouse")
+    volumes = command("volume-reports", _volume_reports, "warehouse")
     nightly = command("nightly", _nightly, *_PATHS)
     streams = (
         command("stream-trades", _stream_trades, "warehouse", "trade-downloads"),
@@ -232,6 +235,8 @@ def _parser() -> ArgumentParser:
     manifest.add_argument("--template", default=DEFAULT_FILE_TEMPLATE, help="default: %(default)s")
     daily.add_argument("--backfill", action="store_true", help="also add late days to spot")
     full_load.add_argument("--latest-wins", action="store_true", help="accept price corrections")
+    volumes.add_argument("--inclusive", action="store_true", help="count the start date as a day")
+    volumes.add_argument("--first-month-only", action="store_true", help="count each trade once")
     for dated in (manifest, daily, nightly):
         dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date")
     for stream in streams:

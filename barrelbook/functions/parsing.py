@@ -57,6 +57,11 @@ def long_date(text: ColumnOrName) -> Column:
     return F.try_to_date(_shaped(text, rf"[A-Za-z]+ \d\d?, {_YEAR}"), "MMMM d, yyyy")
 
 
+def month_name(text: ColumnOrName) -> Column:
+    """The first day of the month written ``March 2023``, in any letter case."""
+    return F.try_to_date(_shaped(text, rf"[A-Za-z]+ {_YEAR}"), "MMMM yyyy")
+
+
 def delivery_label(text: ColumnOrName) -> Column:
     """The first day of the month in ``March 2023 Delivery``, in any letter case."""
     return F.try_to_date(_shaped(text, rf"(?i)[a-z]+ {_YEAR} Delivery"), "MMMM yyyy 'Delivery'")

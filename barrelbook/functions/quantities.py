@@ -47,21 +47,23 @@ def is_measurable() -> Column:
     return has_known_unit() & (F.col("volume") > 0) & (F.col("end_date") > F.col("start_date"))
 
 
-def barrels_per_day(inclusive: bool = False, strict: bool = False) -> Column:
+def barrels_per_day(
+    inclusive: bool = False, strict: bool = False, volume: str = "volume"
+) -> Column:
     """The trade's daily rate; null if its unit is unknown or its period has zero days.
 
     ``inclusive`` counts the start date as a day too. ``strict`` fails the job on an unknown unit
     or a division by zero days instead of giving null.
     """
     days = delivery_days() + int(inclusive)
-    volume = F.col("volume").cast("double")
-    rate = F.when(F.col("trade_uom") == DAILY_UNIT, volume)
+    size = F.col(volume).cast("double")
+    rate = F.when(F.col("trade_uom") == DAILY_UNIT, size)
     if strict:
         unknown_unit = F.format_string("unknown trade unit: %s", "trade_uom")
         zero_days = F.format_string("zero delivery days to %s", F.col("end_date").cast("string"))
         rate = rate.when(~has_known_unit().eqNullSafe(True), F.raise_error(unknown_unit))
         rate = rate.when(days == 0, F.raise_error(zero_days))
-    return rate.otherwise(F.try_divide(volume * _barrels_per_unit("double"), days))
+    return rate.otherwise(F.try_divide(size * _barrels_per_unit("double"), days))
 
 
 def barrels() -> Column:

@@ -38,17 +38,11 @@ def join_lookup(
 
 
 def join_latest(
-    rows: DataFrame,
-    quotes: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    quote_day: str,
-    same_day: bool = True,
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], day: str, quote_day: str
 ) -> DataFrame:
     """As-of join: give each row the latest quote of its key dated on or before its ``day``.
 
-    ``quotes`` has at most one row per key and ``quote_day``. With ``same_day=False`` only strictly
-    earlier quotes count. Rows without a quote get nulls.
+    ``quotes`` has at most one row per key and ``quote_day``. Rows without a quote get nulls.
 
     The search runs over the distinct days of each key, which the calendar bounds, and the rows
     themselves only take part in a :func:`join_lookup`.
@@ -60,7 +54,7 @@ def join_latest(
     is_question = F.col("_quote").isNull()
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy(day, is_question if same_day else ~is_question)
+        .orderBy(day, is_question)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (

@@ -87,7 +87,8 @@ def load_counts(
 ) -> DataFrame:
     """Per value of ``arrival``, how many rows a load would add, find present and reject."""
     totals = offered.groupBy(arrival).agg(*offer_counts(key))
-    inserted = rows_to_insert(offered, stored, key, order).groupBy(arrival).count()
+    recent = stored.where(F.col(key[0]) >= offered.agg(F.min(key[0])).scalar())
+    inserted = rows_to_insert(offered, recent, key, order).groupBy(arrival).count()
     added = F.coalesce("count", F.lit(0))
     return totals.join(inserted, arrival, "left").select(
         F.col(arrival).alias("arrived_at"),

@@ -19,7 +19,7 @@ def refresh_holidays(warehouse: Warehouse, holiday_sheet: DataFrame) -> DataFram
     return warehouse.open(HOLIDAYS).replace(holiday_table(holiday_sheet)).read()
 
 
-def stored_calendar(warehouse: Warehouse) -> DataFrame:
+def require_calendar(warehouse: Warehouse) -> DataFrame:
     """The stored roll calendar. Without one no month would be prompt, so that is an error."""
     calendar = warehouse.open(ROLL_CALENDAR).read()
     if calendar.isEmpty():

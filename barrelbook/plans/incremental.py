@@ -17,8 +17,8 @@ from barrelbook.storage.warehouse import TRADES, Warehouse
 
 def trades_unseen_by(derived: Table, warehouse: Warehouse) -> DataFrame:
     """The stored trades from the loads that ``derived`` does not reflect yet."""
-    seen = derived.high_water_mark("load_no") or 0
-    return warehouse.open(TRADES).read().where(F.col("load_no") > seen)
+    trades, seen = warehouse.open(TRADES).read(), derived.high_water_mark("load_no")
+    return trades if seen is None else trades.where(F.col("load_no") > seen)
 
 
 def accumulate(derived: Table, delta: DataFrame, **combine: Callable[[str], Column]) -> None:

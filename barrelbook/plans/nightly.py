@@ -14,6 +14,7 @@ from barrelbook.plans.trades import load_downloads, pending_downloads
 from barrelbook.plans.views import register_views
 from barrelbook.schemas import DATE
 from barrelbook.storage.warehouse import CORE_TABLES, Warehouse
+from barrelbook.volumes.monthly import monthly_volumes
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ def nightly_refresh(warehouse: Warehouse, inputs: NightlyInputs, as_of: date) ->
 
     tables = {layout.name: warehouse.read(layout) for layout in CORE_TABLES}
     views = register_views(tables["spot"], tables["settlements"], inputs.benchmark_prices)
-    reports = export_both_reports(warehouse, tables["trades"])
+    reports = export_both_reports(warehouse, monthly_volumes(tables["trades"]))
     summaries = (_summary(name, rows) for name, rows in (tables | views | reports).items())
     return reduce(DataFrame.unionByName, summaries)
 

@@ -28,9 +28,9 @@ def export_volume_csv(warehouse: Warehouse, name: str, volumes: DataFrame) -> Da
     return report
 
 
-def export_both_reports(warehouse: Warehouse, trades: DataFrame) -> dict[str, DataFrame]:
-    """Export the by-market and the total report from one pass over ``trades``."""
-    volumes = materialize(monthly.monthly_volumes(trades))
+def export_both_reports(warehouse: Warehouse, volumes: DataFrame) -> dict[str, DataFrame]:
+    """Export the by-market and the total report of :func:`monthly.monthly_volumes`."""
+    volumes = materialize(volumes)
     parts = {BY_MARKET_REPORT: ~F.col("is_total"), TOTAL_REPORT: F.col("is_total")}
     return {
         name: export_volume_csv(warehouse, name, volumes.where(part)) for name, part in parts.items()

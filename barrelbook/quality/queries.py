@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelbook.calendars.queries import roll_calendar
 from barrelbook.feeds.index import cast_index_prices
 from barrelbook.feeds.queries import settlement_export_rows, trade_export_rows
-from barrelbook.prices.queries import prompt_settlements
-from barrelbook.quality import anomalies, reconciliation, revisions, rules
+from barrelbook.prices.queries import bid_window_index, prompt_settlements
+from barrelbook.quality import anomalies, reconciliation, restatement, revisions, rules
 from barrelbook.sources.snapshot import read_table
 
 
@@ -65,3 +65,15 @@ def index_vs_spot_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange's final index of each bid window against the prompt settlements in it."""
     index_prices = cast_index_prices(read_table(spark, data_dir, "index_exports"))
     return reconciliation.index_vs_spot(index_prices, prompt_settlements(spark, data_dir))
+
+
+def index_vs_traded_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's running index, day by day, against the one that the stored trades give."""
+    index_prices = cast_index_prices(read_table(spark, data_dir, "index_exports"))
+    return reconciliation.index_vs_trades(index_prices, bid_window_index(spark, data_dir))
+
+
+def volume_report_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume report corrected for cancelled, twice-entered and amended trades."""
+    trades = read_table(spark, data_dir, "trades")
+    return restatement.restated_volumes(trades, trade_export_rows(spark, data_dir))

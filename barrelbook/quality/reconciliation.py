@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barrelbook.functions import parsing
 from barrelbook.functions.dates import day_bucket, span
 from barrelbook.functions.quantities import barrels_per_day
-from barrelbook.operators.keys import last_row_per_key
+from barrelbook.operators.joins import join_latest
+from barrelbook.operators.keys import all_present, last_row_per_key
 from barrelbook.prices.traded import priced_trades
 from barrelbook.schemas import CONTRACT, SETTLEMENT_KEY
 
@@ -67,3 +69,32 @@ def index_vs_spot(index_prices: DataFrame, spot: DataFrame) -> DataFrame:
             (F.sum("total").cast("double") / F.sum("rows")).alias("spot_average"),
         )
     )
+
+
+def index_vs_trades(index_prices: DataFrame, traded_index: DataFrame) -> DataFrame:
+    """Each day's published running index beside the one that the stored trades give by that day.
+
+    ``traded_index`` is the result of :func:`barrelbook.prices.traded.bid_window_index`. Of restated
+    figures for a day, the highest price counts. Fewer stored than published trades point to a gap
+    in the downloads; equal counts with a price gap point to a mistyped price.
+    """
+    window = ["market", "delivery_month"]
+    published = index_prices.select(
+        "market",
+        parsing.month_name("bid_window").alias("delivery_month"),
+        "as_of_date",
+        F.col("trade_count").alias("index_trades"),
+        F.col("avg_price").alias("index_price"),
+    ).where(all_present(*window, "as_of_date", "index_price"))
+    daily = last_row_per_key(published, [*window, "as_of_date"], ["index_price", "index_trades"])
+    traded = traded_index.select(
+        *window,
+        F.col("as_of_date").alias("last_traded_on"),
+        F.col("trade_count").alias("stored_trades"),
+        F.col("avg_price").alias("traded_price"),
+    )
+    return (
+        join_latest(daily, traded, window, "as_of_date", "last_traded_on")
+        .fillna({"stored_trades": 0})
+        .withColumn("price_gap", F.col("index_price") - F.col("traded_price"))
+    )

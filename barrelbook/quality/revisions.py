@@ -91,16 +91,24 @@ def vanished_trades(trades: DataFrame, downloads: DataFrame) -> DataFrame:
     otherwise those of its first listing.
     """
     latest = downloads.agg(F.max("exported_at")).scalar()
+    lowest_listed = downloads.agg(F.min("ref_id")).scalar()
     reach = F.add_months(F.to_date(latest), -LOOKBACK_MONTHS).cast(EXCHANGE_TIME)
+    in_reach = F.col("trade_ts").between(reach, latest)
     details = F.struct("market", "trade_ts")
-    listings = (
+    listed = (
         downloads.where(F.col("ref_id").isNotNull())
         .groupBy("ref_id")
-        .agg(F.min_by(details, "ingest_seq").alias("listed"), F.max("exported_at").alias("last_seen_at"))
+        .agg(
+            F.min_by(details, "ingest_seq").alias("listed"),
+            F.max("exported_at").alias("last_seen_at"),
+        )
     )
-    known = trades.select("ref_id", details.alias("stored")).join(listings, "ref_id", "full")
+    # Older history can neither have vanished nor be listed, so it stays out of the shuffle.
+    stored = trades.where(in_reach | (F.col("ref_id") >= lowest_listed))
     return (
-        known.withColumn("loaded", F.coalesce("stored", "listed"))
-        .select("ref_id", "loaded.*", F.col("stored").isNotNull().alias("was_stored"), "last_seen_at")
-        .where(F.col("trade_ts").between(reach, latest) & ~F.col("last_seen_at").eqNullSafe(latest))
+        stored.select("ref_id", details.alias("stored"))
+        .join(listed, "ref_id", "full")
+        .withColumns({"known": F.coalesce("stored", "listed"), "was_stored": F.isnotnull("stored")})
+        .select("ref_id", "known.*", "was_stored", "last_seen_at")
+        .where(in_reach & ~F.col("last_seen_at").eqNullSafe(latest))
     )

@@ -41,5 +41,5 @@ def snapshot_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(
         spark,
         settlements=read_table(spark, data_dir, "settlements"),
-        trades=read_table(spark, data_dir, "trades").withColumn("load_no", F.lit(1)),
+        trades=read_table(spark, data_dir, "trades").withColumn("load_no", F.lit(0)),
     )

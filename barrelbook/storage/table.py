@@ -90,12 +90,18 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
+        self._require_no_history("streamed")
         rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
         return rows.drop(_MONTH)
 
     def high_water_mark(self, column: str) -> Any:
-        """The greatest stored value of ``column``; ``None`` for an empty or absent table."""
-        return self.read().agg(F.max(column)).first()[0]
+        """The greatest stored value of ``column``; ``None`` for an empty or absent table.
+
+        For the column that partitions the table, only the latest month is read.
+        """
+        months = self._stored_months() if column == self.layout.month_of else []
+        recent = F.col(_MONTH) >= max(months) if months else F.lit(True)
+        return self._read_where(recent).agg(F.max(column)).first()[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` without looking at their keys, and return how many there were."""
@@ -138,25 +144,25 @@ class Table:
 
         Only the months that ``rows`` fall in are rewritten.
         """
-        self._require_no_history()
+        self._require_no_history("updated")
         if self._partitions and self.layout.month_of not in self.layout.key:
             raise ValueError(f"an update could move a row of {self.layout.name} to another month")
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows.hint("rebalance"))
             return
         rows = rows.select(self.layout.schema.names).persist()
         try:
             batch = rows.agg(F.count("*").alias("size"), *self._reach()).first()
             if batch.size:
                 kept = new_rows(self._read_where(self._in_months(batch)), rows, self.layout.key)
-                staged = self._stage(kept.unionByName(rows), _Change.REPLACE_MONTHS)
-                self._commit(staged, _Change.REPLACE_MONTHS)
+                merged = kept.unionByName(rows).hint("rebalance")
+                self._commit(self._stage(merged, _Change.REPLACE_MONTHS), _Change.REPLACE_MONTHS)
         finally:
             rows.unpersist()
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table. The old rows stay if computing the new ones fails."""
-        self._require_no_history()
+        self._require_no_history("replaced")
         change = _Change.REPLACE_ALL if self.exists() else _Change.APPEND
         self._commit(self._stage(rows, change), change)
         return self.create()
@@ -175,6 +181,11 @@ class Table:
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)
 
+    def _stored_months(self) -> list[date]:
+        folders = set(self._files.names_in(self.path)) - {_NULL_MONTH_FOLDER}
+        named = (folder.partition("=") for folder in folders)
+        return [date.fromisoformat(month) for column, _, month in named if column == _MONTH]
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
         return self.spark.range(1).select(*nulls).limit(0)
@@ -185,9 +196,9 @@ class Table:
             rows = rows.unionByName(self._as_stored(self._history))
         return rows.where(condition).drop(_MONTH)
 
-    def _require_no_history(self) -> None:
+    def _require_no_history(self, action: str) -> None:
         if self._history is not None:
-            raise ValueError(f"{self.layout.name} has history elsewhere and can only be added to")
+            raise ValueError(f"{self.layout.name} has history elsewhere and cannot be {action}")
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's own columns in order; any that ``rows`` lacks are null."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook import schemas
 from barrelbook.schemas import EXCHANGE_TIME, LONG, SETTLEMENT_KEY, TRADE_KEY, schema
+from barrelbook.storage.files import FileSystem
 from barrelbook.storage.scratch import scratch_path
 from barrelbook.storage.table import Layout, Table
 
@@ -17,6 +18,7 @@ SETTLEMENTS = Layout(
     month_of="settlement_date",
 )
 # ``load_no`` rises with every load, so a derived table can ask for the trades it has not seen.
+# History that is kept elsewhere is load 0.
 TRADES = Layout(
     "trades",
     schema(*schemas.TRADES, exported_at=EXCHANGE_TIME, load_no=LONG),
@@ -59,6 +61,13 @@ class Warehouse:
         for layout in CORE_TABLES:
             self.open(layout).create()
 
+    def next_load_no(self) -> int:
+        """Draw a number above all drawn before, without reading a table to find the last one."""
+        files, drawn = FileSystem(self.spark, self.root), f"{self.root}/load_numbers"
+        number = max(map(int, files.names_in(drawn)), default=0) + 1
+        files.touch(f"{drawn}/{number}")
+        return number
+
     def export_path(self, name: str) -> str:
         """The folder of a CSV export."""
         return f"{self.root}/exports/{name}"

@@ -9,7 +9,6 @@ from barrelbook.feeds.settlements import ARRIVAL_ORDER, read_files
 from barrelbook.functions.markets import is_base
 from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import all_present, first_row_per_key
-from barrelbook.plans.calendars import stored_calendar
 from barrelbook.plans.settlements import report_skipped
 from barrelbook.prices.implied import BASE_KEY, with_implied_price
 from barrelbook.prices.spot import spot_prices
@@ -26,7 +25,7 @@ from barrelbook.schemas import (
 )
 from barrelbook.sources.landing import Feed
 from barrelbook.storage.table import Layout
-from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, Warehouse
+from barrelbook.storage.warehouse import ROLL_CALENDAR, SETTLEMENTS, SPOT, Warehouse
 from barrelbook.streaming.runner import drain
 
 CURVE_PRICES = Layout(
@@ -84,7 +83,7 @@ def store_settlements(warehouse: Warehouse, rows: DataFrame) -> None:
 def extend_spot(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the prompt rows of the batch's days to spot by key, so that late days get in too."""
     stored = warehouse.open(SETTLEMENTS).read_around(rows)
-    warehouse.open(SPOT).insert_new(spot_prices(stored, stored_calendar(warehouse)))
+    warehouse.open(SPOT).insert_new(spot_prices(stored, warehouse.open(ROLL_CALENDAR).read()))
 
 
 def publish_curve_prices(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -108,6 +108,6 @@ def heavily_traded(trades: DataFrame, min_share: float = 0.002) -> DataFrame:
     shuffle.
     """
     named = trades.where(all_present(*CONTRACT))
-    all_trades = named.agg(F.count("*")).scalar()
     counts = named.groupBy(*CONTRACT).agg(F.count("*").alias("estimated_trades"))
+    all_trades = counts.agg(F.sum("estimated_trades")).scalar()
     return counts.where(F.col("estimated_trades") / all_trades >= min_share)

@@ -30,10 +30,11 @@ def reported_rate(inclusive: bool = False) -> Column:
     return F.coalesce(barrels_per_day(inclusive), F.lit(0.0))
 
 
-def allocate_to_months(periods: DataFrame) -> DataFrame:
-    """Repeat each row for every ``delivery_month`` from its ``first_month`` to its ``last_month``."""
-    months = periods.withColumn("delivery_month", F.explode(F.sequence("first_month", "last_month")))
-    return months.withColumn("delivery_month", month_start("delivery_month"))
+def allocate_to_months(periods: DataFrame, first_month_only: bool = False) -> DataFrame:
+    """Give each row every ``delivery_month`` from its ``first_month`` to its ``last_month``."""
+    months = F.sequence("first_month", "first_month" if first_month_only else "last_month")
+    allocated = periods.withColumn("delivery_month", F.explode(months))
+    return allocated.withColumn("delivery_month", month_start("delivery_month"))
 
 
 def sum_by_period(trades: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -62,12 +63,19 @@ def monthly_volume_total(trades: DataFrame) -> DataFrame:
     return totals.withColumn("market", F.lit(ALL_MARKETS))
 
 
-def monthly_volumes(trades: DataFrame) -> DataFrame:
-    """The by-market and total volumes from one pass over the trades, told apart by ``is_total``."""
-    periods = sum_by_period(reportable(trades), ["market"], volume=reported_rate())
+def monthly_volumes(
+    trades: DataFrame, inclusive: bool = False, first_month_only: bool = False
+) -> DataFrame:
+    """The by-market and total volumes from one pass over the trades, told apart by ``is_total``.
+
+    ``inclusive`` counts a period's start date among its days. ``first_month_only`` counts a trade
+    once, in its first delivery month, rather than in each.
+    """
+    periods = sum_by_period(reportable(trades), ["market"], volume=reported_rate(inclusive))
+    by_market = ["delivery_month", "market"]
     return (
-        allocate_to_months(periods)
-        .groupingSets([["delivery_month", "market"], ["delivery_month"]], "delivery_month", "market")
+        allocate_to_months(periods, first_month_only)
+        .groupingSets([by_market, ["delivery_month"]], *by_market)
         .agg((F.grouping("market") == 1).alias("is_total"), F.sum("volume").alias("volume"))
         .withColumn("market", F.when(F.col("is_total"), ALL_MARKETS).otherwise(F.col("market")))
         .where(F.col("market").isNotNull())

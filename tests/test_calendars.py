@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from barrelbook import schemas
 from barrelbook.calendars import coverage, prompt, roll
 from tests.support import assert_rows, frame, rows_of
@@ -24,6 +27,8 @@ def test_the_prompt_month_rolls_on_the_notice_date(spark):
     days = frame(spark, "settlement_date date", expected)
     tagged = prompt.attach_prompt(days, calendar)
     assert_rows(tagged.select("settlement_date", "delivery_month"), expected)
+    with pytest.raises(SparkRuntimeException, match="does not reach 9999-12-31"):
+        prompt.attach_prompt(days.where("year(settlement_date) > 2020"), calendar, strict=True).count()
 
 
 def test_all_history_counts_when_nothing_is_published(spark):

@@ -79,26 +79,19 @@ def test_a_lookup_is_broadcast_only_when_measured_small(spark, strained):
     assert "Broadcast" not in plan(strained)
 
 
-@pytest.mark.parametrize("same_day", [True, False])
-def test_as_of_join(spark, same_day):
+def test_as_of_join(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(9)]
     quotes = [("a", days[2], 1), ("a", days[5], None), ("b", days[0], 3), (None, days[0], 4)]
     asked = [(key, day) for key in ("a", "a", "b", "c", None) for day in [*days, None]]
 
     def latest(key, day):
-        limit = day and day - timedelta(not same_day)
-        known = [quote[1:] for quote in quotes if key and day and quote[0] == key and quote[1] <= limit]
+        known = [(on, value) for of, on, value in quotes if key and day and of == key and on <= day]
         return max(known, default=(None, None))
 
-    joined = join_latest(
-        frame(spark, "k string, day date", asked),
-        frame(spark, "k string, quoted date, v int", quotes),
-        ["k"],
-        "day",
-        "quoted",
-        same_day,
-    )
-    assert_rows(joined, [(*question, *latest(*question)) for question in asked])
+    rows = frame(spark, "k string, day date", asked)
+    quoted = frame(spark, "k string, quoted date, v int", quotes)
+    expected = [(*question, *latest(*question)) for question in asked]
+    assert_rows(join_latest(rows, quoted, ["k"], "day", "quoted"), expected)
 
 
 def test_neighbours_and_positions_cross_slice_boundaries(session):

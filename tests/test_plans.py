@@ -18,6 +18,7 @@ from barrelbook.storage.files import FileSystem
 from barrelbook.storage.table import Table
 from barrelbook.storage.warehouse import HOLIDAYS, ROLL_CALENDAR, SETTLEMENTS, SPOT, TRADES
 from barrelbook.volumes.monthly import monthly_volume_by_market
+from barrelbook.volumes.queries import monthly_volumes
 from tests.support import (
     assert_matches_spec,
     assert_rows,
@@ -161,7 +162,7 @@ def test_incremental_volumes_equal_a_rebuild_despite_stops_and_replays(spark, wa
 
 
 def test_exports_are_ordered_by_month_then_year_then_market(spark, warehouse, odd_dir):
-    exported = reports.export_both_reports(warehouse, read_table(spark, odd_dir, "trades"))
+    exported = reports.export_both_reports(warehouse, monthly_volumes(spark, odd_dir))
     for name, report in exported.items():
         lines = []
         for part in sorted(Path(warehouse.export_path(name)).glob("*.csv")):

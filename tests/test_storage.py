@@ -102,7 +102,7 @@ def test_history_counts_without_being_copied(spark, tmp_path, quotes):
     assert table.insert_new(quotes(JANUARY, MARCH)).added == 1
     assert_rows(table.read(), [JANUARY, MARCH])
     assert_rows(Warehouse(spark, str(tmp_path)).read(QUOTES), [MARCH])
-    with pytest.raises(ValueError, match="can only be added to"):
+    with pytest.raises(ValueError, match="cannot be updated"):
         table.upsert(quotes(JANUARY))
 
 

@@ -64,6 +64,12 @@ def test_a_daily_volume_needs_no_days_even_when_strict(spark):
     assert monthly.daily_rates(same_day, strict=True).first().bbl_per_day == 7
 
 
+def test_the_report_can_follow_the_other_conventions(spark):
+    quarter = trades(spark, (9100, "BBLS", "2020-01-01", "2020-03-31")).fillna("Q1-20")
+    volumes = monthly.monthly_volumes(quarter, inclusive=True, first_month_only=True)
+    assert_rows(volumes.where("is_total"), [("2020-01-01", "All Markets", True, 100.0)])
+
+
 def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
     sizes_by_market = f"""
         SELECT market, list(round(barrels::DOUBLE, 4) ORDER BY barrels)

@@ -30,7 +30,8 @@ def lookback_window(as_of: date) -> tuple[date, date]:
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One ``settlement_date`` per day from ``start`` to ``end``, weekends included."""
     offsets = spark.range(0, max((end - start).days + 1, 0), numPartitions=1)
-    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("settlement_date"))
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return offsets.select(day.alias("settlement_date"))
 
 
 def lookback_dates(spark: SparkSession, as_of: date) -> DataFrame:

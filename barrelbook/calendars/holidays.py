@@ -31,7 +31,7 @@ def holiday_table(holiday_sheet: DataFrame) -> DataFrame:
 
 
 def with_holiday_flag(rows: DataFrame, holidays: DataFrame, day: str, name: str) -> DataFrame:
-    """Add ``name``: whether the exchange is shut all of ``day``. An early close is a working day."""
+    """Add ``name``: whether ``day`` is a full holiday. An early close is a working day."""
     closed = (
         holidays.where(F.col("holiday_type") == FULL_HOLIDAY)
         .select(F.col("observed_date").alias(day), F.lit(True).alias(name))

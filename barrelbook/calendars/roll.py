@@ -46,10 +46,11 @@ def splice_calendar(published: DataFrame, historical: DataFrame) -> DataFrame:
     one row per month, so a single window over both of them is the cheapest plan.
     """
     is_published = F.col("is_published")
-    first_published = F.min(F.when(is_published, F.col("delivery_month"))).over(Window.partitionBy())
-    counts = is_published | first_published.isNull() | (F.col("delivery_month") < first_published)
-    rows = _both_sources(published, historical).withColumn("counts", counts)
-    return rows.where("counts").select(ROLL_CALENDAR.names)
+    month = F.col("delivery_month")
+    first_published = F.min(F.when(is_published, month)).over(Window.partitionBy())
+    is_kept = is_published | first_published.isNull() | (month < first_published)
+    rows = _both_sources(published, historical).withColumn("is_kept", is_kept)
+    return rows.where("is_kept").select(ROLL_CALENDAR.names)
 
 
 def roll_calendar(bid_weeks: DataFrame, notice_sheet: DataFrame) -> DataFrame:

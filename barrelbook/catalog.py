@@ -21,7 +21,8 @@ TOPICS = (
 
 def named_queries(topic: str | None = None) -> dict[str, Callable[..., DataFrame]]:
     """The queries of one topic, or of all. Each takes a session and a snapshot folder."""
-    modules = [import_module(f"barrelbook.{name}.queries") for name in ([topic] if topic else TOPICS)]
+    topics = [topic] if topic else TOPICS
+    modules = [import_module(f"barrelbook.{name}.queries") for name in topics]
     return {
         name: function
         for module in modules

@@ -62,7 +62,8 @@ def _query(options: Namespace) -> None:
     query = named_queries().get(options.name)
     if query is None:
         raise SystemExit(f"no query is named {options.name}; see the list command")
-    given = {name: value for name in _QUERY_PARAMETERS if (value := vars(options)[name]) is not None}
+    values = vars(options)
+    given = {name: values[name] for name in _QUERY_PARAMETERS if values[name] is not None}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
     _deliver(query(build_session(options.master), options.data, **given), options)
@@ -103,7 +104,8 @@ def _calendars(options: Namespace) -> None:
 
 def _manifest(options: Namespace) -> None:
     """List the settlement files that still have to be fetched."""
-    manifest = fetch_manifest(_warehouse(options).read(SETTLEMENTS), options.as_of, options.template)
+    stored = _warehouse(options).read(SETTLEMENTS)
+    manifest = fetch_manifest(stored, options.as_of, options.template)
     _deliver(manifest.orderBy("settlement_date"), options)
 
 
@@ -238,7 +240,9 @@ def _parser() -> ArgumentParser:
     volumes.add_argument("--inclusive", action="store_true", help="count the start date as a day")
     volumes.add_argument("--first-month-only", action="store_true", help="count each trade once")
     for dated in (manifest, daily, nightly):
-        dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date")
+        dated.add_argument(
+            "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
+        )
     for stream in streams:
         stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
         stream.add_argument("--archive", metavar="PATH", help="move consumed files here")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.exposure.traded import discount_exposure
-from barrelbook.functions.markets import is_differential, is_grade
+from barrelbook.functions.markets import PHYSICAL, is_differential, is_grade
 from barrelbook.functions.prices import STEEP_DISCOUNT
 from barrelbook.functions.quantities import is_measurable
 from barrelbook.functions.statistics import mean
 from barrelbook.operators.keys import all_present, first_row_per_key, nulls_last
-from barrelbook.volumes.flows import PHYSICAL
 from barrelbook.volumes.monthly import monthly_volume_total
 
 _GRADE_MONTH = ["delivery_month", "market"]

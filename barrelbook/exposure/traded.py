@@ -88,7 +88,7 @@ def discount_quantiles(trades: DataFrame) -> DataFrame:
 def discount_episodes(
     series: DataFrame, trades: DataFrame, threshold: Decimal = STEEP_DISCOUNT
 ) -> DataFrame:
-    """The unbroken stretches of a prompt series at a steep discount, and the barrels traded then."""
+    """Each unbroken stretch of a series at a steep discount, and the barrels traded in it."""
     is_steep = F.col("price") <= threshold
     runs = with_run_number(
         series.where(is_differential()), ["market"], "settlement_date", [is_steep], "run"

@@ -105,12 +105,12 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Per file, where the kept columns stand and, if the header is genuine, its ``width``."""
     fields = F.col("fields")
     genuine = F.least(*(field_position(fields, name).isNotNull() for name in _SIGNATURE_COLUMNS))
+    positions = (
+        field_position(fields, heading).alias(f"{name}_at")
+        for name, heading in _KEPT_COLUMNS.items()
+    )
     return (
         lines.where(F.col("line_no") == 1)
         .withColumn("fields", split_fields(F.col("line_text")))
-        .select(
-            *FILE,
-            F.when(genuine, F.array_size(fields)).alias("width"),
-            *(field_position(fields, text).alias(f"{name}_at") for name, text in _KEPT_COLUMNS.items()),
-        )
+        .select(*FILE, F.when(genuine, F.array_size(fields)).alias("width"), *positions)
     )

@@ -9,6 +9,10 @@ from barrelbook.functions import ColumnOrName, as_column
 BASE_MARKET = "CS"
 OUTRIGHT_MARKETS = ("CS", "CL")
 
+# The two ways a market trades: for delivery, or for cash.
+PHYSICAL = "Physical"
+FINANCIAL = "Financial"
+
 
 def is_base(market: ColumnOrName = "market") -> Column:
     """True for the base price: the WTI calendar-month average."""

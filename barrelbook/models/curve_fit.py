@@ -32,6 +32,7 @@ def fit_monthly_curves(settlements: DataFrame, smoothing: float = 0.01) -> DataF
     def solve(periods: pa.Array) -> pa.Array:
         return _solve_curves(periods, smoothing)
 
+    period = F.struct("first_month", "last_month", "quotes", "value")
     curves = (
         whole_month_quotes(settlements)
         .groupBy(*CURVE_KEY, "first_month", "last_month")
@@ -40,11 +41,12 @@ def fit_monthly_curves(settlements: DataFrame, smoothing: float = 0.01) -> DataF
         .agg(
             F.min("first_month").alias("origin"),
             F.bool_or(F.col("last_month") > F.col("first_month")).alias("has_strip"),
-            F.collect_list(F.struct("first_month", "last_month", "quotes", "value")).alias("periods"),
+            F.collect_list(period).alias("periods"),
         )
         .where("has_strip")
     )
-    months = curves.select(*CURVE_KEY, "origin", F.posexplode(solve("periods")).alias("step", "fit"))
+    each_month = F.posexplode(solve("periods")).alias("step", "fit")
+    months = curves.select(*CURVE_KEY, "origin", each_month)
     delivery_month = month_start(F.col("origin") + F.col("step"))
     return months.select(*CURVE_KEY, delivery_month.alias("delivery_month"), "fit.*")
 
@@ -74,7 +76,9 @@ def _solve_curves(periods: pa.ListArray, smoothing: float) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), fits)
 
 
-def _smooth(days: np.ndarray, quotes: np.ndarray, value: np.ndarray, smoothing: float) -> np.ndarray:
+def _smooth(
+    days: np.ndarray, quotes: np.ndarray, value: np.ndarray, smoothing: float
+) -> np.ndarray:
     """Prices by (curve, month) from the ``days`` by (curve, period, month) that periods cover.
 
     Written as a free first price plus penalised monthly steps, the fit is a ridge regression. Its

@@ -48,7 +48,8 @@ def _with_guides(dated: DataFrame, settlements: DataFrame) -> DataFrame:
 
     def last_before(price: str, *keys: str) -> Column:
         quote = F.when(F.col(price).isNotNull(), F.struct("day", F.col(price).alias("price")))
-        earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        by_day = Window.partitionBy(*keys).orderBy("day")
+        earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(quote, ignorenulls=True).over(earlier)
 
     median = F.percentile_approx(F.col("price").cast("double"), 0.5).alias("median")

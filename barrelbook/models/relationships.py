@@ -65,7 +65,8 @@ def mean_reversion_forecast(
     previous = F.col("previous_price")
     fit = line_fit(F.when(is_past, previous), "price", Window.partitionBy("market"))
     return (
-        series.select(*SERIES_KEY, F.lag("price").over(along_series()).alias("previous_price"), "price")
+        series.withColumn("previous_price", F.lag("price").over(along_series()))
+        .select(*SERIES_KEY, "previous_price", "price")
         .withColumns(
             {
                 "persistence": F.when(fit.points >= min_points, fit.slope),

@@ -77,7 +77,7 @@ def _k_means(scaled: DataFrame, segments: int, seed: int) -> DataFrame:
 
 
 def _price_bands(scaled: DataFrame, segments: int) -> DataFrame:
-    """Consecutive grades by mean price, in bands as equal as possible with the larger ones first."""
+    """Consecutive grades by mean price, in bands as equal as possible, larger ones first."""
     size, larger = divmod(scaled.count(), segments)
     position = F.col("position") - 1
     band = F.greatest(F.floor(position / (size + 1)), F.floor((position - larger) / size))

@@ -8,12 +8,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.functions.markets import is_combination, is_differential
+from barrelbook.functions.markets import FINANCIAL, PHYSICAL, is_combination, is_differential
 from barrelbook.operators.joins import join_lookup
 from barrelbook.storage.scratch import materialize
-from barrelbook.volumes.flows import PHYSICAL
 
-FINANCIAL = "Financial"
+_STATED_TERMS = ("trade_uom", "invoice_uom", "settlement", "price_index")
 _HASHED_FEATURES = 4096
 
 
@@ -24,7 +23,8 @@ def classify_trades(trades: DataFrame, cutoff: date) -> DataFrame:
     are counted first, so training and scoring both run on a table of distinct terms.
     """
     label = F.col("trade_type")
-    is_example = (label.isin(PHYSICAL, FINANCIAL) & (F.to_date("trade_ts") < cutoff)).eqNullSafe(True)
+    is_past = F.to_date("trade_ts") < cutoff
+    is_example = (label.isin(PHYSICAL, FINANCIAL) & is_past).eqNullSafe(True)
     terms = _terms_of_business()
     described = trades.select("ref_id", label, is_example.alias("is_example"), *terms.values())
     kinds = materialize(
@@ -46,8 +46,7 @@ def _terms_of_business() -> dict[str, Column]:
         .when(is_differential(), "grade")
         .when(F.col("market").isNotNull(), "outright")
     )
-    terms = {name: F.col(name) for name in ("trade_uom", "invoice_uom", "settlement", "price_index")}
-    terms["market_kind"] = market_kind
+    terms = {name: F.col(name) for name in _STATED_TERMS} | {"market_kind": market_kind}
     return {name: F.coalesce(term, F.lit("(unknown)")).alias(name) for name, term in terms.items()}
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barrelbook.functions import ColumnOrName, as_column
@@ -24,7 +24,9 @@ class LoadCounts:
         return self.offered - self.added - self.rejected
 
     def __str__(self) -> str:
-        return f"{self.added} added, {self.already_present} already present, {self.rejected} rejected"
+        return (
+            f"{self.added} added, {self.already_present} already present, {self.rejected} rejected"
+        )
 
 
 def all_present(*columns: str) -> Column:
@@ -78,6 +80,23 @@ def offer_counts(key: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("offered"), F.count_if(~all_present(*key)).alias("rejected")]
 
 
+def key_bounds(key: Sequence[str]) -> list[Column]:
+    """Aggregates for the ``lowest`` and ``highest`` value of the key's first column.
+
+    They are text, because a Python date or time would not come back into Spark unchanged in every
+    time zone and century.
+    """
+    lowest, highest = F.min(key[0]).cast("string"), F.max(key[0]).cast("string")
+    return [lowest.alias("lowest"), highest.alias("highest")]
+
+
+def within_bounds(rows: DataFrame, key: Sequence[str], bounds: Row) -> DataFrame:
+    """The rows inside the :func:`key_bounds` of a batch, by a filter that reaches the scan."""
+    kind = rows.schema[key[0]].dataType
+    lowest, highest = F.lit(bounds.lowest).cast(kind), F.lit(bounds.highest).cast(kind)
+    return rows.where(F.col(key[0]).between(lowest, highest))
+
+
 def load_counts(
     offered: DataFrame,
     stored: DataFrame,

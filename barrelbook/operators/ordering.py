@@ -43,7 +43,7 @@ def with_previous(
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add ``name``, the row's position in its group from 1. Without keys, all rows are one group."""
+    """Add ``name``, the row's position in its group from 1. No keys make one group of all."""
     sliced = _slice_hot_groups(rows, keys, order)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

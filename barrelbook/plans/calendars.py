@@ -10,12 +10,12 @@ from barrelbook.storage.warehouse import HOLIDAYS, ROLL_CALENDAR, Warehouse
 def refresh_roll_calendar(
     warehouse: Warehouse, bid_weeks: DataFrame, notice_sheet: DataFrame
 ) -> DataFrame:
-    """Replace the roll calendar and return it. Unreadable text fails the job and keeps the old one."""
+    """Replace and return the roll calendar. Unreadable text fails and keeps the old one."""
     return warehouse.open(ROLL_CALENDAR).replace(roll_calendar(bid_weeks, notice_sheet)).read()
 
 
 def refresh_holidays(warehouse: Warehouse, holiday_sheet: DataFrame) -> DataFrame:
-    """Replace the holiday table and return it. Unreadable text fails the job and keeps the old one."""
+    """Replace and return the holiday table. Unreadable text fails and keeps the old one."""
     return warehouse.open(HOLIDAYS).replace(holiday_table(holiday_sheet)).read()
 
 

@@ -72,7 +72,7 @@ def settlement_daily_load(
 
 
 def settlement_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settlement table after a merge in which the latest price wins, with each row's outcome."""
+    """The settlement table after a latest-price-wins merge, with each row's outcome."""
     warehouse = Warehouse.scratch(spark)
     settlements.import_settlements(warehouse, read_table(spark, data_dir, "settlements"))
     lines = read_table(spark, data_dir, "settlement_exports")
@@ -178,7 +178,9 @@ def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored tables to a database, load the feeds into it and account for the rows."""
     with database.configured_database(spark) as target:
         database.import_history(
-            target, read_table(spark, data_dir, "settlements"), read_table(spark, data_dir, "trades")
+            target,
+            read_table(spark, data_dir, "settlements"),
+            read_table(spark, data_dir, "trades"),
         )
         loads = database.load_feeds(
             target,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.plans.incremental import accumulate, trades_unseen_by
 from barrelbook.schemas import DATE, DOUBLE, LONG, TEXT, schema
-from barrelbook.sources.exports import write_csv
+from barrelbook.sources.exports import replace_csv
 from barrelbook.storage.scratch import materialize
 from barrelbook.storage.table import Layout
 from barrelbook.storage.warehouse import Warehouse
@@ -24,17 +24,18 @@ MONTHLY_VOLUMES = Layout(
 def export_volume_csv(warehouse: Warehouse, name: str, volumes: DataFrame) -> DataFrame:
     """Replace the CSV export ``name`` with the report of ``volumes``, and return its rows."""
     report = materialize(monthly.volume_report(volumes))
-    write_csv(monthly.order_volume_report(report), warehouse.export_path(name), mode="overwrite")
+    replace_csv(monthly.order_volume_report(report), warehouse.export_path(name))
     return report
 
 
 def export_both_reports(warehouse: Warehouse, volumes: DataFrame) -> dict[str, DataFrame]:
     """Export the by-market and the total report of :func:`monthly.monthly_volumes`."""
     volumes = materialize(volumes)
-    parts = {BY_MARKET_REPORT: ~F.col("is_total"), TOTAL_REPORT: F.col("is_total")}
-    return {
-        name: export_volume_csv(warehouse, name, volumes.where(part)) for name, part in parts.items()
+    grains = {
+        BY_MARKET_REPORT: volumes.where(~F.col("is_total")),
+        TOTAL_REPORT: volumes.where("is_total"),
     }
+    return {name: export_volume_csv(warehouse, name, rows) for name, rows in grains.items()}
 
 
 def update_monthly_volumes(warehouse: Warehouse) -> DataFrame:

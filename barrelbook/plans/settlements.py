@@ -44,7 +44,7 @@ def wanted_days(warehouse: Warehouse, as_of: date) -> list[date]:
 
 
 def load_missing_days(warehouse: Warehouse, lines: DataFrame, as_of: date) -> SettlementLoad:
-    """Load the files of the :func:`wanted_days`. The filter on them reaches the scan of ``lines``."""
+    """Load the files of the :func:`wanted_days`, by a filter that reaches the scan."""
     wanted = wanted_days(warehouse, as_of)
     days = F.lit(wanted).cast("array<date>")
     expected = warehouse.spark.range(1).select(F.explode(days))
@@ -54,7 +54,7 @@ def load_missing_days(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Se
 def load_date_range(
     warehouse: Warehouse, lines: DataFrame, start: date | None = None, end: date | None = None
 ) -> SettlementLoad:
-    """Load every file from ``start`` to ``end``, weekend files included. Either may be left open."""
+    """Load every file from ``start`` to ``end``, weekends included. Either may be left open."""
     if start:
         lines = lines.where(F.col("file_date") >= start)
     if end:

@@ -2,7 +2,8 @@
 WITH added AS (
     SELECT delivery_month, market, count(*) AS trades, sum(barrels / days) AS rate
     FROM (
-        SELECT *, unnest(months) AS delivery_month FROM sized_listings ANTI JOIN trades USING (ref_id)
+        SELECT *, unnest(months) AS delivery_month
+        FROM sized_listings ANTI JOIN trades USING (ref_id)
     )
     WHERE market IS NOT NULL AND instrument IS NOT NULL
     GROUP BY ALL

@@ -27,8 +27,8 @@ def prices_with_benchmarks(implied: DataFrame, quotes: DataFrame) -> DataFrame:
     A day that lacks either quote is dropped, and a day quoted twice gives its rows twice. Use
     :func:`prices_with_latest_benchmarks` where each price must appear exactly once.
     """
-    both = benchmark_series(quotes, "wti").join(benchmark_series(quotes, "brent"), "settlement_date")
-    return implied.join(both, "settlement_date")
+    wti, brent = benchmark_series(quotes, "wti"), benchmark_series(quotes, "brent")
+    return implied.join(wti.join(brent, "settlement_date"), "settlement_date")
 
 
 def prices_with_latest_benchmarks(
@@ -84,7 +84,8 @@ def monthly_price_summary(implied: DataFrame, quotes: DataFrame) -> DataFrame:
         implied.where(F.col("implied_price").isNotNull())
         # At most one fixed-width row per calendar day.
         .join(F.broadcast(day_quotes), "settlement_date")
-        .groupBy("market", F.col("instrument_start_date").alias("delivery_month"), "settlement_date")
+        .withColumnRenamed("instrument_start_date", "delivery_month")
+        .groupBy("market", "delivery_month", "settlement_date")
         .agg(
             F.min("differential").alias("lowest"),
             F.max("differential").alias("highest"),

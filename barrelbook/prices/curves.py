@@ -14,7 +14,7 @@ TENORS = ("m1", "m2", "m3", "m4", "m5", "m6")
 
 
 def forward_curves(settlements: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per day and market, the prompt price ``m1``, the five months after it, and the front slope."""
+    """Per day and market, the prompt price ``m1``, the next five months and the front slope."""
     priced = monthly_settlements(settlements).where(F.col("settlement_value").isNotNull())
     ahead = F.col("months_ahead")
     on_curve = ahead.between(0, len(TENORS) - 1) & (
@@ -43,7 +43,7 @@ def forward_curves(settlements: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def whole_month_quotes(settlements: DataFrame) -> DataFrame:
-    """Priced settlements for one run of whole months, numbered ``first_month`` to ``last_month``."""
+    """Priced settlements for whole months, numbered from ``first_month`` to ``last_month``."""
     start, end = F.col("instrument_start_date"), F.col("instrument_end_date")
     return settlements.where(
         F.col("settlement_value").isNotNull()

@@ -84,7 +84,8 @@ def spread_vs_leg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of grades that traded or quoted spreads link to each other."""
     quoted = read_table(spark, data_dir, "settlements").select("market")
-    return spreads.market_groups(quoted.union(read_table(spark, data_dir, "trades").select("market")))
+    dealt = read_table(spark, data_dir, "trades").select("market")
+    return spreads.market_groups(quoted.union(dealt))
 
 
 def spread_chain_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def fill_business_days(series: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def weighted_volatility(series: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Exponentially weighted volatility, and each move as a multiple of the volatility before it."""
+    """Exponentially weighted volatility, and each move as a multiple of the prior volatility."""
     moves = series.where(F.col("price_change").isNotNull()).select(*SERIES_KEY, "price_change")
     move = F.col("price_change").cast("double")
     return (

@@ -84,7 +84,8 @@ def outright_prices(trades: DataFrame, settlements: DataFrame) -> DataFrame:
 def mark_to_market(trades: DataFrame, settlements: DataFrame, as_of: date) -> DataFrame:
     """The dollars each buyer has gained, at the contract's latest settlement up to ``as_of``."""
     marks = (
-        settlements.where(F.col("settlement_value").isNotNull() & (F.col("settlement_date") <= as_of))
+        settlements.where(F.col("settlement_value").isNotNull())
+        .where(F.col("settlement_date") <= as_of)
         .groupBy(*CONTRACT)
         .agg(
             F.max("settlement_date").alias("mark_date"),

@@ -48,9 +48,11 @@ def price_outliers(
     wide_days = priced.groupBy(group).agg(is_wide.alias("is_wide")).where("is_wide")
     suspects = materialize(join_lookup(priced, wide_days, group, "left_semi"))
 
-    centred = join_lookup(suspects, exact_median(suspects, group, "price", "median_price"), group)
-    centred = centred.withColumn("distance", F.abs(F.col("price") - F.col("median_price")))
-    scaled = join_lookup(centred, exact_median(centred, group, "distance", "median_deviation"), group)
+    centres = exact_median(suspects, group, "price", "median_price")
+    distance = F.abs(F.col("price") - F.col("median_price"))
+    centred = join_lookup(suspects, centres, group).withColumn("distance", distance)
+    scales = exact_median(centred, group, "distance", "median_deviation")
+    scaled = join_lookup(centred, scales, group)
     limit = F.greatest(F.lit(min_distance), deviations * F.col("median_deviation"))
     return scaled.where(F.col("distance") > limit).select(
         *priced.columns,

@@ -12,7 +12,7 @@ from barrelbook.schemas import EXCHANGE_TIME, SETTLEMENT_KEY
 
 
 def ignored_corrections(offers: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The typed settlement rows whose price differs from the one that a load keeps for their key."""
+    """The typed settlement rows whose price differs from the one a load keeps for their key."""
     offers = offers.where(all_present(*SETTLEMENT_KEY)).select(
         *settlement_feed.FILE,
         "line_no",
@@ -79,8 +79,8 @@ def version_history(downloads: DataFrame) -> DataFrame:
         .agg(F.min("exported_at").alias("valid_from"), F.count("*").alias("sightings"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("ref_id").orderBy("version"))
-    return versions.select(
-        "ref_id", "version", "price", "volume", "valid_from", valid_to.alias("valid_to"), "sightings"
+    return versions.withColumn("valid_to", valid_to).select(
+        "ref_id", "version", "price", "volume", "valid_from", "valid_to", "sightings"
     )
 
 

@@ -7,7 +7,8 @@ WITH centred AS (
     WINDOW contract_day AS (PARTITION BY CAST(trade_ts AS DATE), market, instrument)
     QUALIFY count(*) OVER contract_day >= 5
 ), scaled AS (
-    SELECT *, median(abs(price - centre)) OVER (PARTITION BY trade_date, market, instrument) AS scale
+    SELECT *, median(abs(price - centre)) OVER (PARTITION BY trade_date, market, instrument)
+                  AS scale
     FROM centred
 )
 SELECT ref_id, trade_date, market, instrument, price, CAST(centre AS DOUBLE) AS median_price,

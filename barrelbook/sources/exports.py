@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+from barrelbook.storage.staging import Mode, StagedFolder
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write RFC 4180 files with a header, keeping every text exactly as it is.
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write RFC 4180 files with a header to a new folder, keeping every text exactly as it is.
 
     Sorted rows stay sorted: the part files hold consecutive ranges in the order of their names.
     """
     rows.write.csv(
         folder,
-        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def replace_csv(rows: DataFrame, folder: str) -> None:
+    """Like :func:`write_csv`, but taking the place of an earlier export once it is complete."""
+    export = StagedFolder(rows.sparkSession, folder)
+    export.recover()
+    change = export.begin(Mode.REPLACE_ALL)
+    write_csv(rows, change.output)
+    export.commit(change)

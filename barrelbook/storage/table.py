@@ -1,39 +1,25 @@
-"""A stored table: an ordinary Parquet folder, with writes that survive being stopped.
-
-Every change is first written in full to a staging folder beside the table and marked ready. A
-failure up to that point leaves the table untouched. If the job is stopped while a ready change is
-being published, the next writer finishes it. A table takes one writer at a time.
-"""
+"""A stored table: an ordinary Parquet folder with a key, written to all or nothing."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from enum import StrEnum
 from typing import Any, Self
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelbook.functions import ColumnOrName
-from barrelbook.operators.keys import LoadCounts, new_rows, offer_counts, rows_to_insert
+from barrelbook.operators import keys
 from barrelbook.schemas import DATE, schema
 from barrelbook.storage.files import FileSystem
+from barrelbook.storage.staging import Change, Mode, StagedFolder
 
 log = logging.getLogger(__name__)
 
 _MONTH = "partition_month"
 _NULL_MONTH_FOLDER = f"{_MONTH}=__HIVE_DEFAULT_PARTITION__"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-
-
-class _Change(StrEnum):
-    APPEND = "append"
-    REPLACE_ALL = "replace_all"
-    REPLACE_MONTHS = "replace_months"
 
 
 @dataclass(frozen=True)
@@ -61,11 +47,12 @@ class Table:
         self.layout = layout
         self._history = history
         self._files = FileSystem(spark, path)
-        self._staging = f"{path}.staging"
+        self._folder = StagedFolder(spark, path)
         self._partitions = [_MONTH] if layout.month_of else []
         self._stored_schema = schema(*layout.schema, **dict.fromkeys(self._partitions, DATE))
 
     def exists(self) -> bool:
+        """True once the table has been created or written to."""
         return self._files.exists(self.path)
 
     def create(self) -> Self:
@@ -75,6 +62,11 @@ class Table:
             self._no_rows().drop(_MONTH).write.parquet(folder)
         return self
 
+    def recover(self) -> Self:
+        """Finish any write that an earlier, stopped job left half published."""
+        self._folder.recover()
+        return self
+
     def read(self) -> DataFrame:
         """All rows. An absent table has none."""
         return self._read_where(F.lit(True))
@@ -85,14 +77,13 @@ class Table:
         return self._read_where(recent & (F.to_date(self.layout.month_of) > F.lit(day)))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """Every stored row that shares a key with ``rows``, among as few others as pruning allows."""
+        """The stored rows in the months and key range of ``rows``, and so all that share a key."""
         return self._read_within(rows.agg(*self._reach()).first())
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         self._require_no_history("streamed")
-        rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
-        return rows.drop(_MONTH)
+        return self.spark.readStream.schema(self._stored_schema).parquet(self.path).drop(_MONTH)
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of ``column``; ``None`` for an empty or absent table.
@@ -105,40 +96,40 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` without looking at their keys, and return how many there were."""
-        staged = self._stage(rows, _Change.APPEND)
-        added = self._scan(staged).count()
+        change = self._stage(rows, Mode.APPEND)
+        added = self._scan(change.output).count()
         if added:
-            self._commit(staged, _Change.APPEND)
+            self._folder.commit(change)
         else:
-            self._files.discard(staged)
+            self._folder.abandon(change)
             self.create()
         return added
 
-    def adopt(self, rows: DataFrame) -> None:
-        """Take over rows with distinct keys: in bulk if the table is absent, else the unseen ones."""
-        if self.exists() or self._history is not None:
-            self.insert_new(rows)
-        else:
-            self.replace(rows)
-
     def insert_new(
         self,
         rows: DataFrame,
         order: Sequence[ColumnOrName] = (),
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> LoadCounts:
+    ) -> keys.LoadCounts:
         """Add the rows whose key is complete and not stored yet. Stored rows never change.
 
         Of several rows with one key, the first by ``order`` wins; leave it out only if the keys of
         ``rows`` are distinct. ``prepare`` is costly work that only the added rows need.
         """
         key = self.layout.key
-        batch = rows.agg(*offer_counts(key), *self._reach()).first()
-        added = self.append(prepare(rows_to_insert(rows, self._read_within(batch), key, order)))
-        counts = LoadCounts(batch.offered, added, batch.rejected)
+        batch = rows.agg(*keys.offer_counts(key), *self._reach()).first()
+        unseen = keys.rows_to_insert(rows, self._read_within(batch), key, order)
+        counts = keys.LoadCounts(batch.offered, self.append(prepare(unseen)), batch.rejected)
         log.info("%s: %s", self.layout.name, counts)
         return counts
 
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over rows with distinct keys: in bulk into an absent table, else the unseen ones."""
+        if self.exists() or self._history is not None:
+            self.insert_new(rows)
+        else:
+            self.replace(rows)
+
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, over any stored rows with their keys.
 
@@ -154,41 +145,28 @@ class Table:
         try:
             batch = rows.agg(F.count("*").alias("size"), *self._reach()).first()
             if batch.size:
-                kept = new_rows(self._read_where(self._in_months(batch)), rows, self.layout.key)
-                merged = kept.unionByName(rows).hint("rebalance")
-                self._commit(self._stage(merged, _Change.REPLACE_MONTHS), _Change.REPLACE_MONTHS)
+                months = self._read_where(self._in_months(batch))
+                merged = keys.new_rows(months, rows, self.layout.key).unionByName(rows)
+                mode = Mode.REPLACE_PARTITIONS if self._partitions else Mode.REPLACE_ALL
+                self._folder.commit(self._stage(merged.hint("rebalance"), mode))
         finally:
             rows.unpersist()
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table. The old rows stay if computing the new ones fails."""
         self._require_no_history("replaced")
-        change = _Change.REPLACE_ALL if self.exists() else _Change.APPEND
-        self._commit(self._stage(rows, change), change)
-        return self.create()
-
-    def recover(self) -> Self:
-        """Finish publishing any change that an earlier, stopped job had made ready."""
-        for name in self._files.names_in(self._staging):
-            staged = f"{self._staging}/{name}"
-            marks = self._files.names_in(staged)
-            if _READY in marks and _PUBLISHED not in marks:
-                log.warning("%s: finishing the interrupted change %s", self.layout.name, name)
-                self._publish(staged, _Change(name.partition("-")[0]))
-                self._files.touch(f"{staged}/{_PUBLISHED}")
+        self._folder.commit(self._stage(rows, Mode.REPLACE_ALL))
         return self
 
+    def _require_no_history(self, action: str) -> None:
+        if self._history is not None:
+            raise ValueError(f"{self.layout.name} has history elsewhere and cannot be {action}")
+
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)
 
-    def _stored_months(self) -> list[date]:
-        folders = set(self._files.names_in(self.path)) - {_NULL_MONTH_FOLDER}
-        named = (folder.partition("=") for folder in folders)
-        return [date.fromisoformat(month) for column, _, month in named if column == _MONTH]
-
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.range(1).to(self._stored_schema).limit(0)
 
     def _read_where(self, condition: Column) -> DataFrame:
         rows = self._scan(self.path) if self.exists() else self._no_rows()
@@ -196,66 +174,40 @@ class Table:
             rows = rows.unionByName(self._as_stored(self._history))
         return rows.where(condition).drop(_MONTH)
 
-    def _require_no_history(self, action: str) -> None:
-        if self._history is not None:
-            raise ValueError(f"{self.layout.name} has history elsewhere and cannot be {action}")
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """The table's own columns in order; any that ``rows`` lacks are null."""
-        rows = rows.to(self.layout.schema)
-        return rows.withColumn(_MONTH, self._month()) if self._partitions else rows
-
     def _month(self) -> Column:
         return F.trunc(F.to_date(self.layout.month_of), "month")
 
+    def _stored_months(self) -> list[str]:
+        folders = set(self._files.names_in(self.path)) - {_NULL_MONTH_FOLDER}
+        named = (folder.partition("=") for folder in folders)
+        return [month for column, _, month in named if column == _MONTH]
+
     def _reach(self) -> list[Column]:
         """Aggregates that say where in the table a batch's keys can be."""
-        leading = self.layout.key[0]
-        reach = [F.min(leading).alias("lowest"), F.max(leading).alias("highest")]
+        reach = keys.key_bounds(self.layout.key)
         if self.layout.month_of in self.layout.key:
-            reach.append(F.collect_set(self._month()).alias("months"))
+            reach.append(F.collect_set(self._month()).cast("array<string>").alias("months"))
         return reach
 
     def _in_months(self, reach: Row) -> Column:
         return F.col(_MONTH).isin(reach.months) if "months" in reach else F.lit(True)
 
     def _read_within(self, reach: Row) -> DataFrame:
-        in_range = F.col(self.layout.key[0]).between(reach.lowest, reach.highest)
-        return self._read_where(self._in_months(reach) & in_range)
+        return keys.within_bounds(self._read_where(self._in_months(reach)), self.layout.key, reach)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Files sorted by key have tight statistics, which lets key ranges skip row groups."""
-        order = [*self._partitions, *self.layout.key]
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        return rows.write.partitionBy(*self._partitions)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The table's own columns in order; any that ``rows`` lacks are null."""
+        rows = rows.to(self.layout.schema)
+        return rows.withColumn(_MONTH, self._month()) if self._partitions else rows
 
-    def _stage(self, rows: DataFrame, change: _Change) -> str:
+    def _stage(self, rows: DataFrame, mode: Mode) -> Change:
         rows = self._as_stored(rows)
         if self._partitions:
             # Rebalancing gathers each month into few files but splits a month that is too large.
             rows = rows.hint("rebalance", _MONTH)
-        staged = f"{self._staging}/{change}-{uuid4().hex}"
-        self._writer(rows).parquet(staged)
-        return staged
-
-    def _commit(self, staged: str, change: _Change) -> None:
-        self._files.touch(f"{staged}/{_READY}")
-        self._publish(staged, change)
-        self._files.discard(f"{staged}/{_READY}")
-        self._files.discard(staged)
-
-    def _publish(self, staged: str, change: _Change) -> None:
-        if change is _Change.APPEND:
-            self._move_data_files(staged, self.path)
-            return
-        scope = "dynamic" if change is _Change.REPLACE_MONTHS else "static"
-        writer = self._writer(self._scan(staged)).option("partitionOverwriteMode", scope)
-        writer.parquet(self.path, mode="overwrite")
-
-    def _move_data_files(self, source: str, target: str) -> None:
-        for name in self._files.names_in(source):
-            is_month = name.startswith(f"{_MONTH}=")
-            if is_month and self._files.exists(f"{target}/{name}"):
-                self._move_data_files(f"{source}/{name}", f"{target}/{name}")
-            elif is_month or name.endswith(".parquet"):
-                self._files.move(f"{source}/{name}", f"{target}/{name}")
+        if self.layout.key:
+            # Files sorted by key have tight statistics, which lets a key range skip row groups.
+            rows = rows.sortWithinPartitions(*self._partitions, *self.layout.key)
+        change = self._folder.begin(mode)
+        rows.write.partitionBy(*self._partitions).parquet(change.output)
+        return change

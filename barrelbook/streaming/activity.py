@@ -27,14 +27,16 @@ HOURLY_ACTIVITY = Layout(
 # A burst that an earlier one has swallowed stays behind as a row with no ``trade_count``.
 BURSTS = Layout(
     "trading_bursts",
-    schema(market=TEXT, first_ts=EXCHANGE_TIME, last_ts=EXCHANGE_TIME, **_TALLY_TYPES, load_no=LONG),
+    schema(
+        market=TEXT, first_ts=EXCHANGE_TIME, last_ts=EXCHANGE_TIME, **_TALLY_TYPES, load_no=LONG
+    ),
     key=("first_ts", "market"),
     month_of="first_ts",
 )
 
 
 def update_hourly_activity(warehouse: Warehouse) -> None:
-    """Add the newly loaded trades to the count, price range and barrels of their market and hour."""
+    """Add the newly loaded trades to their market and hour's count, price range and barrels."""
     table = warehouse.open(HOURLY_ACTIVITY)
     hours = (
         trades_unseen_by(table, warehouse)
@@ -54,9 +56,8 @@ def update_bursts(warehouse: Warehouse, pause_minutes: int = 10) -> None:
     table = warehouse.open(BURSTS)
     pause = interval(timedelta(minutes=pause_minutes))
     trades = trades_unseen_by(table, warehouse).where(all_present("market", "trade_ts"))
-    slots = (
-        trades.groupBy("market", clock_slot("trade_ts", pause_minutes).alias("slot"))
-        .agg(F.min("trade_ts").alias("first_ts"), F.max("trade_ts").alias("last_ts"), *_tallies())
+    slots = trades.groupBy("market", clock_slot("trade_ts", pause_minutes).alias("slot")).agg(
+        F.min("trade_ts").alias("first_ts"), F.max("trade_ts").alias("last_ts"), *_tallies()
     )
     within_reach = F.col("last_ts") >= trades.agg(F.min("trade_ts") - pause).scalar()
     stored = _live(table.read()).where(within_reach)

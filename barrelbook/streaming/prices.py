@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelbook.feeds.settlements import ARRIVAL_ORDER, read_files
 from barrelbook.functions.markets import is_base
 from barrelbook.operators.joins import join_lookup
-from barrelbook.operators.keys import all_present, first_row_per_key
+from barrelbook.operators.keys import first_row_per_key
 from barrelbook.plans.settlements import report_skipped
 from barrelbook.prices.implied import BASE_KEY, with_implied_price
 from barrelbook.prices.spot import spot_prices
@@ -119,7 +119,7 @@ def update_price_board(warehouse: Warehouse, rows: DataFrame) -> None:
     held = board.read().select(*CONTRACT, F.inline(F.array(*days_held)))
     # Rows from the board have no arrival time, which orders them before any new row.
     quotes = rows.select(*held.columns, *ARRIVAL_ORDER).unionByName(held, allowMissingColumns=True)
-    days = first_row_per_key(quotes.where(all_present(*held.columns)), SETTLEMENT_KEY, ARRIVAL_ORDER)
+    days = first_row_per_key(quotes.dropna(subset=held.columns), SETTLEMENT_KEY, ARRIVAL_ORDER)
 
     newest_first = Window.partitionBy(*CONTRACT).orderBy(F.desc("settlement_date"))
     pairs = days.select(
@@ -132,7 +132,8 @@ def update_price_board(warehouse: Warehouse, rows: DataFrame) -> None:
         F.row_number().over(newest_first).alias("recency"),
     )
     changed = pairs.where((F.col("recency") == 1) & F.col("changed_at").isNotNull())
-    board.upsert(changed.withColumn("price_change", F.col("latest_value") - F.col("previous_value")))
+    change = F.col("latest_value") - F.col("previous_value")
+    board.upsert(changed.withColumn("price_change", change))
 
 
 ALL_STEPS = (store_settlements, extend_spot, publish_curve_prices, update_price_board)

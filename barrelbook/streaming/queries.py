@@ -42,8 +42,8 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_discount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when a contract falls to a steep discount, and again only after it recovers."""
     warehouse = Warehouse.scratch(spark)
-    by_download = ("exported_at", "ingest_seq")
-    trades.stream_trades(warehouse, _downloads(spark, data_dir), [alerts.update_alerts], by_download)
+    downloads, by_download = _downloads(spark, data_dir), ("exported_at", "ingest_seq")
+    trades.stream_trades(warehouse, downloads, [alerts.update_alerts], order=by_download)
     return warehouse.read(alerts.ALERTS)
 
 

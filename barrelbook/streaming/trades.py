@@ -28,7 +28,7 @@ def stream_trades(
     monitors: Sequence[Callable[[Warehouse], object]] = (),
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> None:
-    """Store each trade of the landed downloads once, and update the ``monitors`` after each batch."""
+    """Store each landed trade once, and update the ``monitors`` after every batch."""
 
     def handle(exports: DataFrame) -> None:
         insert_trades(warehouse, exports, order)

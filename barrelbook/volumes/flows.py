@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import span
-from barrelbook.functions.markets import first_leg, is_combination
+from barrelbook.functions.markets import PHYSICAL, first_leg, is_combination
 from barrelbook.functions.quantities import (
     barrels,
     barrels_per_day,
@@ -15,7 +15,6 @@ from barrelbook.operators.keys import all_present
 from barrelbook.schemas import CONTRACT
 from barrelbook.volumes.monthly import sum_by_delivery_month
 
-PHYSICAL = "Physical"
 _ROUTE = ("trade_type", "carrier", "delivery_point")
 
 

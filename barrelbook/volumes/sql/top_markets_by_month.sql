@@ -16,5 +16,6 @@ WITH totals AS (
 SELECT ranked.*, earlier.market_rank AS previous_rank
 FROM ranked
 LEFT JOIN ranked AS earlier
-    ON earlier.market = ranked.market AND earlier.trade_month = ranked.trade_month - INTERVAL 1 MONTH
+    ON earlier.market = ranked.market
+   AND earlier.trade_month = ranked.trade_month - INTERVAL 1 MONTH
 WHERE ranked.market_rank <= 10

@@ -22,6 +22,8 @@ MARKETS = ["CS", "CL", *GRADES, *SPREADS]
 PRICES = "-15 -15 -14 -14.5 -15.0005 -13.9995 -22.25 -12.3456 -3 0 0.0005 2.5 150".split()
 UNITS = ["BBLS", "M3", "CONTRACT", "BBLS_PER_DAY"] * 4 + ["TONNES", "bbls", "M3 "]
 VOLUMES = [1000, 1000, 1000, 62898, 10000, 1, 45, 0, -700]
+BENCHMARKS = ["Cushing, Ok", "CUSHING, OK ", " Cushing, Ok", "Europe Brent", "europe brent", None]
+BENCHMARK_PERIODS = ["Spot Price FOB", "Spot Price FOB", "spot price fob ", "Future 1"]
 # Around the hour that daylight saving skips, month ends, and exactly one and ten minutes apart.
 TRADE_DAYS = ["2023-12-05", "2024-01-05", "2024-01-31", "2024-02-06", "2024-02-29", "2024-03-10"]
 TRADE_SECONDS = [0, 0, 60, 600, 1201, 7170, 7200, 7230, 9000, 10790, 10810, 86100, 86430]
@@ -91,13 +93,16 @@ def _csv_line(cells: Sequence[object]) -> str:
 
 
 class _Maker(Random):
+    def usually(self, usual: object, *rare: object, odds: int = 20) -> object:
+        return self.choices([usual, *rare], [odds, *[1] * len(rare)])[0]
+
     def or_null(self, value: object, chance: float = 0.04) -> object:
         return None if self.random() < chance else value
 
     def or_spoilt(self, text: object, faults: Sequence[str]) -> str | None:
         if text is None:
             return None
-        return self.choices([str(text), f" {text} ", self.choice(faults)], [20, 1, 1])[0]
+        return self.usually(str(text), f" {text} ", self.choice(faults))
 
     def price(self, market: str | None) -> Decimal:
         if market == "FLAT":
@@ -145,9 +150,8 @@ class _Maker(Random):
         market = "HVY" if is_hot else self.choice([*MARKETS, "HVY/LGT", "HVY/LGT", ""])
         is_usual = is_hot or self.random() < 0.3
         label, start, end = periods[0] if is_usual else self.choice(periods)
-        start, end = self.choices(
-            [(start, end), (start, start), (end, start), (start - timedelta(1), start)], [20, 1, 1, 1]
-        )[0]
+        eve = start - timedelta(1)
+        start, end = self.usually((start, end), (start, start), (end, start), (eve, start))
         is_copy = is_hot and self.random() < 0.6
         values = {
             "market": market,
@@ -203,13 +207,14 @@ class _Maker(Random):
 
     def settlement_file(self, day: date) -> list[str]:
         header = self.sample(SETTLEMENT_HEADER, len(SETTLEMENT_HEADER))
-        header = self.choices([header, header[1:], [*header, "Instrument", "Note"]], [8, 1, 1])[0]
+        header = self.usually(header, header[1:], [*header, "Instrument", "Note"], odds=8)
         lines = [self.choice([_csv_line(header), ",".join(f'"{name}"' for name in header)])]
         for _ in range(self.choice([0, 40, 40, 40, 40, 40, 40, 40])):
             market = self.choice(["CS", "CS", "HVY", "LGT", 'Q"1, x', "", *self.sample(MARKETS, 2)])
             label, start, end = self.choice(self.periods(day)[:3])
+            dated = self.usually(day, day - timedelta(1), day - timedelta(1), day.replace(year=224))
             cells = {
-                "Settlement Date": self.or_spoilt(day - timedelta(self.random() < 0.1), BAD_ISO_DATES),
+                "Settlement Date": self.or_spoilt(dated, BAD_ISO_DATES),
                 "Product": self.choice(["Heavy", 'Via 16" line, north', "é" * 3000, ""]),
                 "Product Code": market,
                 "Instrument": label,
@@ -218,7 +223,7 @@ class _Maker(Random):
                 "Settlement Price": self.or_spoilt(self.price(market), BAD_NUMBERS),
             }
             row = [cells.pop(name, "x") for name in header]
-            lines.append(self.choices([_csv_line(row), _csv_line(row[:7]), "", " "], [40, 1, 1, 1])[0])
+            lines.append(self.usually(_csv_line(row), _csv_line(row[:7]), "", " ", odds=40))
         if self.random() < 0.15:
             lines.append(self.choice(['a,"cut off', 'a,b"c', '"a"b,c', "," * len(header)]))
         return ["<html>", "Try again later"] if self.random() < 0.04 else lines
@@ -241,9 +246,7 @@ class _Maker(Random):
         )
 
     def benchmark_quotes(self) -> Iterator[tuple]:
-        names = ["Cushing, Ok", "CUSHING, OK ", " Cushing, Ok", "Europe Brent", "europe brent", None]
-        periods = ["Spot Price FOB", "Spot Price FOB", "spot price fob ", "Future 1"]
         for day in _days("2023-10-25", "2023-12-20") + _days("2024-01-03", "2024-03-25"):
             for _ in range(6):
-                values = self.choice(names), self.choice(periods), self.or_null(self.price("CS"), 0.1)
-                yield self.or_null(day), *values
+                series = self.choice(BENCHMARKS), self.choice(BENCHMARK_PERIODS)
+                yield self.or_null(day), *series, self.or_null(self.price("CS"), 0.1)

@@ -46,7 +46,7 @@ def strained_session(spark: SparkSession) -> SparkSession:
 
 
 def arrow_table(schema: T.StructType, records: Iterable[Record]) -> pa.Table:
-    """Records are tuples or dicts. Omitted columns are null; dates and prices may be given as text."""
+    """Records are tuples or dicts. Omitted columns are null; dates and prices may be text."""
 
     def typed(field: T.StructField, value: object) -> object:
         convert = _FROM_TEXT.get(type(field.dataType))
@@ -72,7 +72,7 @@ def write_snapshot(folder: Path, **tables: Iterable[Record]) -> str:
 
 
 def settlement_file(day: str, landed: str, *quotes: tuple) -> list[tuple]:
-    """The lines of a well-formed file of (market, price) quotes for May 2024 delivery on ``day``."""
+    """The lines of a well-formed file of ``day``'s (market, price) quotes for May 2024."""
     lines = [
         f"{day},Crude,1,{market},Hub,Trunk,Fixed,May-24,2024-05-01,2024-05-31,{price}"
         for market, price in quotes
@@ -87,15 +87,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping(owner: object, method: str, when: Callable[..., bool]) -> Iterator[None]:
-    """Expect the body to be stopped at the first call of ``method`` whose arguments meet ``when``."""
+    """Stop the body at the first call of ``method`` whose arguments meet ``when``."""
     original = getattr(owner, method)
 
     def guarded(*arguments: object, **named: object) -> object:
         if when(*arguments):
-            raise Stopped("stopped for the test")
+            raise Stopped("stopped on cue")
         return original(*arguments, **named)
 
-    with patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(owner, method, guarded), pytest.raises(Exception, match="stopped on cue"):
         yield
 
 

@@ -28,11 +28,13 @@ def test_the_prompt_month_rolls_on_the_notice_date(spark):
     tagged = prompt.attach_prompt(days, calendar)
     assert_rows(tagged.select("settlement_date", "delivery_month"), expected)
     with pytest.raises(SparkRuntimeException, match="does not reach 9999-12-31"):
-        prompt.attach_prompt(days.where("year(settlement_date) > 2020"), calendar, strict=True).count()
+        beyond = days.where("year(settlement_date) > 2020")
+        prompt.attach_prompt(beyond, calendar, strict=True).count()
 
 
 def test_all_history_counts_when_nothing_is_published(spark):
-    bid_weeks = frame(spark, schemas.BID_WEEKS, [("January 2020 Delivery", "12/2/2019", "12/13/2019")])
+    january = ("January 2020 Delivery", "12/2/2019", "12/13/2019")
+    bid_weeks = frame(spark, schemas.BID_WEEKS, [january])
     calendar = roll.roll_calendar(bid_weeks, frame(spark, schemas.NOTICE_SHEET, []))
     assert_rows(calendar, [(2019, "2020-01-01", "2019-12-02", "2019-12-13", "2019-12-16")])
 

@@ -43,7 +43,8 @@ def run(spark, tmp_path):
 
 
 def exported(folder):
-    return [row for part in folder.glob("*.csv") for row in csv.reader(part.read_text().splitlines())]
+    lines = [line for part in folder.glob("*.csv") for line in part.read_text().splitlines()]
+    return list(csv.reader(lines))
 
 
 def test_the_nightly_run_from_files_to_views(run, tmp_path):

@@ -23,13 +23,15 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_iso_dates_must_be_complete_and_real(spark):
-    bad = ["2023-02-29", "2024-2-9", "2024-02", "2024-02-09T", "2024-02-09\n", "0000-01-01", "", None]
+    bad = ["2023-02-29", "2024-2-9", "2024-02", "2024-02-09T", "2024-02-09\n"]
+    bad += ["0000-01-01", "", None]
     check(spark, parsing.iso_date, {" 2024-02-29 ": date(2024, 2, 29)} | dict.fromkeys(bad))
 
 
 def test_us_dates_may_be_padded(spark):
     good = dict.fromkeys(["1/2/2015", " 01/02/2015"], date(2015, 1, 2))
-    check(spark, parsing.us_date, good | dict.fromkeys(["6/31/2024", "1/2/15", "001/2/2015", "TBD"]))
+    bad = ["6/31/2024", "1/2/15", "001/2/2015", "TBD"]
+    check(spark, parsing.us_date, good | dict.fromkeys(bad))
 
 
 def test_exchange_times_ignore_daylight_saving(strained):
@@ -46,7 +48,8 @@ def test_prices_are_plain_decimals_rounded_away_from_zero(spark):
 
 def test_whole_numbers_may_end_in_zero_decimals(spark):
     good = {"2500.0": 2500, "-0": 0, str(2**63 - 1): 2**63 - 1}
-    check(spark, parsing.whole_number, good | dict.fromkeys(["12.5", "1." + "0" * 50 + "1", str(2**63)]))
+    bad = ["12.5", "1." + "0" * 50 + "1", str(2**63)]
+    check(spark, parsing.whole_number, good | dict.fromkeys(bad))
 
 
 def test_real_numbers_are_finite(spark):
@@ -133,7 +136,8 @@ def test_two_digit_years_are_in_this_century(spark):
 
 
 def test_a_spread_has_exactly_two_legs(spark):
-    check(spark, markets.is_spread, {"A/ ": True} | dict.fromkeys(["A", "/A", "A/", "A/B/C"], False))
+    others = dict.fromkeys(["A", "/A", "A/", "A/B/C"], False)
+    check(spark, markets.is_spread, {"A/ ": True} | others)
 
 
 def test_the_differential_is_rounded_before_the_sum(spark):

@@ -79,7 +79,7 @@ def test_a_period_mistyped_by_millennia_is_still_fitted(spark):
 def dense_index(quotes):
     """Two-way least squares for (market, day, price) quotes that are all linked."""
     markets, days = (sorted({quote[side] for quote in quotes}) for side in (0, 1))
-    design = [[m == market for m in markets] + [d == quoted for d in days] for market, quoted, _ in quotes]
+    design = [[effect in quote[:2] for effect in markets + days] for quote in quotes]
     fit = np.linalg.lstsq(np.array(design, float), [float(price) for *_, price in quotes])[0]
     return dict(zip(days, fit[len(markets) :] + fit[: len(markets)].mean()))
 
@@ -120,7 +120,8 @@ def test_curve_factors_equal_a_singular_value_decomposition(spark, data_dir):
 
 def test_curves_that_never_move_have_no_factors(spark):
     columns = ", ".join(f"{tenor} decimal(18,6)" for tenor in TENORS)
-    flat = frame(spark, f"market string, {columns}", [("HVY", *["0.1"] * 6), ("LGT", *[7] * 6)] * 21)
+    curves = [("HVY", *["0.1"] * 6), ("LGT", *[7] * 6)] * 21
+    flat = frame(spark, f"market string, {columns}", curves)
     assert curve_factors.curve_factors(flat.repartition(5)).isEmpty()
 
 
@@ -255,7 +256,8 @@ def test_planted_stress_is_found_and_dated(spark):
             price = round(random.gauss(-onset / 5 - depth, noise), 3)
             records.append((market, day(n), price, previous and round(price - previous, 3)))
             previous = price
-    spells = regimes.discount_regimes(frame(spark, SERIES, records), frame(spark, schemas.TRADES, []))
+    no_trades = frame(spark, schemas.TRADES, [])
+    spells = regimes.discount_regimes(frame(spark, SERIES, records), no_trades)
     stressed = spells.where("regime = 'stressed'").collect()
     assert sorted(spell.market for spell in stressed) == sorted(onsets)
     for spell in stressed:
@@ -265,6 +267,7 @@ def test_planted_stress_is_found_and_dated(spark):
 
 def test_regimes_alternate_and_cover_every_quote(spark, data_dir):
     spells = queries.discount_regime_detection(spark, data_dir).toPandas().sort_values("spell")
-    quotes = f"SELECT market, count(*) FROM ({sql_spec('spot_daily_series')}) {GRADES_ONLY} GROUP BY 1"
-    assert spells.groupby("market").quote_count.sum().to_dict() == dict(rows_of(run_sql(data_dir, quotes)))
+    quotes = run_sql(data_dir, f"FROM ({sql_spec('spot_daily_series')}) {GRADES_ONLY}").to_pandas()
+    covered = spells.groupby("market").quote_count.sum()
+    assert covered.to_dict() == quotes.market.value_counts().to_dict()
     assert (spells.regime != spells.groupby("market").regime.shift()).all()

@@ -27,7 +27,7 @@ def session(request):
 
 @pytest.fixture
 def skewed(spark):
-    """30,000 rows, a third with key 0 and all at one time, in a session that merges no partitions."""
+    """Rows all at one time and a third with key 0, in a session that merges no partitions."""
     session = strained_session(spark)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -36,8 +36,7 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    per_partition = rows.select(F.spark_partition_id().alias("part"), F.hash("*").alias("row"))
-    sizes = [size for _, size, _ in rows_of(per_partition.groupBy("part").agg(F.count("*"), F.max("row")))]
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     return max(sizes) / sum(sizes)
 
 
@@ -96,17 +95,18 @@ def test_as_of_join(spark):
 
 def test_neighbours_and_positions_cross_slice_boundaries(session):
     random = Random(1)
-    records = [(random.choice([0, 0, 1, random.randrange(99)]), random.randrange(4), n) for n in range(400)]
-    groups = [list(group) for _, group in groupby(sorted(records), key=lambda record: record[0])]
+    keys = [random.choice([0, 0, 1, random.randrange(99)]) for _ in range(400)]
+    records = [(key, random.randrange(4), n) for n, key in enumerate(keys)]
+    neighbours, positions = [], []
+    for _, group in groupby(sorted(records), key=lambda record: record[0]):
+        previous_id = None
+        for position, record in enumerate(group, 1):
+            neighbours.append((*record, previous_id))
+            positions.append((*record, position))
+            previous_id = record[2]
     rows = frame(session, "k int, t int, id int", records)
-    assert_rows(
-        with_previous(rows, ["k"], ["t", "id"], ["id"]),
-        [(*row, group[at - 1][2] if at else None) for group in groups for at, row in enumerate(group)],
-    )
-    assert_rows(
-        with_row_number(rows, ["k"], ["t", "id"], "n"),
-        [(*row, at) for group in groups for at, row in enumerate(group, 1)],
-    )
+    assert_rows(with_previous(rows, ["k"], ["t", "id"], ["id"]), neighbours)
+    assert_rows(with_row_number(rows, ["k"], ["t", "id"], "n"), positions)
     assert_rows(with_row_number(rows, [], ["id"], "n"), [(*row, row[2] + 1) for row in records])
 
 

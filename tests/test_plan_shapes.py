@@ -19,7 +19,12 @@ def shuffle_keys(result):
 
 @pytest.mark.parametrize(
     "query",
-    [prices.prompt_settlements, prices.settlements_with_prompt, trade_export_rows, volumes.trade_daily_rates],
+    [
+        prices.prompt_settlements,
+        prices.settlements_with_prompt,
+        trade_export_rows,
+        volumes.trade_daily_rates,
+    ],
 )
 def test_row_wise_queries_shuffle_no_fact_table(strained, sample_dir, query):
     assert shuffle_keys(query(strained, sample_dir)) == []

@@ -67,7 +67,11 @@ def lines(spark):
     return frame(spark, schemas.SETTLEMENT_EXPORTS, files)
 
 
-AFTER_DAILY_RUN = [("2024-04-02", "HVY", -10), ("2024-04-03", "HVY", None), ("2024-04-03", "LGT", -2)]
+AFTER_DAILY_RUN = [
+    ("2024-04-02", "HVY", -10),
+    ("2024-04-03", "HVY", None),
+    ("2024-04-03", "LGT", -2),
+]
 LATE_DAY = ("2024-03-28", "HVY", -11)
 
 
@@ -134,7 +138,7 @@ def test_a_typo_in_a_sheet_keeps_the_old_table(spark, warehouse):
     assert_rows(warehouse.read(HOLIDAYS), [(2024, "Frost Day", "2024-01-01", "Holiday")])
 
 
-def test_trades_load_alike_in_pieces_and_are_marked_done_only_once_stored(spark, warehouse, odd_dir):
+def test_downloads_load_in_pieces_and_are_done_only_once_stored(spark, warehouse, odd_dir):
     exports = read_table(spark, odd_dir, "trade_exports")
     trades.import_trades(warehouse, read_table(spark, odd_dir, "trades"))
     with writing(TRADES):
@@ -145,7 +149,8 @@ def test_trades_load_alike_in_pieces_and_are_marked_done_only_once_stored(spark,
     trades.load_downloads(warehouse, exports.where(F.col("ingest_seq") >= 900))
     assert trades.pending_downloads(warehouse, exports).isEmpty()
     assert trades.load_downloads(warehouse, exports).added == 0
-    assert_matches_spec(warehouse.read(TRADES).select(schemas.TRADES.names), odd_dir, "loaded_trades")
+    stored = warehouse.read(TRADES).select(schemas.TRADES.names)
+    assert_matches_spec(stored, odd_dir, "loaded_trades")
 
 
 def test_incremental_volumes_equal_a_rebuild_despite_stops_and_replays(spark, warehouse, odd_dir):
@@ -178,7 +183,8 @@ def test_the_nightly_run_resumes_and_publishes_views(spark, warehouse, odd_dir):
     settlements.import_settlements(warehouse, read_table(spark, odd_dir, "settlements"))
     trades.import_trades(warehouse, read_table(spark, odd_dir, "trades"))
     spot.rebuild_spot(warehouse, roll_calendar(spark, odd_dir))
-    inputs = NightlyInputs(*(read_table(spark, odd_dir, field.name) for field in fields(NightlyInputs)))
+    landed = (read_table(spark, odd_dir, field.name) for field in fields(NightlyInputs))
+    inputs = NightlyInputs(*landed)
     for layout in (SPOT, trades.LOADED_DOWNLOADS):
         with writing(layout):
             nightly_refresh(warehouse, inputs, DEFAULT_AS_OF)

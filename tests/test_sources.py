@@ -13,6 +13,7 @@ from barrelbook.sources import landing, sheets
 from barrelbook.sources.exports import write_csv
 from barrelbook.sources.snapshot import read_table
 from barrelbook.sql_specs import sql_spec
+from barrelbook.streaming.queries import stream_trade_load
 from tests.support import assert_matches_spec, assert_rows, frame, rows_of, run_sql
 
 
@@ -64,6 +65,12 @@ def test_a_download_with_reordered_columns_is_refused(spark, tmp_path):
         landing.scan_trades(spark, str(tmp_path)).collect()
 
 
+def test_a_snapshot_table_may_be_a_folder(spark, odd_dir, tmp_path):
+    exports = read_table(spark, odd_dir, "trade_exports")
+    exports.repartition(3).write.parquet(f"{tmp_path}/trade_exports.parquet")
+    assert_matches_spec(stream_trade_load(spark, str(tmp_path)), odd_dir, "first_listings")
+
+
 def test_sheets_read_alike_from_csv_and_parquet(spark, odd_dir, tmp_path):
     for name, scan in (
         ("bid_weeks", sheets.scan_bid_windows),
@@ -87,8 +94,8 @@ def test_a_database_load_round_trips_and_adds_nothing_twice(spark, odd_dir):
         trades = target.scan_table("trades", split_on="ref_id")
         assert trades.rdd.getNumPartitions() == target.connections
         assert_matches_spec(trades, odd_dir, "loaded_trades")
-        settlements = target.scan_table("settlements", split_on="settlement_date")
-        assert_matches_spec(settlements.drop("contract_digest"), odd_dir, "first_loaded_settlements")
+        settlements = target.scan_table("settlements", "settlement_date").drop("contract_digest")
+        assert_matches_spec(settlements, odd_dir, "first_loaded_settlements")
 
 
 def test_the_database_exchange_accounts_for_every_row(spark, odd_dir):
@@ -99,4 +106,5 @@ def test_the_database_exchange_accounts_for_every_row(spark, odd_dir):
                                               ELSE (SELECT count(*) FROM settlements) END
         FROM ({sql_spec("load_counts")}) GROUP BY feed
     """
-    assert_rows(queries.database_table_exchange(spark, odd_dir), rows_of(run_sql(odd_dir, accounts)))
+    expected = rows_of(run_sql(odd_dir, accounts))
+    assert_rows(queries.database_table_exchange(spark, odd_dir), expected)

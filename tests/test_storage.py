@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelbook.operators.keys import LoadCounts
-from barrelbook.schemas import DATE, INT, TEXT, schema
+from barrelbook.schemas import DATE, EXCHANGE_TIME, INT, TEXT, schema
 from barrelbook.storage.files import FileSystem
 from barrelbook.storage.scratch import materialize, shared_folder
-from barrelbook.storage.table import Layout, Table
+from barrelbook.storage.table import Layout
 from barrelbook.storage.warehouse import CORE_TABLES, HOLIDAYS, Warehouse
 from tests.support import assert_rows, frame, plan_of, stopping
 
@@ -40,7 +40,8 @@ def test_tables_are_created_with_their_schemas_and_then_left_alone(spark, wareho
 
 def test_the_first_write_of_a_key_wins(warehouse, quotes):
     table = warehouse.open(QUOTES).replace(quotes(JANUARY))
-    offered = quotes(("2024-01-05", "a", 0), FEBRUARY, ("2024-02-05", "a", 9), ("2024-02-05", None, 9))
+    losers = [("2024-01-05", "a", 0), ("2024-02-05", "a", 9), ("2024-02-05", None, 9)]
+    offered = quotes(*losers, FEBRUARY)
     counts = table.insert_new(offered, ["value"])
     assert (counts, counts.already_present) == (LoadCounts(offered=4, added=1, rejected=1), 2)
     files = data_files(table)
@@ -56,7 +57,9 @@ def test_an_upsert_rewrites_only_the_months_it_touches(warehouse, quotes):
     table.upsert(quotes(updated, MARCH))
     assert_rows(table.read(), [JANUARY, updated, neighbour, MARCH])
     assert untouched and data_files(table, "2024-01") == untouched
-    assert not list(Path(f"{table.path}.staging").iterdir())
+    assert not list(Path(warehouse.root, "_staging", "quotes").iterdir())
+    [replaced] = Path(warehouse.root, "_previous", "quotes").glob("*/*")
+    assert_rows(warehouse.spark.read.parquet(str(replaced)), [FEBRUARY, neighbour])
 
 
 def test_reads_skip_the_months_they_do_not_need(warehouse, quotes):
@@ -67,6 +70,14 @@ def test_reads_skip_the_months_they_do_not_need(warehouse, quotes):
     assert "PartitionFilters: [isnotnull(partition_month" in plan_of(later)
 
 
+@pytest.mark.parametrize("moment", ["2024-03-10 02:30", "0224-03-01 00:00", "1582-10-10 23:59"])
+def test_stored_keys_are_found_in_any_time_zone_and_century(strained, tmp_path, moment):
+    layout = Layout("events", schema(time=EXCHANGE_TIME), ("time",), month_of="time")
+    rows = frame(strained, layout.schema, [(moment,)])
+    table = Warehouse(strained, str(tmp_path)).open(layout).replace(rows)
+    assert table.insert_new(rows).added == 0
+
+
 def test_a_failed_replacement_keeps_the_old_rows(warehouse, quotes):
     table = warehouse.open(QUOTES).replace(quotes(JANUARY))
     with pytest.raises(Exception, match="bad input"):
@@ -87,11 +98,10 @@ def test_an_append_stopped_halfway_is_finished_once(warehouse, quotes):
 def test_a_month_lost_in_a_stopped_upsert_comes_back(warehouse, quotes):
     neighbour, updated = ("2024-02-20", "b", 5), ("2024-02-05", "a", 7)
     table = warehouse.open(QUOTES).replace(quotes(JANUARY, FEBRUARY, neighbour))
-    with stopping(Table, "_publish", when=lambda *_: True):
-        table.upsert(quotes(updated))
     # The worst moment to stop: the old month is gone and the new one is not yet in place.
-    for path in data_files(table, "2024-02"):
-        path.unlink()
+    with stopping(FileSystem, "move", when=lambda _, source, target: "_staging" in source):
+        table.upsert(quotes(updated))
+    assert_rows(table.read(), [JANUARY])
     assert_rows(warehouse.open(QUOTES).read(), [JANUARY, updated, neighbour])
     table.upsert(quotes(FEBRUARY))
     assert_rows(warehouse.open(QUOTES).read(), [JANUARY, FEBRUARY, neighbour])

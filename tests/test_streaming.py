@@ -24,7 +24,7 @@ def before_writing(layout):
 
 
 def after_writing(layout):
-    return stopping(FileSystem, "discard", when=lambda _, path: f"/{layout.name}." in path)
+    return stopping(FileSystem, "discard", when=lambda _, path: f"/{layout.name}/" in path)
 
 
 class Arrivals:
@@ -46,8 +46,9 @@ class Arrivals:
             os.utime(path, (0, 1_700_000_000 + number))
 
 
-def test_trade_monitors_survive_late_trades_stops_and_replays(spark, warehouse, odd_dir, tmp_path):
-    arrivals = Arrivals(spark, odd_dir, "trade_exports", tmp_path)
+def test_trade_monitors_survive_late_trades_stops_and_replays(strained, odd_dir, tmp_path):
+    warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
+    arrivals = Arrivals(strained, odd_dir, "trade_exports", tmp_path)
 
     def catch_up():
         monitors = [activity.update_hourly_activity, activity.update_bursts]
@@ -76,7 +77,8 @@ def test_a_late_trade_joins_two_bursts_across_a_month_end(spark, warehouse):
         return activity.trading_bursts(warehouse)
 
     assert arrive((1, "2024-02-29 23:45"), (2, "2024-03-01 00:05")).count() == 2
-    assert_rows(arrive((3, "2024-02-29 23:55")), [("HVY", "2024-02-29 23:45", "2024-03-01 00:05", 3)])
+    joined = arrive((3, "2024-02-29 23:55"))
+    assert_rows(joined, [("HVY", "2024-02-29 23:45", "2024-03-01 00:05", 3)])
     assert arrive((4, "2024-03-01 00:15:00.000001")).count() == 2
 
 
@@ -135,6 +137,7 @@ def test_consumed_downloads_can_be_archived(spark, warehouse, tmp_path):
     folder.mkdir()
     for name, lines in (("first", ["1,HVY", "1,LGT"]), ("second", ["1,SYN", "2,SYN"])):
         (folder / f"{name}.csv").write_text("\n".join([",".join(landing.TRADE_HEADER), *lines]))
-        trades.stream_trades(warehouse, landing.trade_feed(session, str(folder), archive=str(archive)))
+        feed = landing.trade_feed(session, str(folder), archive=str(archive))
+        trades.stream_trades(warehouse, feed)
     assert_rows(warehouse.read(TRADES).select("ref_id", "market"), [(1, "HVY"), (2, "SYN")])
     assert not (folder / "first.csv").exists() and list(archive.rglob("first.csv"))

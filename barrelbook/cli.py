@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from barrelbook import schemas
 from barrelbook.calendars.coverage import DEFAULT_FILE_TEMPLATE, fetch_manifest
 from barrelbook.catalog import TOPICS, named_queries
-from barrelbook.plans import calendars, reports, settlements, spot, trades, views
+from barrelbook.plans import calendars, metastore, reports, settlements, spot, trades, views
 from barrelbook.plans.nightly import NightlyInputs, nightly_refresh
 from barrelbook.session import build_session
 from barrelbook.sources import landing, sheets
@@ -78,6 +78,11 @@ def _sql(options: Namespace) -> None:
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
+def _publish(options: Namespace) -> None:
+    """Declare the core tables and the price views in the session's metastore."""
+    metastore.publish_database(_warehouse(options), options.database, options.quotes_table)
+
+
 def _init(options: Namespace) -> None:
     """Create the core tables, optionally from existing Parquet history."""
     warehouse = _warehouse(options)
@@ -214,6 +219,7 @@ def _parser() -> ArgumentParser:
     command("list", _list)
     query = command("query", _query)
     sql = command("sql", _sql, "warehouse", "benchmarks")
+    publish = command("publish", _publish, "warehouse")
     init = command("init", _init, "warehouse")
     command("calendars", _calendars, "warehouse", "bid-weeks", "notice-sheet", "holiday-sheet")
     manifest = command("manifest", _manifest, "warehouse")
@@ -232,6 +238,8 @@ def _parser() -> ArgumentParser:
     for name, parse in _QUERY_PARAMETERS.items():
         query.add_argument(f"--{name.replace('_', '-')}", type=parse, help="if the query takes it")
     sql.add_argument("statement")
+    publish.add_argument("--database", required=True, help="created if absent")
+    publish.add_argument("--quotes-table", help="catalog table of WTI and Brent quotes")
     init.add_argument("--settlements", metavar="PATH", help="typed settlements to import")
     init.add_argument("--trades", metavar="PATH", help="typed trades to import")
     manifest.add_argument("--template", default=DEFAULT_FILE_TEMPLATE, help="default: %(default)s")

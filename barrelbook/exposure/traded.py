@@ -11,7 +11,6 @@ from barrelbook.functions.prices import STEEP_DISCOUNT
 from barrelbook.functions.quantities import (
     barrels,
     barrels_per_day,
-    delivery_months,
     first_delivery_day,
     is_measurable,
 )
@@ -56,15 +55,12 @@ def discount_dollars(trades: DataFrame) -> DataFrame:
     """
     rate, price = barrels_per_day(), F.col("price")
     per_day = {
-        "barrels": F.sum(rate),
-        "discount_dollars": sum_where(price < 0, rate * -price),
-        "premium_dollars": sum_where(price > 0, rate * price),
+        "barrels": rate,
+        "discount_dollars": rate * F.greatest(-price, F.lit(0)),
+        "premium_dollars": rate * F.greatest(price, F.lit(0)),
     }
-    periods = (
-        trades.where(is_measurable() & is_grade() & price.isNotNull())
-        .groupBy("market", "start_date", "end_date")
-        .agg(*(total.alias(name) for name, total in per_day.items()), *delivery_months())
-    )
+    priced = trades.where(is_measurable() & is_grade() & price.isNotNull())
+    periods = sum_by_period(priced, ["market"], **per_day)
     days_in_month = 1 + F.datediff(
         F.least("end_date", F.last_day("delivery_month")),
         F.greatest(first_delivery_day(), "delivery_month"),

@@ -14,6 +14,11 @@ def settlement_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlements.read_files(read_table(spark, data_dir, "settlement_exports")).rows
 
 
+def settlement_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that make a settlement file unreadable, with what is wrong with each."""
+    return settlements.faulty_lines(read_table(spark, data_dir, "settlement_exports"))
+
+
 def trade_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded trade rows with their types; unreadable cells are null."""
     return trades.cast_trades(read_table(spark, data_dir, "trade_exports"))

@@ -86,6 +86,18 @@ def file_status(normalized: DataFrame) -> DataFrame:
     return normalized.groupBy(*FILE).agg(status.alias("status"), data_lines.alias("data_lines"))
 
 
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that get their file skipped, each with its ``fault``, for mending by hand."""
+    fields, width = split_fields(F.col("line_text")), F.col("width")
+    fault = (
+        F.when(width.isNull(), F.when(F.col("line_no") == 1, "bad_header"))
+        .when(fields.isNull(), "wrongly_quoted")
+        .when(F.array_size(fields) > width, "too_many_fields")
+    )
+    judged = join_lookup(lines, _headers(lines), FILE).select(*lines.columns, fault.alias("fault"))
+    return judged.where(F.col("fault").isNotNull())
+
+
 def load_status(status: DataFrame, expected_days: DataFrame | None = None) -> DataFrame:
     """The ``status`` of the files, plus a ``missing`` row for each expected day without one.
 

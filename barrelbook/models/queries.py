@@ -68,6 +68,13 @@ def trade_type_classifier(
     return trade_type.classify_trades(read_table(spark, data_dir, "trades"), cutoff)
 
 
+def physical_volume_estimate(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Physical barrels per day by month and market, with the unlabelled trades' likely share."""
+    return trade_type.physical_volume(read_table(spark, data_dir, "trades"), cutoff)
+
+
 def trade_fair_price_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

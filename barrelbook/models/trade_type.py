@@ -1,5 +1,10 @@
-"""Telling financial from physical trades."""
+"""Telling financial from physical trades.
 
+The model is a logistic regression on a trade's terms of business, size class and market. Trades that
+agree in these are counted first, so training and scoring both run on a table of distinct kinds.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,25 +13,55 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelbook.functions.instruments import is_monthly
 from barrelbook.functions.markets import FINANCIAL, PHYSICAL, is_combination, is_differential
+from barrelbook.functions.quantities import barrels_per_day, is_measurable
 from barrelbook.operators.joins import join_lookup
 from barrelbook.storage.scratch import materialize
+from barrelbook.volumes.monthly import sum_by_delivery_month
 
 _STATED_TERMS = ("trade_uom", "invoice_uom", "settlement", "price_index")
-_HASHED_FEATURES = 4096
+# Markets share this many coefficients, so the model does not grow with their number.
+_MARKET_GROUPS = 2048
+_HASHED_FEATURES = 32_768
+_TRAINING_PASSES = 20
 
 
 def classify_trades(trades: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the labelled trades before ``cutoff``, and score every other trade.
+    """Learn from the labelled trades before ``cutoff``, and score every other trade."""
+    predicted = F.when(F.col("financial_probability") >= 0.5, FINANCIAL).otherwise(PHYSICAL)
+    return (
+        _scored(trades, cutoff, keep=["ref_id"])
+        .where(~F.col("is_example"))
+        .select("ref_id", "trade_type", "financial_probability", predicted.alias("predicted_type"))
+    )
+
+
+def physical_volume(trades: DataFrame, cutoff: date) -> DataFrame:
+    """Physical barrels per day by delivery month and market, unlabelled trades included.
 
-    The model is a logistic regression on a trade's terms of business. Trades with the same terms
-    are counted first, so training and scoring both run on a table of distinct terms.
+    An unlabelled trade counts with its probability of being physical, which leaves the total
+    unbiased where a hard verdict on each would not.
     """
+    sized = ["ref_id", "market", "start_date", "end_date", "volume"]
+    label, rate = F.col("trade_type"), barrels_per_day()
+    physical = F.when(label == PHYSICAL, rate).otherwise(0.0)
+    unlabelled = F.when(label.isin(PHYSICAL, FINANCIAL), 0.0).otherwise(rate)
+    return sum_by_delivery_month(
+        _scored(trades, cutoff, keep=sized).where(is_measurable() & F.col("market").isNotNull()),
+        ["market"],
+        labelled_physical=physical,
+        unlabelled=unlabelled,
+        estimated_physical=physical + unlabelled * (1 - F.col("financial_probability")),
+    )
+
+
+def _scored(trades: DataFrame, cutoff: date, keep: Sequence[str]) -> DataFrame:
     label = F.col("trade_type")
     is_past = F.to_date("trade_ts") < cutoff
     is_example = (label.isin(PHYSICAL, FINANCIAL) & is_past).eqNullSafe(True)
     terms = _terms_of_business()
-    described = trades.select("ref_id", label, is_example.alias("is_example"), *terms.values())
+    described = trades.select(*keep, label, is_example.alias("is_example"), *terms.values())
     kinds = materialize(
         described.groupBy(*terms).agg(
             F.count_if(F.col("is_example") & (label == PHYSICAL)).alias("physical"),
@@ -34,10 +69,7 @@ def classify_trades(trades: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     scores = _with_probability(kinds, list(terms)).select(*terms, "financial_probability")
-    predicted = F.when(F.col("financial_probability") >= 0.5, FINANCIAL).otherwise(PHYSICAL)
-    return join_lookup(described.where(~F.col("is_example")), scores, list(terms), "inner").select(
-        "ref_id", label, "financial_probability", predicted.alias("predicted_type")
-    )
+    return join_lookup(described, scores, list(terms), "inner")
 
 
 def _terms_of_business() -> dict[str, Column]:
@@ -46,7 +78,12 @@ def _terms_of_business() -> dict[str, Column]:
         .when(is_differential(), "grade")
         .when(F.col("market").isNotNull(), "outright")
     )
-    terms = {name: F.col(name) for name in _STATED_TERMS} | {"market_kind": market_kind}
+    terms = {name: F.col(name) for name in _STATED_TERMS} | {
+        "market_kind": market_kind,
+        "period_kind": F.when(is_monthly(), "month").when(~is_monthly(), "longer"),
+        "size_class": F.floor(F.log2(barrels_per_day())).cast("string"),
+        "market_group": F.pmod(F.hash("market"), F.lit(_MARKET_GROUPS)).cast("string"),
+    }
     return {name: F.coalesce(term, F.lit("(unknown)")).alias(name) for name, term in terms.items()}
 
 
@@ -63,7 +100,10 @@ def _with_probability(kinds: DataFrame, terms: list[str]) -> DataFrame:
     )
     # A penalty of one over the number of trades is a unit normal prior on each coefficient.
     learner = LogisticRegression(
-        weightCol="trades", regParam=1 / (physical + financial), standardization=False, tol=1e-5
+        weightCol="trades",
+        regParam=1 / (physical + financial),
+        standardization=False,
+        maxIter=_TRAINING_PASSES,
     )
     scored = learner.fit(examples.where(F.col("trades") > 0)).transform(hashed)
     return scored.withColumn("financial_probability", vector_to_array("probability")[1])

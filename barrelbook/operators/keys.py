@@ -72,6 +72,7 @@ def rows_to_insert(
     complete = offered.where(all_present(*key))
     distinct = first_row_per_key(complete, key, order) if order else complete
     # The stored keys grow with the table, so they are never broadcast on the strength of a guess.
+    # A merge join also reuses the shuffle that made the offers distinct.
     return new_rows(distinct, stored.hint("merge"), key)
 
 

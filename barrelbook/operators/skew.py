@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.barrelbook.minHotRows"
 _DEFAULT_HOT_ROWS = 100_000
-_BUCKETS = 4096
+_BUCKETS = 65_536
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
@@ -20,15 +20,14 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The overfull :func:`key_bucket` values, each with the number of pieces to cut it into.
 
     Counting buckets rather than keys reads only the key columns, shuffles next to nothing and
-    returns at most 4,096 counts however many keys there are. A bucket is overfull when it holds
-    more than half of what a shuffle partition would get if the rows were spread evenly.
+    returns a bounded answer however many keys there are. A bucket is overfull when it holds more
+    than half of what a shuffle partition would get if the rows were spread evenly.
     """
     settings = rows.sparkSession.conf
-    sizes = dict(rows.groupBy(key_bucket(keys)).count().collect())
+    fewest = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    sizes = rows.groupBy(key_bucket(keys).alias("bucket")).count()
+    if_large = F.when(F.col("count") > fewest, F.struct("bucket", "count"))
+    total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()
     pieces = min(2 * int(settings.get("spark.sql.shuffle.partitions")), _BUCKETS // 2)
-    piece_size = max(
-        sum(sizes.values()) / pieces, int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    )
-    return {
-        bucket: math.ceil(size / piece_size) for bucket, size in sizes.items() if size > piece_size
-    }
+    piece_size = max((total or 0) / pieces, fewest)
+    return {bucket: math.ceil(size / piece_size) for bucket, size in large if size > piece_size}

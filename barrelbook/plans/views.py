@@ -1,4 +1,4 @@
-"""Named views for SQL users. A view sees its tables as they were when it was last created."""
+"""Views for SQL in this session. Each sees its tables as they were when it was created."""
 
 from pyspark.sql import DataFrame
 

@@ -28,7 +28,7 @@ def prices_with_benchmarks(implied: DataFrame, quotes: DataFrame) -> DataFrame:
     :func:`prices_with_latest_benchmarks` where each price must appear exactly once.
     """
     wti, brent = benchmark_series(quotes, "wti"), benchmark_series(quotes, "brent")
-    return implied.join(wti.join(brent, "settlement_date"), "settlement_date")
+    return implied.join(wti, "settlement_date").join(brent, "settlement_date")
 
 
 def prices_with_latest_benchmarks(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.markets import is_base, is_differential
 from barrelbook.functions.prices import outright_price, published_price
+from barrelbook.operators.joins import join_lookup
 from barrelbook.schemas import SETTLEMENT_KEY
 
 BASE_KEY = ("settlement_date", "instrument")
@@ -25,10 +26,10 @@ def base_prices(settlements: DataFrame) -> DataFrame:
 def with_implied_price(prices: DataFrame, base: DataFrame) -> DataFrame:
     """Pair each differential in ``prices`` with its row of ``base``; one without is dropped.
 
-    This stays a plain lazy join so that it can back a view. Adaptive execution broadcasts the base
-    if it proves small, and otherwise splits any day that is too large.
+    All markets share a day's base, so the join key is hot by nature. But the base is one market's
+    rows, and as long as they measure small ``prices`` is not shuffled at all.
     """
-    paired = differentials(prices).join(base, list(BASE_KEY))
+    paired = join_lookup(differentials(prices), base, BASE_KEY, "inner")
     return paired.withColumn("implied_price", outright_price("wti_cma", "differential"))
 
 

@@ -13,7 +13,12 @@ class FileSystem:
             spark._jsc.hadoopConfiguration()
         )
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same anywhere."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
+        """True if there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -24,12 +29,15 @@ class FileSystem:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size_in_bytes(self, folder: str) -> int:
+        """The total size of the files under ``folder``."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
     def touch(self, path: str) -> None:
+        """Write an empty file."""
         self._hadoop.create(self._path(path)).close()
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
         destination = self._path(target)
         self._hadoop.mkdirs(destination.getParent())
         if not self._hadoop.rename(self._path(source), destination):

@@ -62,6 +62,18 @@ class Table:
             self._no_rows().drop(_MONTH).write.parquet(folder)
         return self
 
+    def declare(self, name: str) -> None:
+        """Enter the folder in Spark's catalog as the external table ``name``, or refresh that."""
+        partitioning = f"PARTITIONED BY ({_MONTH})" if self._partitions else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema.toDDL()}) "
+            f"USING parquet {partitioning} LOCATION :path",
+            args={"path": self._files.absolute(self.path)},
+        )
+        if self._partitions:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def recover(self) -> Self:
         """Finish any write that an earlier, stopped job left half published."""
         self._folder.recover()

@@ -38,9 +38,9 @@ def allocate_to_months(periods: DataFrame, first_month_only: bool = False) -> Da
 
 
 def sum_by_period(trades: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Sum the named per-trade ``measures`` by ``keys`` and first and last delivery month."""
+    """Sum the named per-trade ``measures`` by ``keys`` and delivery period, and add its months."""
     totals = (F.sum(measure).alias(name) for name, measure in measures.items())
-    return trades.groupBy(*keys, *delivery_months()).agg(*totals)
+    return trades.groupBy(*keys, "start_date", "end_date").agg(*totals, *delivery_months())
 
 
 def sum_by_delivery_month(trades: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:

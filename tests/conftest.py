@@ -21,8 +21,10 @@ _SMALL_AND_QUICK = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SMALL_AND_QUICK)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session that, like a cluster, gives a failed task a second attempt."""
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*,2]", _SMALL_AND_QUICK | catalog)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -177,6 +177,24 @@ def test_the_classifier_never_sees_later_labels(spark, odd_dir):
     assert set(scores(trades, cutoff=date(2000, 1, 1)).values()) == {0.5}
 
 
+def test_physical_volume_is_recovered_when_later_labels_are_hidden(spark, sample_dir):
+    trades = read_table(spark, sample_dir, "trades").dropna(subset=["trade_type", "trade_ts"])
+    hidden = F.when(F.to_date("trade_ts") < CUTOFF, F.col("trade_type"))
+    volumes = trade_type.physical_volume(trades.withColumn("trade_type", hidden), CUTOFF)
+    added = volumes.agg(F.sum(F.col("estimated_physical") - F.col("labelled_physical"))).first()[0]
+    truth = f"""
+        SELECT sum(rate * len(months)) FROM ({sql_spec("measurable_trades")})
+        WHERE trade_type = 'Physical' AND market IS NOT NULL AND trade_date >= '{CUTOFF}'
+    """
+    assert [(pytest.approx(added, rel=0.05),)] == rows_of(run_sql(sample_dir, truth))
+
+
+def test_unlabelled_trades_add_at_most_their_own_volume(spark, odd_dir):
+    volumes = queries.physical_volume_estimate(spark, odd_dir).toPandas()
+    added = volumes.estimated_physical - volumes.labelled_physical
+    assert added.sum() > 0 and added.between(-1e-6, volumes.unlabelled + 1e-6).all()
+
+
 def test_fair_prices_beat_the_last_market_mean_on_later_trades(spark, sample_dir):
     baseline = f"""
         SELECT count(*), median(abs(price - coalesce(mean_price, 0)))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from barrelbook.feeds.queries import trade_export_rows
-from barrelbook.operators.keys import first_row_per_key
+from barrelbook.feeds.queries import settlement_export_rows, trade_export_rows
+from barrelbook.operators.keys import rows_to_insert
+from barrelbook.plans import queries as plans
 from barrelbook.prices import queries as prices
+from barrelbook.prices.implied import base_prices
 from barrelbook.sources.snapshot import read_table
 from barrelbook.volumes import queries as volumes
 from tests.support import plan_of
@@ -30,9 +32,18 @@ def test_row_wise_queries_shuffle_no_fact_table(strained, sample_dir, query):
     assert shuffle_keys(query(strained, sample_dir)) == []
 
 
-def test_trades_are_valued_without_a_shuffle_when_the_marks_are_small(spark, sample_dir):
-    assert shuffle_keys(prices.trade_mark_to_market(spark, sample_dir)) == []
-    assert shuffle_keys(prices.trade_outright_prices(spark, sample_dir)) == []
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.implied_prices,
+        plans.prices_with_benchmarks,
+        prices.trade_mark_to_market,
+        prices.trade_outright_prices,
+        settlement_export_rows,
+    ],
+)
+def test_small_lookups_cost_the_fact_table_no_shuffle(spark, sample_dir, query):
+    assert shuffle_keys(query(spark, sample_dir)) == []
 
 
 def test_series_windows_share_one_shuffle(strained, sample_dir):
@@ -40,15 +51,17 @@ def test_series_windows_share_one_shuffle(strained, sample_dir):
     assert shuffle_keys(volatility) == ["market", "market, settlement_date"]
 
 
-def test_copies_are_reduced_before_the_shuffle(spark, sample_dir):
-    exports = read_table(spark, sample_dir, "trade_exports")
-    plan = plan_of(first_row_per_key(exports, ["ref_id"], ["ingest_seq"]))
-    assert "partial_min_by" in plan.partition("Exchange")[2]
+def test_a_load_reduces_copies_of_a_key_before_its_only_shuffle(spark, sample_dir):
+    exports, stored = (read_table(spark, sample_dir, name) for name in ("trade_exports", "trades"))
+    unseen = rows_to_insert(exports, stored, ["ref_id"], ["ingest_seq"])
+    assert shuffle_keys(unseen) == ["ref_id", "ref_id"]
+    assert "partial_min_by" in plan_of(unseen).partition("Exchange")[2]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    assert "EqualTo(market,CS)" in plan_of(prices.prompt_outright_prices(session, sample_dir))
+    base = base_prices(read_table(session, sample_dir, "settlements"))
+    assert "EqualTo(market,CS)" in plan_of(base)
     columns = re.search(r"ReadSchema: (.*)", plan_of(volumes.monthly_volumes(session, sample_dir)))
     assert columns[1].count(":") == 6

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelbook import schemas
 from barrelbook.calendars.queries import roll_calendar
 from barrelbook.operators.keys import LoadCounts
-from barrelbook.plans import calendars, reports, settlements, spot, trades
+from barrelbook.plans import calendars, metastore, reports, settlements, spot, trades
 from barrelbook.plans.nightly import NightlyInputs, nightly_refresh
 from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table
 from barrelbook.storage.files import FileSystem
@@ -193,3 +193,15 @@ def test_the_nightly_run_resumes_and_publishes_views(spark, warehouse, odd_dir):
     sizes = dict(rows_of(published.select("dataset", "row_count")))
     for view in ("implied_prices", "prices_with_benchmarks"):
         assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] == sizes[view]
+
+
+def test_lasting_views_follow_the_tables_into_other_sessions(spark, warehouse, odd_dir):
+    spark.catalog.createTable("outside_quotes", f"{odd_dir}/benchmark_prices.parquet")
+    metastore.publish_database(warehouse, "exchange", "default.outside_quotes")
+    assert spark.table("exchange.prices_with_benchmarks").isEmpty()
+
+    settlements.import_settlements(warehouse, read_table(spark, odd_dir, "settlements"))
+    spot.rebuild_spot(warehouse, roll_calendar(spark, odd_dir))
+    metastore.publish_database(warehouse, "exchange")
+    for view in ("implied_prices", "prices_with_benchmarks"):
+        assert_matches_spec(spark.newSession().table(f"exchange.{view}"), odd_dir, view)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barrelbook.operators.keys import LoadCounts
@@ -107,6 +108,20 @@ def test_a_month_lost_in_a_stopped_upsert_comes_back(warehouse, quotes):
     assert_rows(warehouse.open(QUOTES).read(), [JANUARY, FEBRUARY, neighbour])
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, warehouse):
+    @F.udf("int")
+    def dying_on_first_attempt(number):
+        if number % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is lost")
+        return number
+
+    layout = Layout("numbers", schema(value=INT), key=("value",))
+    rows = spark.range(0, 3000, numPartitions=3).select(dying_on_first_attempt("id").alias("value"))
+    assert warehouse.open(layout).insert_new(rows) == LoadCounts(3000, added=3000, rejected=0)
+    for written in (warehouse.read(layout), materialize(rows)):
+        assert_rows(written, [(number,) for number in range(3000)])
+
+
 def test_history_counts_without_being_copied(spark, tmp_path, quotes):
     table = Warehouse(spark, str(tmp_path), quotes=quotes(JANUARY)).open(QUOTES)
     assert table.insert_new(quotes(JANUARY, MARCH)).added == 1

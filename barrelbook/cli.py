@@ -139,8 +139,7 @@ def _load_settlements(options: Namespace) -> None:
 def _load_trades(options: Namespace) -> None:
     """Store the unseen trades of the downloads not yet done."""
     warehouse = _warehouse(options)
-    exports = landing.scan_trades(warehouse.spark, options.trade_downloads)
-    trades.load_downloads(warehouse, trades.pending_downloads(warehouse, exports))
+    trades.load_downloads(warehouse, _pending_downloads(warehouse, options))
 
 
 def _volume_reports(options: Namespace) -> None:
@@ -156,7 +155,7 @@ def _nightly(options: Namespace) -> None:
     spark = warehouse.spark
     inputs = NightlyInputs(
         settlement_exports=_wanted_lines(warehouse, options),
-        trade_exports=landing.scan_trades(spark, options.trade_downloads),
+        trade_exports=_pending_downloads(warehouse, options),
         benchmark_prices=sheets.scan_benchmark_prices(spark, options.benchmarks),
         bid_weeks=sheets.scan_bid_windows(spark, options.bid_weeks),
         notice_sheet=sheets.scan_notice_sheet(spark, options.notice_sheet),
@@ -195,6 +194,11 @@ def _wanted_lines(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return landing.scan_settlements(warehouse.spark, options.settlement_files, days)
 
 
+def _pending_downloads(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    done = trades.loaded_downloads(warehouse)
+    return landing.scan_trades(warehouse.spark, options.trade_downloads, skip=done)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output is None:
         result.show(options.show, truncate=False)

@@ -1,6 +1,6 @@
 """Day, month and clock arithmetic. None of it depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -50,6 +50,11 @@ def day_bucket(day: ColumnOrName) -> Column:
     return F.least(F.greatest(bucket, F.lit(0)), F.lit(_LAST_BUCKET))
 
 
+def exchange_time(moment: datetime) -> Column:
+    """A literal exchange time. ``lit`` would read it in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast(EXCHANGE_TIME)
+
+
 def clock_slot(time: ColumnOrName, minutes: int) -> Column:
     """The start of the ``minutes``-long stretch of the day that holds an exchange time."""
     minute = F.hour(time) * 60 + F.minute(time)

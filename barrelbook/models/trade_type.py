@@ -1,7 +1,7 @@
 """Telling financial from physical trades.
 
-The model is a logistic regression on a trade's terms of business, size class and market. Trades that
-agree in these are counted first, so training and scoring both run on a table of distinct kinds.
+The model is a logistic regression on a trade's terms of business, size class and market. Trades
+that agree in these are counted first, so training and scoring run on a table of distinct kinds.
 """
 
 from collections.abc import Sequence

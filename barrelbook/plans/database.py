@@ -1,9 +1,10 @@
 """Loading the feeds into a relational database instead of the Parquet warehouse."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ def load_feeds(database: Database, lines: DataFrame, exports: DataFrame) -> dict
     return {layout.name: database.insert_new(rows, layout, order) for layout, rows, order in feeds}
 
 
+def account_for(database: Database, loads: Mapping[str, LoadCounts]) -> DataFrame:
+    """One row per loaded table: what the load did, and the rows that the database now counts."""
+    accounts = [
+        {
+            "table_name": name,
+            "offered": counts.offered,
+            "added": counts.added,
+            "already_present": counts.already_present,
+            "rejected": counts.rejected,
+            "row_count": database.read_query(f"SELECT COUNT(*) AS total FROM {name}").first()[0],
+        }
+        for name, counts in loads.items()
+    ]
+    return database.spark.createDataFrame(pa.Table.from_pylist(accounts))
+
+
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that :data:`URL_SETTING` names.

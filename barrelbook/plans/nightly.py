@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barrelbook.plans.calendars import refresh_holidays, refresh_roll_calendar
 from barrelbook.plans.reports import export_both_reports
 from barrelbook.plans.spot import run_daily_prices
-from barrelbook.plans.trades import load_downloads, pending_downloads
+from barrelbook.plans.trades import load_downloads
 from barrelbook.plans.views import register_views
 from barrelbook.schemas import DATE
 from barrelbook.storage.warehouse import CORE_TABLES, Warehouse
@@ -38,7 +38,7 @@ def nightly_refresh(warehouse: Warehouse, inputs: NightlyInputs, as_of: date) ->
     calendar = refresh_roll_calendar(warehouse, inputs.bid_weeks, inputs.notice_sheet)
     refresh_holidays(warehouse, inputs.holiday_sheet)
     run_daily_prices(warehouse, inputs.settlement_exports, calendar, as_of)
-    load_downloads(warehouse, pending_downloads(warehouse, inputs.trade_exports))
+    load_downloads(warehouse, inputs.trade_exports)
 
     tables = {layout.name: warehouse.read(layout) for layout in CORE_TABLES}
     views = register_views(tables["spot"], tables["settlements"], inputs.benchmark_prices)

@@ -6,7 +6,6 @@ snapshot's stored tables as its history, and returns what it leaves there.
 
 from dataclasses import fields
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,15 +186,4 @@ def database_table_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
             read_table(spark, data_dir, "settlement_exports"),
             read_table(spark, data_dir, "trade_exports"),
         )
-        accounts = (
-            target.read_query(f'SELECT COUNT(*) AS "row_count" FROM {name}').select(
-                F.lit(name).alias("table_name"),
-                *(
-                    F.lit(getattr(counts, figure)).cast("long").alias(figure)
-                    for figure in ("offered", "added", "already_present", "rejected")
-                ),
-                F.col("row_count").cast("long"),
-            )
-            for name, counts in loads.items()
-        )
-        return materialize(reduce(DataFrame.unionByName, accounts))
+        return database.account_for(target, loads)

@@ -59,29 +59,35 @@ def chain_prices(settlements: DataFrame) -> DataFrame:
     """Price the grades that have no settlement by following spreads from those that have one.
 
     This is a breadth-first search over all days and instruments at once. The shortest chain
-    counts, and among equally short ones the smallest spread code. Each step joins only the grades
-    priced in the step before to the links that still lead to an unpriced grade.
+    counts, and among equally short ones the smallest spread code. Links into a settled grade are
+    dropped at the start, and each step joins the rest only to the grades priced in the step before.
     """
     priced = settlements.where(F.col("settlement_value").isNotNull())
-    reached = priced.where(~is_combination()).select(
-        *SETTLEMENT_KEY, F.col("settlement_value").alias("derived_value")
-    )
-    links = _spread_links(priced)
-    source_key = ["settlement_date", "source", "instrument"]
+    settled = priced.where(~is_combination())
+    links = materialize(new_rows(_spread_links(priced), settled, SETTLEMENT_KEY))
+    frontier = settled.withColumnRenamed("settlement_value", "derived_value")
     steps = []
     for hops in count(1):
-        links = materialize(new_rows(links, reached, SETTLEMENT_KEY))
-        sources = reached.select(*SETTLEMENT_KEY, "derived_value").toDF(*source_key, "source_value")
-        offers = links.join(sources, source_key).select(
-            *SETTLEMENT_KEY,
-            F.lit(hops).alias("hops"),
-            "via_spread",
-            (F.col("source_value") + F.col("premium")).cast(PRICE_SUM).alias("derived_value"),
-        )
-        reached = materialize(first_row_per_key(offers, SETTLEMENT_KEY, ["via_spread"]))
-        steps.append(reached)
-        if reached.isEmpty():
-            return reduce(DataFrame.unionByName, steps)
+        found = first_row_per_key(_follow(links, frontier, hops), SETTLEMENT_KEY, ["via_spread"])
+        if steps:
+            # Links run both ways, so one can lead back no further than the last two steps.
+            found = new_rows(found, reduce(DataFrame.union, steps[-2:]), SETTLEMENT_KEY)
+        frontier = materialize(found)
+        steps.append(frontier)
+        if frontier.isEmpty():
+            return reduce(DataFrame.union, steps)
+
+
+def _follow(links: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    """The prices that the links offer one step beyond the grades in ``frontier``."""
+    source_key = ["settlement_date", "source", "instrument"]
+    sources = frontier.select(*SETTLEMENT_KEY, "derived_value").toDF(*source_key, "source_value")
+    return links.join(sources, source_key).select(
+        *SETTLEMENT_KEY,
+        F.lit(hops).alias("hops"),
+        "via_spread",
+        (F.col("source_value") + F.col("premium")).cast(PRICE_SUM).alias("derived_value"),
+    )
 
 
 def _spread_links(priced: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: loaded_trades, trades_vanished_from_exports
 WITH standing AS (
-    SELECT ref_id, price IS NOT NULL AND coalesce(trade_ts <= lag(trade_ts) OVER (
+    SELECT ref_id,
+           price IS NOT NULL AND volume IS NOT NULL AND coalesce(trade_ts <= lag(trade_ts) OVER (
                PARTITION BY market, instrument, start_date, end_date, volume, trade_uom, price
                ORDER BY trade_ts, ref_id
            ) + INTERVAL 60 SECOND, false) AS is_repeat

@@ -151,7 +151,7 @@ class Table:
         if self._partitions and self.layout.month_of not in self.layout.key:
             raise ValueError(f"an update could move a row of {self.layout.name} to another month")
         if not self.exists():
-            self.replace(rows.hint("rebalance"))
+            self.replace(rows.hint("rebalance", *self.layout.key))
             return
         rows = rows.select(self.layout.schema.names).persist()
         try:
@@ -160,7 +160,7 @@ class Table:
                 months = self._read_where(self._in_months(batch))
                 merged = keys.new_rows(months, rows, self.layout.key).unionByName(rows)
                 mode = Mode.REPLACE_PARTITIONS if self._partitions else Mode.REPLACE_ALL
-                self._folder.commit(self._stage(merged.hint("rebalance"), mode))
+                self._folder.commit(self._stage(merged.hint("rebalance", *self.layout.key), mode))
         finally:
             rows.unpersist()
 

@@ -143,11 +143,11 @@ def test_downloads_load_in_pieces_and_are_done_only_once_stored(spark, warehouse
     trades.import_trades(warehouse, read_table(spark, odd_dir, "trades"))
     with writing(TRADES):
         trades.load_downloads(warehouse, exports)
-    assert trades.pending_downloads(warehouse, exports).count() == exports.count()
+    assert trades.loaded_downloads(warehouse) == []
 
     trades.load_downloads(warehouse, exports.where(F.col("ingest_seq") < 900))
     trades.load_downloads(warehouse, exports.where(F.col("ingest_seq") >= 900))
-    assert trades.pending_downloads(warehouse, exports).isEmpty()
+    assert len(trades.loaded_downloads(warehouse)) == 4
     assert trades.load_downloads(warehouse, exports).added == 0
     stored = warehouse.read(TRADES).select(schemas.TRADES.names)
     assert_matches_spec(stored, odd_dir, "loaded_trades")

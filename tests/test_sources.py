@@ -37,7 +37,16 @@ def test_settlement_lines_are_numbered_across_blocks(splitting, tmp_path):
 
     first = [("2024-03-01", "2024-03-02 05:30", *line) for line in enumerate(texts, 1)]
     second = [("2024-03-04", "2024-03-05 06:00", 1, "only line")]
-    assert_rows(landing.scan_settlements(splitting, str(tmp_path)), first + second)
+    lines = landing.scan_settlements(splitting, str(tmp_path))
+    # Spark cuts files into other blocks when executors come or go.
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    assert_rows(lines, first + second)
+
+
+def test_an_undated_file_counts_for_the_day_it_arrived(spark, tmp_path):
+    (tmp_path / "notes_20240302T053000.txt").write_text("stray")
+    lines = landing.scan_settlements(spark, str(tmp_path))
+    assert_rows(lines, [("2024-03-02", "2024-03-02 05:30", 1, "stray")])
 
 
 def test_files_of_unwanted_days_are_not_opened(spark, tmp_path):
@@ -59,6 +68,13 @@ def test_trade_rows_are_numbered_in_arrival_order(splitting, tmp_path):
     assert_rows(exports, expected)
 
 
+def test_downloads_that_are_done_are_not_opened(strained, tmp_path):
+    (tmp_path / "20240310T023000.csv").write_text("not the header")
+    (tmp_path / "20240311T023000.csv").write_text(",".join(landing.TRADE_HEADER) + "\n7")
+    exports = landing.scan_trades(strained, str(tmp_path), skip=[datetime(2024, 3, 10, 2, 30)])
+    assert_rows(exports, [(1, "2024-03-11 02:30", 7)])
+
+
 def test_a_download_with_reordered_columns_is_refused(spark, tmp_path):
     (tmp_path / "trades.csv").write_text(",".join(reversed(landing.TRADE_HEADER)) + "\n1\n")
     with pytest.raises(Exception, match="trades.csv"):

@@ -11,14 +11,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Linked nodes share a label, which is one of their number. A node linked only to itself gets no
     row. This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): in each step every node merges into whichever of itself and its
-    neighbours hashes lowest. The graph shrinks by a constant factor per step whatever its shape,
-    so even one long chain needs only logarithmically many.
+    component analysis", 2020): each node takes the name of whichever of itself and its neighbours
+    hashes lowest, and nodes of one name merge. The graph shrinks by a constant factor per step, so
+    even one long chain needs only logarithmically many. In every other step a node may not choose
+    itself, which folds all the spokes of a hub into one node at once.
     """
     edges = _simplified(edges.toDF("one", "other"))
     merges = []
     while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = _lowest_neighbours(edges, step=len(merges))
         merges.append(merge)
         edges = _simplified(_relabel(_relabel(edges, "one", merge), "other", merge))
     # Later steps are smaller, so the labels are passed from the last step back to the first.
@@ -33,15 +34,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("name"))
 
-    ends = edges.select(
-        F.explode(F.array("one", "other")).alias("node"),
-        F.least(ranked("one"), ranked("other")).alias("lowest"),
-    )
-    return materialize(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
+    choice = F.least(ranked("neighbour"), ranked("node")) if step % 2 else ranked("neighbour")
+    both_ways = edges.union(edges.select("other", "one")).toDF("node", "neighbour")
+    return materialize(both_ways.groupBy("node").agg(F.min(choice)["name"].alias("component")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

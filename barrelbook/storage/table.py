@@ -126,7 +126,8 @@ class Table:
         """Add the rows whose key is complete and not stored yet. Stored rows never change.
 
         Of several rows with one key, the first by ``order`` wins; leave it out only if the keys of
-        ``rows`` are distinct. ``prepare`` is costly work that only the added rows need.
+        ``rows`` are distinct. ``prepare`` turns the winners into the rows to store, which spares
+        the others that work.
         """
         key = self.layout.key
         batch = rows.agg(*keys.offer_counts(key), *self._reach()).first()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.feeds import settlements, trades
 from barrelbook.operators import keys
-from barrelbook.schemas import SETTLEMENT_KEY, TRADE_KEY
+from barrelbook.schemas import SETTLEMENT_KEY, TRADE_KEY, TRADES
 from barrelbook.sources.snapshot import read_table
 
 
@@ -14,6 +14,13 @@ def settlement_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlements.read_files(read_table(spark, data_dir, "settlement_exports")).rows
 
 
+def normalize_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept fields of each sound data line as sent, to see what became null in typing."""
+    fields = settlements.normalize_settlements(read_table(spark, data_dir, "settlement_exports"))
+    flags = ("is_data", "lacks_header", "is_malformed")
+    return fields.where("is_data AND NOT lacks_header AND NOT is_malformed").drop(*flags)
+
+
 def settlement_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that make a settlement file unreadable, with what is wrong with each."""
     return settlements.faulty_lines(read_table(spark, data_dir, "settlement_exports"))
@@ -24,6 +31,24 @@ def trade_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.cast_trades(read_table(spark, data_dir, "trade_exports"))
 
 
+def first_trade_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each downloaded trade once, as it was first listed."""
+    listed = read_table(spark, data_dir, "trade_exports").where(keys.all_present(*TRADE_KEY))
+    first = keys.first_row_per_key(listed, TRADE_KEY, trades.ARRIVAL_ORDER)
+    return trades.cast_trades(first).select(*TRADES.names, "exported_at")
+
+
+def unseen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that a load would add, as a dry run."""
+    unseen = keys.rows_to_insert(
+        read_table(spark, data_dir, "trade_exports"),
+        read_table(spark, data_dir, "trades"),
+        TRADE_KEY,
+        trades.ARRIVAL_ORDER,
+    )
+    return trades.cast_trades(unseen).select(*TRADES.names, "exported_at")
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and arrival, how many rows a load would add, find present and reject."""
     settlement_counts = keys.load_counts(

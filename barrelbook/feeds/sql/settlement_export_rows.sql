@@ -1,19 +1,12 @@
--- uses: settlement_lines, settlement_files
-WITH texts AS (
-    SELECT file_date, fetched_at, line_no,
-           trim(fields[list_position(header, 'Settlement Date')]) AS settled_on,
-           fields[list_position(header, 'Product Code')] AS market,
-           fields[list_position(header, 'Instrument')] AS instrument,
-           trim(fields[list_position(header, 'Settlement Price')]) AS price,
-           trim(fields[list_position(header, 'Instrument Start Date')]) AS starts_on,
-           trim(fields[list_position(header, 'Instrument End Date')]) AS ends_on
-    FROM settlement_lines JOIN settlement_files USING (file_date, fetched_at)
-    WHERE is_data AND status = 'ok'
+-- uses: normalize_settlements, settlement_files
+SELECT * REPLACE (
+    TRY_CAST(regexp_extract(trim(settlement_date), '^\d{4}-\d\d-\d\d$') AS DATE) AS settlement_date,
+    TRY_CAST(regexp_extract(trim(settlement_value), '^[+-]?\d+(\.\d+)?$') AS DECIMAL(18, 6))
+        AS settlement_value,
+    TRY_CAST(regexp_extract(trim(instrument_start_date), '^\d{4}-\d\d-\d\d$') AS DATE)
+        AS instrument_start_date,
+    TRY_CAST(regexp_extract(trim(instrument_end_date), '^\d{4}-\d\d-\d\d$') AS DATE)
+        AS instrument_end_date
 )
-SELECT file_date, fetched_at, line_no,
-       TRY_CAST(regexp_extract(settled_on, '^\d{4}-\d\d-\d\d$') AS DATE) AS settlement_date,
-       nullif(market, '') AS market, nullif(instrument, '') AS instrument,
-       TRY_CAST(regexp_extract(price, '^[+-]?\d+(\.\d+)?$') AS DECIMAL(18, 6)) AS settlement_value,
-       TRY_CAST(regexp_extract(starts_on, '^\d{4}-\d\d-\d\d$') AS DATE) AS instrument_start_date,
-       TRY_CAST(regexp_extract(ends_on, '^\d{4}-\d\d-\d\d$') AS DATE) AS instrument_end_date
-FROM texts
+FROM normalize_settlements
+SEMI JOIN (FROM settlement_files WHERE status = 'ok') USING (file_date, fetched_at)

@@ -1,4 +1,4 @@
--- uses: first_listings
+-- uses: unseen_trades
 SELECT * FROM trades
 UNION ALL
-SELECT * EXCLUDE (exported_at) FROM first_listings ANTI JOIN trades USING (ref_id)
+SELECT * EXCLUDE (exported_at) FROM unseen_trades

@@ -9,12 +9,27 @@ from barrelbook.prices import benchmarks, curves, implied, series, spot, spreads
 from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table
 
 
+def monthly_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settlements of single-month instruments, from which spot is drawn."""
+    return spot.monthly_settlements(read_table(spark, data_dir, "settlements"))
+
+
+def base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base price of every day and instrument, to which differentials are added."""
+    return implied.base_prices(read_table(spark, data_dir, "settlements"))
+
+
 def prompt_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the spot table, computed without storing them."""
     settlements = read_table(spark, data_dir, "settlements")
     return spot.spot_prices(settlements, roll_calendar(spark, data_dir))
 
 
+def prompt_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published prompt differential of every grade and spread, even on days without a base."""
+    return implied.differentials(prompt_settlements(spark, data_dir))
+
+
 def prompt_outright_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the implied price view, computed without registering it."""
     settlements = read_table(spark, data_dir, "settlements")

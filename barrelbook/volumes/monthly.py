@@ -140,6 +140,12 @@ def daily_rates(trades: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def contract_months(trades: DataFrame) -> DataFrame:
+    """The barrels per day that each contract contributes to each of its delivery months."""
+    named = reportable(trades).where(F.col("market").isNotNull())
+    return sum_by_delivery_month(named, CONTRACT, bbl_per_day=reported_rate())
+
+
 def contract_volumes(trades: DataFrame) -> DataFrame:
     """Trades and barrels per day for each contract and delivery period."""
     contract = (*CONTRACT, "start_date", "end_date")

@@ -16,6 +16,11 @@ def contract_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.contract_volumes(read_table(spark, data_dir, "trades"))
 
 
+def contract_volumes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts behind each line of the volume report, with their barrels per day."""
+    return monthly.contract_months(read_table(spark, data_dir, "trades"))
+
+
 def monthly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barrels per day for each delivery month, by market and in total, from one pass."""
     return monthly.monthly_volumes(read_table(spark, data_dir, "trades"))

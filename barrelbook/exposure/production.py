@@ -57,7 +57,7 @@ def production_exposure(
     prices = series.groupBy(_GRADE_MONTH).agg(
         F.count("*").alias("price_days"),
         mean("price").alias("avg_differential"),
-        mean(F.col("price") <= threshold).alias("steep_share"),
+        (F.count_if(F.col("price") <= threshold) / F.count("*")).alias("steep_share"),
     )
     month_barrels = F.col("produced") * F.dayofmonth(F.last_day("delivery_month"))
     return (

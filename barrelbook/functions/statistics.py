@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from barrelbook.functions import ColumnOrName, as_column
 
 
-def mean(value: ColumnOrName) -> Column:
-    """The mean as a double. Spark's decimal mean would be cut off after ten places."""
-    return F.avg(as_column(value).cast("double"))
+def mean(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """The mean as a double, per group or over ``window``.
+
+    Decimals are summed exactly and divided last. Spark's own mean would stop after ten places.
+    """
+    total, count = _over(F.sum(value), window), _over(F.count(value), window)
+    return F.try_divide(total.cast("double"), count)
 
 
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
@@ -34,19 +38,21 @@ def line_fit(x: ColumnOrName, y: ColumnOrName, window: WindowSpec | None = None)
     of equal numbers need not be zero. The correlation is also null when y is constant.
     """
 
-    def total(aggregate: Column) -> Column:
-        return aggregate if window is None else aggregate.over(window)
-
     def variance(side: Column) -> Column:
-        return F.when(total(F.min(side)) < total(F.max(side)), total(F.var_pop(side)))
+        varies = _over(F.min(side), window) < _over(F.max(side), window)
+        return F.when(varies, _over(F.var_pop(side), window))
 
     paired = as_column(x).isNotNull() & as_column(y).isNotNull()
     x, y = F.when(paired, as_column(x)), F.when(paired, as_column(y))
-    covariance = total(F.covar_pop(x, y))
+    covariance = _over(F.covar_pop(x, y), window)
     slope = F.try_divide(covariance, variance(x))
     return LineFit(
-        points=total(F.count(x)),
+        points=_over(F.count(x), window),
         slope=slope,
-        intercept=total(mean(y)) - slope * total(mean(x)),
+        intercept=mean(y, window) - slope * mean(x, window),
         correlation=F.try_divide(covariance, F.sqrt(variance(x) * variance(y))),
     )
+
+
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)

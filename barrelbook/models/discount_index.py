@@ -46,6 +46,7 @@ def common_discount_index(series: DataFrame) -> DataFrame:
     days = series.sparkSession.createDataFrame(
         day_table.append_column("day", pa.array(range(len(day_table)), pa.int32()))
     )
+    # ``days`` has one fixed-width row per calendar day, which bounds both broadcasts below.
     markets = materialize(
         quotes.join(F.broadcast(days.select("settlement_date", "day")), "settlement_date")
         .groupBy("market")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.markets import is_grade
+from barrelbook.functions.statistics import mean
 from barrelbook.operators.ordering import with_row_number
 from barrelbook.storage.scratch import materialize
 
@@ -27,7 +28,7 @@ def grade_segments(
         series.where(is_grade())
         .groupBy("market")
         .agg(
-            (F.sum(price).cast("double") / F.count("*")).alias("mean_price"),
+            mean(price).alias("mean_price"),
             deviation.alias("price_deviation"),
             F.count("*").alias("quote_count"),
         )

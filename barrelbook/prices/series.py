@@ -85,7 +85,7 @@ def rolling_statistics(series: DataFrame, days: int = 30) -> DataFrame:
     return series.select(
         *SERIES_KEY,
         F.count("*").over(recent).alias("quote_count"),
-        mean("price").over(recent).alias("mean_price"),
+        mean("price", recent).alias("mean_price"),
         F.min("price").over(recent).alias("min_price"),
         F.max("price").over(recent).alias("max_price"),
         F.stddev_samp("price_change").over(recent).alias("volatility"),

@@ -24,7 +24,7 @@ HOURLY_ACTIVITY = Layout(
     key=("hour_start", "market"),
     month_of="hour_start",
 )
-# A burst that an earlier one has swallowed stays behind as a row with no ``trade_count``.
+# An upsert cannot delete, so a burst that an earlier one swallows stays on with no ``trade_count``.
 BURSTS = Layout(
     "trading_bursts",
     schema(

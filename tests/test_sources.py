@@ -10,6 +10,7 @@ from barrelbook import schemas
 from barrelbook.operators.keys import LoadCounts
 from barrelbook.plans import database, queries
 from barrelbook.sources import landing, sheets
+from barrelbook.sources.database import Database
 from barrelbook.sources.exports import write_csv
 from barrelbook.sources.snapshot import read_table
 from barrelbook.sql_specs import sql_spec
@@ -114,6 +115,22 @@ def test_a_database_load_round_trips_and_adds_nothing_twice(spark, odd_dir):
         assert_matches_spec(settlements, odd_dir, "first_loaded_settlements")
 
 
+def test_a_database_load_survives_a_task_that_had_already_committed(spark, monkeypatch):
+    append = Database.append
+
+    def after_a_lost_commit(target, rows, layout):
+        monkeypatch.undo()
+        append(target, rows.where("ref_id < 5"), layout)
+        append(target, rows, layout)
+
+    monkeypatch.setattr(Database, "append", after_a_lost_commit)
+    records = [(ref_id,) for ref_id in range(40)]
+    with database.configured_database(spark) as target:
+        counts = target.insert_new(frame(spark, schemas.TRADES, records), database.DATABASE_TRADES)
+        assert counts == LoadCounts(offered=40, added=40, rejected=0)
+        assert_rows(target.scan_table("trades", "ref_id"), records)
+
+
 def test_the_database_exchange_accounts_for_every_row(spark, odd_dir):
     accounts = f"""
         SELECT feed, sum(offered)::BIGINT, sum(added)::BIGINT, sum(already_present)::BIGINT,

@@ -69,7 +69,7 @@ def _describe_days(grades: DataFrame, trades: DataFrame) -> DataFrame:
             "price",
             "barrels",
             (-F.col("price")).cast("double").alias("depth"),
-            F.log1p(mean(F.abs("price_change")).over(lately)).alias("turbulence"),
+            F.log1p(mean(F.abs("price_change"), lately)).alias("turbulence"),
             F.log1p(F.avg("barrels").over(lately)).alias("activity"),
         )
         .withColumns({name: against_norm(name) for name in _SIGNS_OF_STRESS})

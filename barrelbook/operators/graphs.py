@@ -1,9 +1,14 @@
 """Connected components of an edge table."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.storage.scratch import materialize
+from barrelbook.operators.skew import task_rows
+from barrelbook.storage.scratch import ScratchTable, materialize, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,24 +19,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020): each node takes the name of whichever of itself and its neighbours
     hashes lowest, and nodes of one name merge. The graph shrinks by a constant factor per step, so
     even one long chain needs only logarithmically many. In every other step a node may not choose
-    itself, which folds all the spokes of a hub into one node at once.
+    itself, which folds all the spokes of a hub into one node at once. Contraction ends once the
+    edges left are few enough for one task.
     """
-    edges = _simplified(edges.toDF("one", "other"))
+    graph = _simplified(edges.toDF("one", "other"))
     merges = []
-    while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, step=len(merges))
+    while graph.count > task_rows(edges.sparkSession):
+        merge = _lowest_neighbours(graph.rows, step=len(merges))
         merges.append(merge)
-        edges = _simplified(_relabel(_relabel(edges, "one", merge), "other", merge))
+        contracted = _simplified(_relabel(_relabel(graph.rows, "one", merge), "other", merge))
+        graph.release()
+        graph = contracted
     # Later steps are smaller, so the labels are passed from the last step back to the first.
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = _label_remainder(graph.rows)
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> ScratchTable:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    return materialize(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return store(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
+
+
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
+        pairs = ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(ends.dictionary))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+
+    return materialize(edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema))
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:

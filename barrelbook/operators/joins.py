@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.keys import all_present
 from barrelbook.operators.skew import hot_buckets, key_bucket
-from barrelbook.storage.scratch import materialize_and_measure
+from barrelbook.storage.scratch import ScratchTable, store
 
 BROADCAST_SETTING = "spark.barrelbook.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+# Parquet can squeeze a row into a byte or two, so the size of the files alone proves little.
+_MAX_BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(table: ScratchTable) -> bool:
+    """True if the table is small enough, in rows and in bytes, to be sent to every executor."""
+    limit = table.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return table.count <= _MAX_BROADCAST_ROWS and table.size_in_bytes() <= int(limit)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame | ScratchTable, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+    """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
     The lookup is computed and measured first. A small one is broadcast, so ``rows`` is not
     shuffled at all. A large one is joined by shuffle, with the hot keys of ``rows`` salted and
     only their lookup rows copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    lookup, size = materialize_and_measure(lookup)
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    measured = lookup if isinstance(lookup, ScratchTable) else store(lookup)
+    lookup = measured.rows
+    if fits_broadcast(measured):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_buckets(rows, keys)
     if not hot:
@@ -32,7 +41,8 @@ def join_lookup(
     pieces_by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     pieces = F.coalesce(F.try_element_at(pieces_by_bucket, key_bucket(keys)), F.lit(1))
     # The salt comes from the row's values, so a retried task sends each row to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), pieces))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,9 +1,9 @@
 """Order-dependent columns over groups of any size.
 
-A plain window sends a whole group to one task. These operators cut the hot groups, and only
-those, into consecutive slices, work on each slice separately and then mend the cuts. ``order``
-names ascending columns that leave no ties within a group, and ``keys`` must not be null. The input
-is read more than once, so pass a stored or materialized table.
+A plain window sends a whole group to one task. These operators cut the hot groups into
+consecutive slices, work on each slice separately and then mend the cuts. ``order`` names ascending
+columns that leave no ties within a group, and ``keys`` must not be null. The input is read more
+than once, so pass a stored or materialized table.
 """
 
 from collections.abc import Sequence
@@ -58,6 +58,31 @@ def with_row_number(
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the group up to and including the row.
+
+    All rows are range-sorted, so this suits a few large groups. No keys make one group of all.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the one group that runs into a slice has an offset there, which bounds the broadcast.
+    offsets = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(F.sum(value).alias("_total"))
+        .select(*keys, _SLICE, F.sum("_total").over(earlier).alias("_offset"))
+        .where(F.col("_offset").isNotNull())
+    )
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sliced.join(F.broadcast(offsets), [*keys, _SLICE], "left").select(
+        *rows.columns, (F.coalesce("_offset", F.lit(0)) + so_far).alias(name)
+    )
+
+
 def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     hot = hot_buckets(rows, keys)
     uncut = rows.withColumn(_SLICE, F.lit(_UNCUT))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.barrelbook.minHotRows"
@@ -11,6 +11,11 @@ _DEFAULT_HOT_ROWS = 100_000
 _BUCKETS = 65_536
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task may be given before they have to be split."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+
+
 def key_bucket(keys: Sequence[str]) -> Column:
     """One of a fixed number of hash buckets. Without keys, all rows share a bucket."""
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS)).cast("int")
@@ -24,7 +29,7 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     than half of what a shuffle partition would get if the rows were spread evenly.
     """
     settings = rows.sparkSession.conf
-    fewest = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    fewest = task_rows(rows.sparkSession)
     sizes = rows.groupBy(key_bucket(keys).alias("bucket")).count()
     if_large = F.when(F.col("count") > fewest, F.struct("bucket", "count"))
     total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()

@@ -2,13 +2,41 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barrelbook.storage.files import FileSystem
 
 _RUN_FOLDER = f"barrelbook-{uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@dataclass(frozen=True)
+class ScratchTable:
+    """A written table: its ``rows``, their ``count`` and the ``totals`` taken while writing."""
+
+    rows: DataFrame
+    count: int
+    totals: dict[str, Any]
+    _path: str
+
+    def size_in_bytes(self) -> int:
+        """The size of the table's files."""
+        return FileSystem(self.rows.sparkSession, self._path).size_in_bytes(self._path)
+
+    def release(self) -> None:
+        """Give the table's space back. Nothing may read it afterwards."""
+        FileSystem(self.rows.sparkSession, self._path).discard(self._path)
+
+
+_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +68,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and the planner sees the true size of the result instead of a guess.
     """
-    return materialize_and_measure(rows)[0]
+    return store(rows).rows
 
 
-def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also giving the size of the written table in bytes."""
+def store(rows: DataFrame, *totals: Column, **options: str) -> ScratchTable:
+    """Like :func:`materialize`, also taking the row count and named aggregates from the write.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), FileSystem(spark, path).size_in_bytes(path)
+    written = Observation()
+    with discarding_shuffles(spark):
+        observed = rows.observe(written, F.count("*").alias("count"), *totals)
+        observed.write.options(**options).parquet(path)
+    figures = written.get
+    table = ScratchTable(
+        spark.read.schema(rows.schema).parquet(path), figures.pop("count"), figures, path
+    )
+    if (scope := _scope.get()) is not None:
+        scope.append(table)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the body ends, every scratch table that it made."""
+    tables: list[ScratchTable] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.release()
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

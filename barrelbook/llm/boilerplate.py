@@ -66,14 +66,15 @@ def boilerplate_lines(pages: DataFrame, max_share: float, min_pages: int) -> Dat
     )
 
 
-def strip_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+def strip_boilerplate(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5) -> DataFrame:
     """Every row of ``pages``, which has ``host`` and ``text``, with the boilerplate taken out.
 
     A line goes if more than ``max_share`` of its host's pages have it, and ``min_pages`` at least,
-    so that a host with a page or two keeps its content. Lines are compared without surrounding
-    white space and count once per page; blank lines stay. Repeated rows are separate pages. A page
-    without a host keeps all its lines, and a null text becomes empty. ``n_lines`` and ``n_dropped``
-    are added, in place of any columns of those names. The input is read twice.
+    so that a small host, or a page with a copy or two, keeps its content. Lines are compared
+    without surrounding white space and count once per page; blank lines stay. Repeated rows are
+    separate pages. A page without a host keeps all its lines, and a null text becomes empty.
+    ``n_lines`` and ``n_dropped`` are added, in place of any columns of those names. The input is
+    read twice.
     """
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")

@@ -9,9 +9,7 @@ cycles end. Every finding is mapped back to the characters that encode it. Nothi
 import re
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from barrelbook.llm.batches import map_texts
@@ -49,7 +47,9 @@ def secret_findings(max_decoded_chars: int = MAX_DECODED_CHARS) -> Column:
     unfold further, such as a decompression bomb, is not passed as clean but reported whole, as a
     finding of the kind ``undecoded``.
     """
-    return map_texts(partial(_scan_texts, allowance=max_decoded_chars), _FINDINGS)
+    return map_texts(
+        lambda texts: [scan_text(text, max_decoded_chars) for text in texts.to_pylist()], _FINDINGS
+    )
 
 
 def find_secrets(docs: DataFrame, max_decoded_chars: int = MAX_DECODED_CHARS) -> DataFrame:
@@ -57,11 +57,9 @@ def find_secrets(docs: DataFrame, max_decoded_chars: int = MAX_DECODED_CHARS) ->
     return docs.select("doc_id", secret_findings(max_decoded_chars).alias("findings"))
 
 
-def _scan_texts(texts: pa.Array, allowance: int) -> list[list[tuple]]:
-    return [_scan(text, allowance + _FREE_REWRITES * len(text)) for text in texts.to_pylist()]
-
-
-def _scan(text: str, allowance: int) -> list[tuple]:
+def scan_text(text: str, max_decoded_chars: int = MAX_DECODED_CHARS) -> list[tuple]:
+    """The :func:`secret_findings` of one text."""
+    allowance = max_decoded_chars + _FREE_REWRITES * len(text)
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
     worklist, seen = deque([Layer(text)]), set()
     while worklist:

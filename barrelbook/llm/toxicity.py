@@ -1,56 +1,46 @@
 """A toxicity score that is not fooled by disguised spelling.
 
 Texts are first restored by :mod:`barrelbook.llm.deobfuscation`. From labelled examples the model
-learns a lexicon of the words and word stems that mark toxic texts, in whatever language, and a
-logistic curve that turns the amount and density of such words into a probability. Only the text
-enters a score.
+learns a lexicon of :mod:`barrelbook.llm.cues`, and a logistic curve that turns their amount and
+density in a restored text into a probability. Only the text enters a score.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import Words, map_texts, slices, split_words
+from barrelbook.llm.batches import map_texts, slices
+from barrelbook.llm.cues import Lexicon, learn_lexicon
 from barrelbook.llm.deobfuscation import Restorer, fit_restorer
 from barrelbook.llm.odd_sketch import Similarity
 from barrelbook.operators.joins import join_lookup
-from barrelbook.storage.scratch import ScratchTable, store
+from barrelbook.storage.scratch import ScratchTable, scratch_scope, store
 
 MAX_EXAMPLES = 20_000
 MAX_CUES = 100_000
 
-_STEM_LETTERS = (4, 5, 7)
-# A cue counts only as far as its share of toxic examples is certain, at this many deviations.
-_CAUTION = 2.0
-# The words that are added to a text's length, so that a very short one is not all density.
-_LENGTH_PRIOR = 20
 _RIDGE = 0.1
+_NEVER_TOXIC = np.array([-20.0, 0, 0, 0])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restorer, the ``cues`` with their ``weights``, and the logistic ``coefficients``.
-
-    A cue is a word followed by a blank, or the first letters of one.
-    """
+    """A restorer, a lexicon, and the logistic ``coefficients`` of the lexicon's evidence."""
 
     restorer: Restorer
-    cues: pa.Array
-    weights: np.ndarray
+    lexicon: Lexicon
     coefficients: np.ndarray
 
     def score(self) -> Column:
-        """The probability that ``text`` is toxic. A text without words scores as one without cues."""
+        """The probability that ``text`` is toxic. An empty text scores like any without cues."""
         return map_texts(self._score, "double")
 
     def _score(self, texts: pa.Array) -> np.ndarray:
-        words = _plain_words(pa.array(self.restorer.restore(texts), pa.string()))
-        return _sigmoid(_evidence(words, self.cues, self.weights) @ self.coefficients)
+        restored = pa.array(self.restorer.restore(texts), pa.string())
+        return _sigmoid(self.lexicon.evidence(restored) @ self.coefficients)
 
 
 def fit_toxicity(
@@ -64,26 +54,12 @@ def fit_toxicity(
     score is near zero.
     """
     restorer = fit_restorer(docs)
-    examples = _examples(docs, labels, restorer, max_examples)
-    n_toxic = examples.totals["toxic"] or 0
-    prior = (n_toxic + 1) / (examples.count + 2)
-    counted = (
-        examples.rows.mapInArrow(_count_cues, "cue string, toxic long, seen long")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-        .where((F.col("toxic") > 1) & (F.col("toxic") > F.col("seen") * _neutral_share(prior)))
-        .orderBy(F.desc(F.col("toxic") / (F.col("seen") + _CAUTION**2)), "cue")
-        .limit(max_cues)
-        .toArrow()
-    )
-    cues = counted["cue"].combine_chunks()
-    toxic, seen = counted["toxic"].to_numpy(), counted["seen"].to_numpy()
-    # An example is weighed as if it had not been counted, or its own words would vouch for it.
-    without = [_cue_weights(toxic - label, seen - 1, prior) for label in (0, 1)]
-    features, outcomes = _weigh_examples(examples.rows, cues, without)
-    examples.release()
-    coefficients = _fit_logistic(features, outcomes) if n_toxic else np.array([-20.0, 0, 0, 0])
-    return ToxicityModel(restorer, cues, _cue_weights(toxic, seen, prior), coefficients)
+    with scratch_scope():
+        examples = _examples(docs, labels, restorer, max_examples)
+        n_toxic = examples.totals["toxic"] or 0
+        lexicon = learn_lexicon(examples.rows, (n_toxic + 1) / (examples.count + 2), max_cues)
+        coefficients = _calibrate(examples.rows, lexicon) if n_toxic else _NEVER_TOXIC
+    return ToxicityModel(restorer, lexicon, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,84 +92,17 @@ def _least_shingles(texts: pa.Array) -> list[int]:
     return [int(shingles[:1].sum() >> 1) for shingles in Similarity().shingle_sets(texts)]
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits in texts."""
-    spaced = split_words(texts)
-    parts = split_words(pc.replace_substring_regex(spaced.vocabulary, r"[^\pL\pM\pN]+", " "))
-    by_word = pa.ListArray.from_arrays(np.append(0, np.cumsum(parts.counts)), parts.ids)
-    counts = np.bincount(spaced.owners(), parts.counts[spaced.ids], len(texts)).astype(np.int64)
-    return Words(by_word.take(spaced.ids).flatten().to_numpy(), counts, parts.vocabulary)
-
-
-def _cues_of(vocabulary: pa.Array) -> pa.Array:
-    """The whole words, and then their stems of each length."""
-    whole = pc.binary_join_element_wise(vocabulary, "", " ")
-    stems = (pc.utf8_slice_codeunits(whole, 0, letters) for letters in _STEM_LETTERS)
-    return pa.concat_arrays([whole, *stems])
-
-
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples each cue is ``seen``, and how many of those are ``toxic``."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            words = _plain_words(batch["text"][part])
-            cues = _cues_of(words.vocabulary).dictionary_encode()
-            of_word = cues.indices.to_numpy().reshape(1 + len(_STEM_LETTERS), -1)
-            size = max(len(cues.dictionary), 1)
-            mentions = np.sort(words.owners() * size + of_word[:, words.ids], axis=None)
-            example, cue = np.divmod(mentions[np.diff(mentions, prepend=-1) > 0], size)
-            toxic = np.bincount(cue, batch["toxic"][part].to_numpy()[example]).astype(np.int64)
-            yield pa.record_batch({"cue": cues.dictionary, "toxic": toxic, "seen": np.bincount(cue)})
-
-
-def _neutral_share(prior: float) -> float:
-    """The share of toxic examples up to which a cue says nothing: twice the usual odds."""
-    return 2 * prior / (1 + prior)
-
-
-def _cue_weights(toxic: np.ndarray, seen: np.ndarray, prior: float) -> np.ndarray:
-    """From 0 to 1: how far the Wilson lower bound of each cue's toxic share exceeds neutral."""
-    toxic = np.minimum(toxic, seen)
-    spread = _CAUTION * np.sqrt(toxic * (seen - toxic) / seen + _CAUTION**2 / 4)
-    share = (toxic + _CAUTION**2 / 2 - spread) / (seen + _CAUTION**2)
-    neutral = _neutral_share(prior)
-    return np.maximum((share - neutral) / (1 - neutral), 0) ** 2
-
-
-def _evidence(words: Words, cues: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the density, sum and maximum of its words' strongest cues."""
-    found = pc.index_in(_cues_of(words.vocabulary), cues).fill_null(-1).to_numpy()
-    of_word = np.append(weights, 0)[found].reshape(1 + len(_STEM_LETTERS), -1).max(axis=0)
-    owners, strengths = words.owners(), of_word[words.ids]
-    total = np.bincount(owners, strengths, len(words.counts))
-    strongest = np.zeros(len(total))
-    np.maximum.at(strongest, owners, strengths)
-    per_thousand = 1000 * total / (words.counts + _LENGTH_PRIOR)
-    return np.stack([np.ones(len(total)), np.log1p(per_thousand), np.log1p(total), strongest], 1)
-
-
-def _weigh_examples(
-    examples: DataFrame, cues: pa.Array, weights: Sequence[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence and labels of the examples, under the ``weights`` for each one's label."""
-
-    def weigh(label: int) -> DataFrame:
-        def rows(texts: pa.Array) -> list[list[float]]:
-            return _evidence(_plain_words(texts), cues, weights[label]).tolist()
-
-        evidence = map_texts(rows, "array<double>").alias("evidence")
-        return examples.where(F.col("toxic") == label).select("doc_id", "toxic", evidence)
-
-    weighed = weigh(0).union(weigh(1)).toArrow().sort_by("doc_id")
-    return np.array(weighed["evidence"].to_pylist()), weighed["toxic"].to_numpy()
-
-
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+def _calibrate(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """Ridge logistic regression by damped Newton steps, until they no longer change the fit."""
 
+    @F.arrow_udf("array<double>")
+    def evidence(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        parts = [lexicon.evidence(texts[part], labels[part].to_numpy()) for part in slices(texts)]
+        return pa.array(np.concatenate(parts).tolist())
 
-def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps, until they no longer change the fit."""
+    weighed = examples.select("doc_id", "toxic", evidence("text", "toxic").alias("evidence"))
+    weighed = weighed.toArrow().sort_by("doc_id")
+    features, outcomes = np.array(weighed["evidence"].to_pylist()), weighed["toxic"].to_numpy()
     coefficients = np.zeros(features.shape[1])
     while True:
         chances = _sigmoid(features @ coefficients)
@@ -203,3 +112,7 @@ def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         if slope @ step < 1e-12:
             return coefficients
         coefficients -= step / (1 + np.abs(features @ step).max())
+
+
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))

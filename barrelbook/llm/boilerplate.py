@@ -10,7 +10,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.llm.batches import map_texts, valid_text
@@ -93,7 +93,8 @@ def strip_boilerplate(pages: DataFrame, max_share: float = 0.02, min_pages: int
 
 def _visible_text(markup: str) -> str:
     blocks = _BLOCK_TAG.split(_HIDDEN.sub("", markup))
-    lines = (" ".join(html.unescape(_OTHER_TAG.sub("", block)).split()) for block in blocks if block)
+    texts = (html.unescape(_OTHER_TAG.sub("", block)) for block in blocks if block)
+    lines = (" ".join(text.split()) for text in texts)
     return "\n".join(filter(None, lines))
 
 

@@ -157,11 +157,12 @@ def chunk_pairs(
 
 
 def count_words(chunks: DataFrame, shards: int) -> ScratchTable:
-    """Per shard, its sorted ``words`` and their training ``counts``; in total, the ``known`` ones."""
+    """Per shard, its sorted ``words`` and their training ``counts``, with the total ``known``."""
 
     def send(chunk: pa.Table) -> pa.Table:
         words, tallies = values(chunk, "words"), values(chunk, "tallies")
-        return parcels(chunk["id"][0].as_py(), shard_of(words, shards), words=words, tallies=tallies)
+        recipients = shard_of(words, shards)
+        return parcels(chunk["id"][0].as_py(), recipients, words=words, tallies=tallies)
 
     def total(received: pa.Table) -> pa.Table:
         words, slots = np.unique(values(received, "words"), return_inverse=True)
@@ -175,7 +176,7 @@ def count_words(chunks: DataFrame, shards: int) -> ScratchTable:
             **return_address(received),
         )
 
-    sent = map_rows(chunks.select("id", "words", "tallies"), send, "id", "sender", "words", "tallies")
+    sent = map_rows(chunks.drop("docs", "tokens"), send, "id", "sender", "words", "tallies")
     columns = schema_of("id", "known", "words", "counts", "slots", "senders", "sizes")
     counted = by_shard(sent, shards).applyInArrow(total, columns)
     return store_arrays(counted, F.sum("known").alias("known"))
@@ -184,7 +185,7 @@ def count_words(chunks: DataFrame, shards: int) -> ScratchTable:
 def count_pairs(chunks: DataFrame, shards: int) -> ScratchTable:
     """Per shard, ``contexts``, ``words`` and ``counts`` of the pairs that training has repeatedly.
 
-    The others need no entry: slot -2 stands for a pair never seen in training, -1 for one seen once.
+    The others need no entry: slot -2 is any pair never seen in training, and -1 any seen once.
     """
     sent = map_rows(
         chunks, partial(_send_pairs, shards=shards), "id", "sender", "contexts", "words", "tallies"
@@ -216,7 +217,8 @@ def _chunk(docs: pa.RecordBatch) -> pa.Table:
 
 def _send_pairs(chunk: pa.Table, shards: int) -> pa.Table:
     words, docs = values(chunk, "words"), chunk_documents(chunk)
-    pairs, recipients, of_token = chunk_pairs(values(chunk, "tokens"), shard_of(words, shards), shards)
+    tokens = values(chunk, "tokens")
+    pairs, recipients, of_token = chunk_pairs(tokens, shard_of(words, shards), shards)
     trains = np.repeat(~docs["held_out"].to_numpy(), docs["n_tokens"].to_numpy())
     return parcels(
         chunk["id"][0].as_py(),

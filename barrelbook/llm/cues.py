@@ -1,6 +1,6 @@
 """A learnt lexicon of the words and word stems that mark toxic texts, in whatever language.
 
-A *cue* is a word followed by a blank, or the first letters of that. Each distinct word of an example
+A *cue* is a word followed by a blank, or the first letters of that. Each distinct word of a text
 *mentions* its cues once, so a stem gains weight from all its forms, but none from mere repetition.
 """
 
@@ -113,4 +113,5 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, _, cue_ids, cues = _mentions(batch["text"][part])
             is_toxic = batch["toxic"][part].to_numpy()[owner] == 1
             toxic = np.bincount(cue_ids[:, is_toxic].ravel(), minlength=len(cues))
-            yield pa.record_batch({"cue": cues, "toxic": toxic, "seen": np.bincount(cue_ids.ravel())})
+            seen = np.bincount(cue_ids.ravel())
+            yield pa.record_batch({"cue": cues, "toxic": toxic, "seen": seen})

@@ -39,7 +39,7 @@ _SPACERS = " .-_*"
 
 # Natural log probabilities of the channel: a substitution, an inserted spacer, a doubled and a
 # stretched letter, and a character that is no letter standing for itself.
-_SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _LITERAL = -2.0, -1.0, -4.0, -2.0, -5.0
+_SUBSTITUTED, _SPACED, _DOUBLED, _STRETCHED, _LITERAL = -2.0, -1.0, -8.0, -2.0, -5.0
 
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[!$+@|])"

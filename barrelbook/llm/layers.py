@@ -33,7 +33,7 @@ _WRAPPED_BASE64 = re.compile(r"\n(?<=[\w+/]{60}\n)(?=[\w+/=])|\r\n(?<=[\w+/]{60}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{15,}")
 _HEXADECIMAL = re.compile(r"(?:[0-9A-Fa-f]{2}){12,}")
 _READABLE = re.compile(rb"[\t-\r -~]{10}|(?:\xef[\xbc\xbd].){3}")
-_BYTES = re.compile(r"[\x00-\xff]+")
+_SOME_BYTES = re.compile(r"[\x00-\xff]{1,256}")
 
 # Each compression format's opening bytes, and how to unpack up to so many bytes of it.
 _UNPACKERS = {
@@ -132,7 +132,7 @@ def _unpack(layer: Layer, opening: re.Match, most: int) -> Iterator[Layer]:
     unpacker, parts, size, end = _UNPACKERS[name][1](), [], 0, opening.start()
     # What comes out before a cut or a corrupt byte is still worth scanning.
     with suppress(*_CORRUPT):
-        while size < most and not unpacker.eof and (run := _BYTES.match(layer.text, end, end + 256)):
+        while size < most and not unpacker.eof and (run := _SOME_BYTES.match(layer.text, end)):
             end = run.end()
             parts.append(unpacker.decompress(run[0].encode("latin-1"), most - size))
             size += len(parts[-1])

@@ -118,7 +118,8 @@ def source_targets(sized: DataFrame, recipe: Recipe) -> ScratchTable:
             break
         level = (budget - spent) / free_weight
     target = F.least(supply.cast("double"), weight * level).alias("target")
-    return store(sources.rows.select("queue", "source_size", target), F.sum("target").alias("words"))
+    targets = sources.rows.select("queue", "source_size", target)
+    return store(targets, F.sum("target").alias("words"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:

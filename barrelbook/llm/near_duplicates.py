@@ -87,7 +87,8 @@ def _grouped_rows(
     labels = store(_link(members, texts, similarity, block_size))
     rows = _with_groups(signed.select("doc_id", "row_key", "n_shingles", "node"), labels)
     first = F.min(F.struct(nulls_last("doc_id").alias("doc_id"), "row_key")).alias("first")
-    groups = rows.dropna(subset="group").groupBy("group").agg(first, F.count("*").alias("group_size"))
+    size = F.count("*").alias("group_size")
+    groups = rows.dropna(subset="group").groupBy("group").agg(first, size)
     return rows, groups.where(F.col("group_size") > 1)
 
 

@@ -48,7 +48,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of ``phrases``, which has one row per ``phrase_id`` with its ``terms``.
 
-    The result has ``phrase_id``, ``row_key``, the word position ``start``, ``length`` and ``exact``.
+    A match has ``phrase_id``, ``row_key``, the word position ``start``, ``length`` and ``exact``.
     Each posting of a phrase's rarest term proposes a start. The list of the second rarest, shifted
     by its offset, rules out nearly all of them, and the other lists are then read only for the
     documents that are left. With ``slop``, a term may lie that many words from where the rarest
@@ -62,7 +62,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     second = terms.where(F.col("rank") == F.least(F.lit(2), "length"))
     likely = materialize(_intersect(proposed, second, index, slop).select(_MATCH).distinct())
 
-    their_postings = join_lookup(index, likely.select("row_key").distinct(), ["row_key"], "left_semi")
+    suspects = likely.select("row_key").distinct()
+    their_postings = join_lookup(index, suspects, ["row_key"], "left_semi")
     in_place = F.when(F.col("position") == F.col("start") + F.col("offset"), F.col("offset"))
     return (
         _intersect(likely, terms, their_postings, slop)
@@ -80,7 +81,8 @@ def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     list_sizes = _lists_of(index.select("term"), terms).groupBy("term").count()
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = join_lookup(terms, list_sizes, ["term"]).withColumn("rank", F.row_number().over(by_rarity))
+    sized = join_lookup(terms, list_sizes, ["term"])
+    ranked = sized.withColumn("rank", F.row_number().over(by_rarity))
     return materialize(ranked.drop("count"))
 
 
@@ -89,7 +91,7 @@ def _lists_of(index: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _intersect(starts: DataFrame, terms: DataFrame, index: DataFrame, slop: int) -> DataFrame:
-    """The postings that the proposed ``starts`` call for among ``terms``, and that ``index`` has."""
+    """The postings of ``terms`` that the proposed ``starts`` call for, and that ``index`` has."""
     due = F.col("start") + F.col("offset")
     wanted = join_lookup(starts, terms.drop("rank"), ["phrase_id"], "inner").withColumn(
         "position", F.explode(F.sequence(due - slop, due + slop))

@@ -264,7 +264,7 @@ def _sweep_pairs(model: _Model, seating: DataFrame, root: ScratchTable, sweep: i
     received = map_rows(root.rows.drop("words"), answer, "id", "sender", "tables", "root_shares")
     both = by_shard(seating, model.shards).cogroup(by_shard(received, model.shards))
     return store_arrays(
-        both.applyInArrow(lambda own, sent: model.seat_pairs(own, sent, sweep), schema_of(*_SEATING))
+        both.applyInArrow(lambda own, got: model.seat_pairs(own, got, sweep), schema_of(*_SEATING))
     )
 
 
@@ -274,14 +274,13 @@ def _sweep_root(
     joined = ("joined_after", "joined_for")
     reports = map_rows(seating, model.report_joined, "id", "sender", "words", *joined)
     own = root.drop(*joined, *_ADDRESS)
+    columns = ("id", "n_customers", "n_tables", "words", "counts", "root_tables")
     seated = (
         by_shard(own, model.shards)
         .cogroup(by_shard(reports, model.shards))
         .applyInArrow(
             lambda words, sent: model.seat_root(words, sent, all_tables, sweep),
-            schema_of(
-                "id", "n_customers", "n_tables", "words", "counts", "root_tables", *joined, *_ADDRESS
-            ),
+            schema_of(*columns, *joined, *_ADDRESS),
         )
     )
     return store_arrays(

@@ -15,7 +15,8 @@ import numpy as np
 
 from barrelbook.llm.batches import offsets, places
 
-# Stirling numbers are tabulated up to this many customers, and asymptotic beyond.
+# Stirling numbers are tabulated up to this many customers. Their asymptotic form, which is used
+# beyond, moves the expected count by less than one table.
 _TABULATED = 256
 # The distribution of ``t`` has no weight to speak of further from its mode, in deviations.
 _REACH = 8

@@ -52,7 +52,8 @@ class ByteTokenizer:
         encode, encoded = self.encoding.encode_to_numpy, []
         for text in texts.to_pylist():
             parts = [encode(part, disallowed_special=()) for part in _cut_long_runs(text)]
-            encoded.append(np.concatenate([*parts, [self.end_of_text]]).astype(self.dtype).tobytes())
+            ids = np.concatenate([*parts, [self.end_of_text]])
+            encoded.append(ids.astype(self.dtype).tobytes())
         return encoded
 
 

@@ -17,7 +17,8 @@ def test_lines_go_by_their_share_of_the_pages_of_their_own_host(request, session
     lines = ["", "menu", " menu\r", "Menu", *(f"line {n}" for n in range(12))]
     hosts = ["huge"] * 200 + ["small"] * 10 + ["tiny"] * 2 + [None] * 5
     rows = [(n, host, "\n".join(chance.choices(lines, k=5))) for n, host in enumerate(hosts)]
-    rows += [*rows[:3], *((None, "huge", text) for text in ODD_TEXTS), (0, "huge", "menu\n" * 50_000)]
+    rows += [*rows[:3], (0, "huge", "menu\n" * 50_000)]
+    rows += [(None, "huge", text) for text in ODD_TEXTS]
 
     totals = Counter(host for _, host, _ in rows)
     pages_with = Counter(
@@ -26,7 +27,7 @@ def test_lines_go_by_their_share_of_the_pages_of_their_own_host(request, session
         for line in {line.strip() for line in (text or "").split("\n")}
         if host and line
     )
-    unwanted = {key for key, count in pages_with.items() if count >= 3 and count > totals[key[0]] * 0.3}
+    unwanted = {key for key, n in pages_with.items() if n >= 3 and n > totals[key[0]] * 0.3}
     expected = []
     for page_id, host, text in rows:
         own = text.split("\n") if text else []
@@ -47,7 +48,8 @@ def test_other_columns_are_handed_on(spark):
 
 def test_pages_become_their_host_and_visible_lines(spark):
     markup = (
-        '<!DOCTYPE html><script>var t="</p>";</script><style>p{}</style><UL><li><a href="/">Home</a>'
+        '<!DOCTYPE html><script>var t="</p>";</script><style>p{}</style>'
+        '<UL><li><a href="/">Home</a>'
         "</li></UL><!-- <p>ad</p> --><p>1 < 2 &amp;\n <b>bo</b>ld<br>&lt;p&gt;<script>cut off"
     )
     pages = [

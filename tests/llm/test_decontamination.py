@@ -63,7 +63,7 @@ def test_a_stored_index_finds_passages_with_words_slipped_in_or_swapped(spark, t
 
 def test_the_filter_judges_each_row_by_its_own_text(spark):
     leak, clean = " ".join(prose(1, 10)), " ".join(prose(2, 50_000))
-    rows = [(1, f"{clean} {leak}"), (1, clean), (None, leak), (None, "fine"), (None, "fine"), (2, None)]
+    rows = [(1, f"{clean} {leak}"), (1, clean), (None, leak), *[(None, "fine")] * 2, (2, None)]
     docs = with_clashing_columns(documents(spark, [*rows, rows[0]]))
     kept = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], [(None, leak)]))
     assert kept.dtypes == docs.dtypes

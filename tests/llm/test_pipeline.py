@@ -6,7 +6,7 @@ from tests.support import rows_of
 
 LEAK = " ".join(prose(1000, 12))
 CLEAN = [(n, " ".join(prose(n, 100)), ["a", "b", None][n % 3]) for n in range(48)]
-POOR = [*((100 + n, text, "a") for n, text in enumerate(ODD_TEXTS)), (None, "buy now " * 50_000, "b")]
+POOR = [(None, "buy now " * 50_000, "b"), *((n, text, "a") for n, text in enumerate(ODD_TEXTS, 99))]
 COPIES = [(200, CLEAN[0][1], "b"), (201, CLEAN[1][1] + " and more", None), CLEAN[2]]
 LEAKED = [(300, f"{' '.join(prose(300, 60))} {LEAK}", "a")]
 

@@ -50,18 +50,21 @@ def test_queries_match_their_statements(request, spark, corpus):
             expected = connection.sql(sql_spec(STATEMENTS[query])).to_arrow_table()
         result = query(spark.newSession(), data_dir).toArrow()
         stated = result.select(range(expected.num_columns))
-        assert (stated.column_names, stated.schema.types) == (expected.column_names, expected.schema.types)
+        assert stated.column_names == expected.column_names
+        assert stated.schema.types == expected.schema.types
         assert_same_rows(rows_of(stated), rows_of(expected))
         return result
 
     with ThreadPoolExecutor() as pool:
         results = dict(zip(STATEMENTS, pool.map(compare, STATEMENTS)))
-    held_out = [row for row in results[queries.language_model_scores].to_pylist() if row["held_out"]]
+    scores = results[queries.language_model_scores].to_pylist()
+    held_out = [row for row in scores if row["held_out"]]
     assert 0 > sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     with ThreadPoolExecutor(5) as pool:
-        results = pool.map(lambda query: rows_of(query(spark.newSession(), data_dir)), [*STATEMENTS, *OTHERS])
+        every = [*STATEMENTS, *OTHERS]
+        results = pool.map(lambda query: rows_of(query(spark.newSession(), data_dir)), every)
         assert list(results) == [[]] * 10

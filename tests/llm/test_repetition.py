@@ -26,7 +26,8 @@ def test_covered_words_are_those_in_repeated_windows(spark):
     for doc_id, words in enumerate(map(words_in, texts)):
         windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
         times = Counter(windows)
-        covered = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(8)}
+        repeated = (at for at, window in enumerate(windows) if times[window] > 1)
+        covered = {at + n for at in repeated for n in range(8)}
         row = report[doc_id]
         assert (row["n_words"], row["word_chars"]) == (len(words), len("".join(words)))
         assert row["n_repeat_words"] == len(covered)
@@ -36,7 +37,7 @@ def test_covered_words_are_those_in_repeated_windows(spark):
 
 def test_each_limit_rejects_on_its_own(spark):
     def twice(passage, filler):
-        return " ".join([*passage, *prose(1, filler), *passage])
+        return " ".join([*passage, *(f"{word}s" for word in prose(1, filler)), *passage])
 
     texts = {
         "clean": twice(prose(2, 15), 70),
@@ -46,7 +47,6 @@ def test_each_limit_rejects_on_its_own(spark):
         "short": " ".join(prose(3, 19)),
         "one word all over": "again " * 200_000,
     }
-    texts["clean"] += "s" * 40
     report = repetition_report(documents(spark, enumerate(texts.values())))
     assert_rows(
         report.select("doc_id", "base_failed", "kept", "longest_repeat"),
@@ -63,7 +63,8 @@ def test_each_limit_rejects_on_its_own(spark):
 
 def test_the_filter_keeps_whole_rows_without_a_shuffle(spark):
     clean = " ".join(prose(1, 40))
-    docs = with_clashing_columns(documents(spark, [(1, clean), (1, clean), (None, clean), (2, None)]))
+    rows = [(1, clean), (1, clean), (None, clean), (2, None)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repetitive(docs)
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
     assert_rows(kept.select("doc_id"), [(1,), (1,), (None,)])

@@ -80,5 +80,6 @@ def test_the_bytes_do_not_depend_on_how_the_rows_are_stored(strained, written, t
 
 def test_a_million_blanks_in_a_row_are_encoded(spark, tokenizer):
     text = " " * 1_200_000 + "end"
-    ids = np.frombuffer(documents(spark, [(1, text)]).select(tokenizer.token_ids()).first()[0], "<u2")
+    encoded = documents(spark, [(1, text)]).select(tokenizer.token_ids()).first()[0]
+    ids = np.frombuffer(encoded, tokenizer.dtype)
     assert tokenizer.encoding.decode(ids[:-1].tolist()) == text

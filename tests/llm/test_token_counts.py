@@ -31,7 +31,7 @@ def test_counts_equal_those_of_the_tokenizer(spark, sample_dir):
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("spanning", [{}, {"b▁a": -3.0}], ids=["within words", "across words"])
-def test_ties_and_unknown_characters_are_settled_as_by_the_tokenizer(spark, byte_fallback, spanning):
+def test_ties_and_unknown_characters_go_as_in_the_tokenizer(spark, byte_fallback, spanning):
     # A piece costs its length, so all ways to cut a text tie. "c" and "é" are no pieces.
     pieces = ["▁", "a", "b", "ab", "ba", "aab", "abab", "bbba", "▁a", "▁▁", "▁ba", "ca", "bcc"]
     scores = {piece: -float(len(piece)) for piece in pieces} | spanning

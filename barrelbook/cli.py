@@ -96,15 +96,17 @@ def _init(options: Namespace) -> None:
 
 
 def _calendars(options: Namespace) -> None:
-    """Replace the roll calendar and the holiday table."""
+    """Replace the roll calendar, the holiday table and the table of trading days."""
     warehouse = _warehouse(options)
     spark = warehouse.spark
-    calendars.refresh_roll_calendar(
+    calendars.refresh_trading_days(
         warehouse,
         sheets.scan_bid_windows(spark, options.bid_weeks),
         sheets.scan_notice_sheet(spark, options.notice_sheet),
+        sheets.scan_holiday_sheet(spark, options.holiday_sheet),
     )
-    calendars.refresh_holidays(warehouse, sheets.scan_holiday_sheet(spark, options.holiday_sheet))
+    if options.restate_spot:
+        spot.restate_spot(warehouse, calendars.require_calendar(warehouse))
 
 
 def _manifest(options: Namespace) -> None:
@@ -137,9 +139,9 @@ def _load_settlements(options: Namespace) -> None:
 
 
 def _load_trades(options: Namespace) -> None:
-    """Store the unseen trades of the downloads not yet done."""
+    """Store the unseen trades of the files not yet done, and quarantine the damaged ones."""
     warehouse = _warehouse(options)
-    trades.load_downloads(warehouse, _pending_downloads(warehouse, options))
+    trades.load_trade_files(warehouse, landing.list_files(warehouse.spark, options.trade_downloads))
 
 
 def _volume_reports(options: Namespace) -> None:
@@ -155,24 +157,28 @@ def _nightly(options: Namespace) -> None:
     spark = warehouse.spark
     inputs = NightlyInputs(
         settlement_exports=_wanted_lines(warehouse, options),
-        trade_exports=_pending_downloads(warehouse, options),
+        trade_exports=landing.list_files(spark, options.trade_downloads),
         benchmark_prices=sheets.scan_benchmark_prices(spark, options.benchmarks),
         bid_weeks=sheets.scan_bid_windows(spark, options.bid_weeks),
         notice_sheet=sheets.scan_notice_sheet(spark, options.notice_sheet),
         holiday_sheet=sheets.scan_holiday_sheet(spark, options.holiday_sheet),
     )
-    nightly_refresh(warehouse, inputs, options.as_of).show(truncate=False)
+    nightly_refresh(warehouse, inputs, options.as_of, trades.load_trade_files).show(truncate=False)
 
 
 def _stream_trades(options: Namespace) -> None:
     """Consume new downloads and update the activity, alert and volume tables."""
     warehouse = _warehouse(options)
-    feed = landing.trade_feed(
+    feed = landing.file_feed(
         warehouse.spark, options.trade_downloads, options.files_per_batch, options.archive
     )
-    monitors = [activity.update_hourly_activity, activity.update_bursts, alerts.update_alerts]
-    trade_streams.stream_trades(warehouse, feed, monitors)
-    trade_streams.stream_running_volumes(warehouse)
+    monitors = [
+        activity.update_hourly_activity,
+        activity.update_bursts,
+        alerts.update_alerts,
+        reports.update_monthly_volumes,
+    ]
+    trade_streams.stream_trades(warehouse, feed, monitors, trades.load_trade_files)
 
 
 def _stream_settlements(options: Namespace) -> None:
@@ -194,11 +200,6 @@ def _wanted_lines(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return landing.scan_settlements(warehouse.spark, options.settlement_files, days)
 
 
-def _pending_downloads(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    done = trades.loaded_downloads(warehouse)
-    return landing.scan_trades(warehouse.spark, options.trade_downloads, skip=done)
-
-
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output is None:
         result.show(options.show, truncate=False)
@@ -225,7 +226,8 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "warehouse", "benchmarks")
     publish = command("publish", _publish, "warehouse")
     init = command("init", _init, "warehouse")
-    command("calendars", _calendars, "warehouse", "bid-weeks", "notice-sheet", "holiday-sheet")
+    sheet_paths = ("bid-weeks", "notice-sheet", "holiday-sheet")
+    calendar = command("calendars", _calendars, "warehouse", *sheet_paths)
     manifest = command("manifest", _manifest, "warehouse")
     daily = command("daily-prices", _daily_prices, "warehouse", "settlement-files")
     full_load = command("load-settlements", _load_settlements, "warehouse", "settlement-files")
@@ -246,6 +248,7 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--quotes-table", help="catalog table of WTI and Brent quotes")
     init.add_argument("--settlements", metavar="PATH", help="typed settlements to import")
     init.add_argument("--trades", metavar="PATH", help="typed trades to import")
+    calendar.add_argument("--restate-spot", action="store_true", help="correct spot to match")
     manifest.add_argument("--template", default=DEFAULT_FILE_TEMPLATE, help="default: %(default)s")
     daily.add_argument("--backfill", action="store_true", help="also add late days to spot")
     full_load.add_argument("--latest-wins", action="store_true", help="accept price corrections")

@@ -11,14 +11,15 @@ from barrelbook.sources.snapshot import read_table
 
 def settlement_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable settlement files as one typed table, whatever their column layouts."""
-    return settlements.read_files(read_table(spark, data_dir, "settlement_exports")).rows
+    lines = read_table(spark, data_dir, "settlement_exports")
+    return settlements.read_files(lines).rows.drop("path")
 
 
 def normalize_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept fields of each sound data line as sent, to see what became null in typing."""
     fields = settlements.normalize_settlements(read_table(spark, data_dir, "settlement_exports"))
     flags = ("is_data", "lacks_header", "is_malformed")
-    return fields.where("is_data AND NOT lacks_header AND NOT is_malformed").drop(*flags)
+    return fields.where("is_data AND NOT lacks_header AND NOT is_malformed").drop("path", *flags)
 
 
 def settlement_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def unseen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and arrival, how many rows a load would add, find present and reject."""
+    offers = settlements.read_files(read_table(spark, data_dir, "settlement_exports")).rows
     settlement_counts = keys.load_counts(
-        settlement_export_rows(spark, data_dir).select(*SETTLEMENT_KEY, *settlements.ARRIVAL_ORDER),
+        offers.select(*SETTLEMENT_KEY, *settlements.ARRIVAL_ORDER),
         read_table(spark, data_dir, "settlements"),
         SETTLEMENT_KEY,
         settlements.ARRIVAL_ORDER,

@@ -1,8 +1,9 @@
 """Validating and typing the lines of daily settlement files.
 
-The input has one row per line: ``file_date``, ``fetched_at``, ``line_no`` and ``line_text``. Each
-line is split once, where it lies, against a small summary of its file's header. No file is ever
-put together in one place, and the text is never shuffled.
+The input has one row per line: ``file_date``, ``fetched_at``, ``line_no``, ``line_text`` and, for
+lines read from files, the ``path`` that tells files of one day and time apart. Each line is split
+once, where it lies, against a small summary of its file's header. No file is ever put together in
+one place, and the text is never shuffled.
 """
 
 from dataclasses import dataclass
@@ -16,8 +17,8 @@ from barrelbook.functions.dates import is_weekday, span
 from barrelbook.operators.joins import join_lookup
 from barrelbook.storage.scratch import materialize
 
-FILE = ("file_date", "fetched_at")
-ARRIVAL_ORDER = ("fetched_at", "file_date", "line_no")
+FILE = ("file_date", "fetched_at", "path")
+ARRIVAL_ORDER = ("fetched_at", "file_date", "path", "line_no")
 
 # Header names of the columns that are kept, by the name each is stored under.
 _KEPT_COLUMNS = {
@@ -55,7 +56,7 @@ def read_files(lines: DataFrame) -> SettlementFiles:
 
 def normalize_settlements(lines: DataFrame) -> DataFrame:
     """Each line's six kept fields as text, found by header name, and what is wrong with it."""
-    located = join_lookup(lines, _headers(lines), FILE)
+    located = _with_headers(lines)
     fields, width = F.col("fields"), F.col("width")
     return located.withColumn("fields", split_fields(F.col("line_text"))).select(
         *FILE,
@@ -94,7 +95,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .when(fields.isNull(), "wrongly_quoted")
         .when(F.array_size(fields) > width, "too_many_fields")
     )
-    judged = join_lookup(lines, _headers(lines), FILE).select(*lines.columns, fault.alias("fault"))
+    judged = _with_headers(lines).select(*lines.columns, fault.alias("fault"))
     return judged.where(F.col("fault").isNotNull())
 
 
@@ -113,16 +114,19 @@ def load_status(status: DataFrame, expected_days: DataFrame | None = None) -> Da
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, where the kept columns stand and, if the header is genuine, its ``width``."""
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Add where each line's kept columns stand and, if its header is genuine, its ``width``."""
+    if "path" not in lines.columns:
+        lines = lines.withColumn("path", F.lit(""))
     fields = F.col("fields")
     genuine = F.least(*(field_position(fields, name).isNotNull() for name in _SIGNATURE_COLUMNS))
     positions = (
         field_position(fields, heading).alias(f"{name}_at")
         for name, heading in _KEPT_COLUMNS.items()
     )
-    return (
+    headers = (
         lines.where(F.col("line_no") == 1)
         .withColumn("fields", split_fields(F.col("line_text")))
         .select(*FILE, F.when(genuine, F.array_size(fields)).alias("width"), *positions)
     )
+    return join_lookup(lines, headers, FILE)

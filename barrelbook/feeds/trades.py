@@ -1,11 +1,93 @@
-"""Typing the rows of trade downloads."""
+"""Screening the lines of trade downloads, and typing their rows."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barrelbook.functions import parsing
+from barrelbook.functions.csv_lines import field_position, field_text, split_fields
+from barrelbook.operators.joins import join_lookup
+from barrelbook.operators.keys import all_present
+from barrelbook.operators.ordering import with_running_total
+from barrelbook.storage.scratch import materialize
 
 ARRIVAL_ORDER = ("ingest_seq",)
 
+# The exchange's heading for each trade column. A file may use the stored name instead.
+HEADINGS = {
+    "ref_id": "Ref #",
+    "market": "Market",
+    "delivery_point": "Location",
+    "carrier": "Pipeline",
+    "price_index": "Index",
+    "instrument": "Instrument",
+    "start_date": "Start Date",
+    "end_date": "End Date",
+    "volume": "Volume",
+    "trade_uom": "Trade UOM",
+    "price": "Price",
+    "trade_ts": "Date/Time",
+    "trade_type": "Type",
+    "settlement": "Settlement",
+    "invoice_uom": "Invoice UOM",
+    "direct_drive": "Direct Drive",
+}
+
+
+@dataclass(frozen=True)
+class Downloads:
+    """Trade files after screening.
+
+    ``status`` has a row per ``path``, which is ``ok``, ``malformed`` or has a ``bad_header``, with
+    the ``first_bad_line``. ``exports`` has the rows of the files that are ``ok``, numbered in the
+    order of arrival, as ``trade_exports`` with ``path``.
+    """
+
+    status: DataFrame
+    exports: DataFrame
+
+
+def screen_downloads(lines: DataFrame) -> Downloads:
+    """Read files of any column order from their numbered lines, each by its own header.
+
+    A file is refused whole if its header lacks a trade column, or if any line is wrongly quoted or
+    has another number of fields than the header. A cut-off or shifted row would otherwise be stored
+    for good, and block the sound copy in the next download.
+    """
+    fields, is_data = F.col("fields"), F.col("line_no") > 1
+    parsed = materialize(
+        join_lookup(lines, _headers(lines), ["path"])
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select(
+            "path",
+            F.col("arrived_at").alias("exported_at"),
+            "line_no",
+            (F.array_size(fields) == F.col("width")).eqNullSafe(True).alias("is_sound"),
+            *(field_text(fields, F.col(f"{name}_at")).alias(name) for name in HEADINGS),
+        )
+    )
+    first_bad = F.min(F.when(~F.col("is_sound"), F.col("line_no")))
+    verdict = F.when(first_bad == 1, "bad_header").when(first_bad > 1, "malformed").otherwise("ok")
+    status = materialize(
+        parsed.groupBy("path", "exported_at").agg(
+            verdict.alias("status"),
+            first_bad.alias("first_bad_line"),
+            F.count_if(is_data).alias("data_lines"),
+        )
+    )
+    sound = status.where(F.col("status") == "ok")
+    starts = with_running_total(sound, [], ["exported_at", "path"], "data_lines", "so_far").select(
+        "path", (F.col("so_far") - F.col("data_lines")).alias("rows_before")
+    )
+    exports = join_lookup(parsed.where(is_data), starts, ["path"], "inner").select(
+        (F.col("rows_before") + F.col("line_no") - 1).alias("ingest_seq"),
+        "exported_at",
+        *HEADINGS,
+        "path",
+    )
+    return Downloads(status, exports.withColumn("ref_id", parsing.whole_number("ref_id")))
+
 
 def cast_trades(exports: DataFrame) -> DataFrame:
     """Type the delivery dates, trade time, volume and price. An unreadable cell becomes null."""
@@ -18,3 +100,18 @@ def cast_trades(exports: DataFrame) -> DataFrame:
             "price": parsing.price("price"),
         }
     )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Of each file whose header has every trade column: its ``width`` and where they stand."""
+    fields = F.col("fields")
+    positions = {
+        f"{name}_at": F.coalesce(field_position(fields, heading), field_position(fields, name))
+        for name, heading in HEADINGS.items()
+    }
+    return materialize(
+        lines.where(F.col("line_no") == 1)
+        .select("path", split_fields(F.col("line_text")).alias("fields"))
+        .withColumns(positions | {"width": F.array_size(fields)})
+        .drop("fields")
+    ).where(all_present(*positions))

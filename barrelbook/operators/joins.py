@@ -14,6 +14,7 @@ BROADCAST_SETTING = "spark.barrelbook.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 # Parquet can squeeze a row into a byte or two, so the size of the files alone proves little.
 _MAX_BROADCAST_ROWS = 500_000
+_BITMAP_WORDS = 2**21
 
 
 def fits_broadcast(table: ScratchTable) -> bool:
@@ -47,6 +48,23 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def select_numbered(rows: DataFrame, chosen: DataFrame, number: str) -> DataFrame:
+    """The rows whose ``number``, an integer that no two of them share, is among ``chosen``.
+
+    If the chosen numbers are too many to broadcast, a bitmap of them is, which has a fixed greatest
+    size. It stops nearly all other rows at the scan, and only those that pass are shuffled.
+    """
+    wanted = store(chosen.select(number))
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted.rows), number, "left_semi")
+    word = F.pmod(F.shiftright(number, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+    bitmap = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    likely = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return likely.join(wanted.rows, number, "left_semi")
+
+
 def join_latest(
     rows: DataFrame, quotes: DataFrame, keys: Sequence[str], day: str, quote_day: str
 ) -> DataFrame:

@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame
 
 from barrelbook.calendars.holidays import holiday_table
+from barrelbook.calendars.prompt import PROMPT_COLUMNS
 from barrelbook.calendars.roll import roll_calendar
+from barrelbook.calendars.trading_days import trading_days
+from barrelbook.schemas import BOOLEAN, DATE, INT, TEXT, schema
+from barrelbook.storage.table import Layout
 from barrelbook.storage.warehouse import HOLIDAYS, ROLL_CALENDAR, Warehouse
 
+TRADING_DAYS = Layout(
+    "trading_days",
+    schema(
+        **dict.fromkeys(["calendar_date", *PROMPT_COLUMNS], DATE),
+        day_type=TEXT,
+        in_bid_window=BOOLEAN,
+        trading_days_left=INT,
+    ),
+    key=("calendar_date",),
+)
+
 
 def refresh_roll_calendar(
     warehouse: Warehouse, bid_weeks: DataFrame, notice_sheet: DataFrame
@@ -19,6 +34,18 @@ def refresh_holidays(warehouse: Warehouse, holiday_sheet: DataFrame) -> DataFram
     return warehouse.open(HOLIDAYS).replace(holiday_table(holiday_sheet)).read()
 
 
+def refresh_trading_days(
+    warehouse: Warehouse, bid_weeks: DataFrame, notice_sheet: DataFrame, holiday_sheet: DataFrame
+) -> DataFrame:
+    """Replace the roll calendar and the holidays, then replace and return the table of days.
+
+    Unreadable text in any sheet fails before the table of days is touched.
+    """
+    calendar = refresh_roll_calendar(warehouse, bid_weeks, notice_sheet)
+    holidays = refresh_holidays(warehouse, holiday_sheet)
+    return warehouse.open(TRADING_DAYS).replace(trading_days(calendar, holidays)).read()
+
+
 def require_calendar(warehouse: Warehouse) -> DataFrame:
     """The stored roll calendar. Without one no month would be prompt, so that is an error."""
     calendar = warehouse.open(ROLL_CALENDAR).read()

@@ -2,23 +2,44 @@
 
 Each row of such a table carries the ``load_no`` of the last trade load that changed it. The
 greatest of these says how far the table has got, and it moves in the same all-or-nothing write as
-the figures. So no load is ever counted twice or missed, wherever a job stops.
+the figures. So no load is ever counted twice or missed, wherever a job stops. A marker file repeats
+that number, so that the table is searched for it only after an update that did not finish.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.storage.scratch import materialize
+from barrelbook.storage.files import FileSystem
+from barrelbook.storage.scratch import materialize, scratch_scope
 from barrelbook.storage.table import Table
 from barrelbook.storage.warehouse import TRADES, Warehouse
 
-
-def trades_unseen_by(derived: Table, warehouse: Warehouse) -> DataFrame:
-    """The stored trades from the loads that ``derived`` does not reflect yet."""
-    trades, seen = warehouse.open(TRADES).read(), derived.high_water_mark("load_no")
-    return trades if seen is None else trades.where(F.col("load_no") > seen)
+_BEGUN, _DONE = "begun", "done"
+
+
+@contextmanager
+def trades_unseen_by(derived: Table, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The trades of the loads that ``derived`` does not reflect yet, for the body to work in.
+
+    The files of earlier loads are neither listed nor opened.
+    """
+    markers = warehouse.progress_path(derived.layout.name)
+    files = FileSystem(warehouse.spark, markers)
+    marked, _, state = max(files.names_in(markers), default="").partition("-")
+    if not derived.exists():
+        seen = None
+    else:
+        seen = int(marked) if state == _DONE else derived.high_water_mark("load_no")
+
+    trades = warehouse.open(TRADES)
+    marker = f"{markers}/{max(trades.stored_loads(), default=0):012}"
+    files.touch(f"{marker}-{_BEGUN}")
+    with scratch_scope():
+        yield trades.read() if seen is None else trades.read_loads_after(seen)
+    files.touch(f"{marker}-{_DONE}")
 
 
 def accumulate(derived: Table, delta: DataFrame, **combine: Callable[[str], Column]) -> None:

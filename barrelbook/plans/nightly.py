@@ -1,5 +1,6 @@
 """The nightly run: every load, view and report in order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -29,16 +30,22 @@ class NightlyInputs:
     holiday_sheet: DataFrame
 
 
-def nightly_refresh(warehouse: Warehouse, inputs: NightlyInputs, as_of: date) -> DataFrame:
+def nightly_refresh(
+    warehouse: Warehouse,
+    inputs: NightlyInputs,
+    as_of: date,
+    load_trades: Callable[[Warehouse, DataFrame], object] = load_downloads,
+) -> DataFrame:
     """Bring the warehouse up to date, and return each published dataset's size and latest date.
 
     Every stage works out from the stored tables what is left for it to do. To resume a run that
-    stopped at any stage, run it again.
+    stopped at any stage, run it again. If ``trade_exports`` lists files rather than their rows,
+    ``load_trades`` is :func:`barrelbook.plans.trades.load_trade_files`.
     """
     calendar = refresh_roll_calendar(warehouse, inputs.bid_weeks, inputs.notice_sheet)
     refresh_holidays(warehouse, inputs.holiday_sheet)
     run_daily_prices(warehouse, inputs.settlement_exports, calendar, as_of)
-    load_downloads(warehouse, inputs.trade_exports)
+    load_trades(warehouse, inputs.trade_exports)
 
     tables = {layout.name: warehouse.read(layout) for layout in CORE_TABLES}
     views = register_views(tables["spot"], tables["settlements"], inputs.benchmark_prices)

@@ -15,7 +15,8 @@ from barrelbook.calendars.queries import roll_calendar
 from barrelbook.plans import calendars, database, index, reports, settlements, spot, trades, views
 from barrelbook.plans.nightly import NightlyInputs, nightly_refresh
 from barrelbook.prices.queries import prompt_settlements
-from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table, snapshot_warehouse
+from barrelbook.sources import sheets
+from barrelbook.sources.snapshot import DEFAULT_AS_OF, read_table, snapshot_warehouse, table_path
 from barrelbook.storage.scratch import materialize
 from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, TRADES, Warehouse
 from barrelbook.volumes.monthly import monthly_volume_by_market, monthly_volume_total
@@ -25,14 +26,14 @@ def roll_calendar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splice the historical bid windows and the notice sheet into the stored roll calendar."""
     return calendars.refresh_roll_calendar(
         Warehouse.scratch(spark),
-        read_table(spark, data_dir, "bid_weeks"),
-        read_table(spark, data_dir, "notice_sheet"),
+        sheets.scan_bid_windows(spark, table_path(data_dir, "bid_weeks")),
+        sheets.scan_notice_sheet(spark, table_path(data_dir, "notice_sheet")),
     )
 
 
 def holiday_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the holiday sheet into the stored table of full holidays and early closes."""
-    sheet = read_table(spark, data_dir, "holiday_sheet")
+    sheet = sheets.scan_holiday_sheet(spark, table_path(data_dir, "holiday_sheet"))
     return calendars.refresh_holidays(Warehouse.scratch(spark), sheet)
 
 
@@ -45,7 +46,7 @@ def index_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed settlement file and store which are fine, empty, bad or missing."""
     lines = read_table(spark, data_dir, "settlement_exports")
-    return settlements.publish_file_status(Warehouse.scratch(spark), lines)
+    return settlements.publish_file_status(Warehouse.scratch(spark), lines).drop("path")
 
 
 def settlement_first_load(
@@ -106,6 +107,17 @@ def spot_backfill(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return spot.backfill_spot(warehouse, calendar)
 
 
+def spot_calendar_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the spot table when published notice dates replace the estimated ones."""
+    warehouse = snapshot_warehouse(spark, data_dir)
+    bid_weeks = read_table(spark, data_dir, "bid_weeks")
+    notices = read_table(spark, data_dir, "notice_sheet")
+    estimated = calendars.refresh_roll_calendar(warehouse, bid_weeks, notices.limit(0))
+    spot.rebuild_spot(warehouse, estimated)
+    published = calendars.refresh_roll_calendar(warehouse, bid_weeks, notices)
+    return spot.restate_spot(warehouse, published)
+
+
 def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of each grade's outright price: its prompt differential plus the base price."""
     stored = read_table(spark, data_dir, "settlements")

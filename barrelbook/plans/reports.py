@@ -18,6 +18,7 @@ MONTHLY_VOLUMES = Layout(
     "monthly_volumes",
     schema(delivery_month=DATE, market=TEXT, trade_count=LONG, volume=DOUBLE, load_no=LONG),
     key=("delivery_month", "market"),
+    buckets=16,
 )
 
 
@@ -41,8 +42,8 @@ def export_both_reports(warehouse: Warehouse, volumes: DataFrame) -> dict[str, D
 def update_monthly_volumes(warehouse: Warehouse) -> DataFrame:
     """Merge the trades loaded since the last update into the stored volumes, and return them."""
     table = warehouse.open(MONTHLY_VOLUMES)
-    trades = trades_unseen_by(table, warehouse)
-    last_load = trades.agg(F.max("load_no")).scalar()
-    delta = monthly.monthly_volume_by_market(trades).withColumn("load_no", last_load)
-    accumulate(table, delta, trade_count=F.sum, volume=F.sum)
+    with trades_unseen_by(table, warehouse) as trades:
+        last_load = trades.agg(F.max("load_no")).scalar()
+        delta = monthly.monthly_volume_by_market(trades).withColumn("load_no", last_load)
+        accumulate(table, delta, trade_count=F.sum, volume=F.sum)
     return table.read()

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 FILE_STATUS = Layout(
     "settlement_file_status",
-    schema(file_date=DATE, fetched_at=EXCHANGE_TIME, status=TEXT, data_lines=LONG),
+    schema(file_date=DATE, fetched_at=EXCHANGE_TIME, path=TEXT, status=TEXT, data_lines=LONG),
 )
 
 

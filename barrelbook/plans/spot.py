@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from barrelbook.operators.keys import new_rows
 from barrelbook.plans.settlements import SettlementLoad, load_missing_days
-from barrelbook.prices.spot import spot_prices
-from barrelbook.storage.scratch import materialize
+from barrelbook.prices.spot import spot_changes, spot_prices
+from barrelbook.storage.scratch import materialize, store
 from barrelbook.storage.warehouse import SETTLEMENTS, SPOT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,22 @@ def backfill_spot(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
     return absent
 
 
+def restate_spot(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
+    """Bring spot into line with a changed calendar, and return what that changed.
+
+    The stored rows are compared with those that the calendar calls for, so it does not matter under
+    which calendar they were written, or whether an earlier attempt was stopped. Months without a
+    change are not rewritten.
+    """
+    spot = warehouse.open(SPOT)
+    due = spot_prices(warehouse.open(SETTLEMENTS).read(), calendar)
+    changes = store(spot_changes(spot.read(), due))
+    is_deleted = changes.rows.change == "deleted"
+    spot.amend(changes.rows.where(~is_deleted), removed=changes.rows.where(is_deleted))
+    log.info("spot: %d restated", changes.count)
+    return changes.rows
+
+
 def run_daily_prices(
     warehouse: Warehouse, lines: DataFrame, calendar: DataFrame, as_of: date
 ) -> tuple[SettlementLoad, SpotExtension]:

@@ -30,3 +30,33 @@ def settlements_with_prompt(settlements: DataFrame, calendar: DataFrame) -> Data
     return attach_prompt(settlements, calendar).select(
         *SETTLEMENT_KEY, "settlement_value", *PROMPT_COLUMNS, months_ahead.alias("months_ahead")
     )
+
+
+def spot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key that was ``deleted`` or ``inserted``, or ``updated`` in its calendar dates.
+
+    The row is the new one, or the old one if deleted, with ``old_notice_date`` and ``change``.
+    """
+    key = list(SETTLEMENT_KEY)
+    dates = F.struct("first_trade_date", "last_trade_date", "notice_date")
+    rest = F.struct(*(name for name in SPOT.names if name not in key))
+    before, after = (
+        rows.select(*key, rest.alias(side), dates.alias(f"{side}_dates"))
+        for side, rows in (("old", old), ("new", new))
+    )
+    change = (
+        F.when(F.col("new").isNull(), "deleted")
+        .when(F.col("old").isNull(), "inserted")
+        .otherwise("updated")
+    )
+    return (
+        before.join(after, key, "full")
+        .where(~F.col("old_dates").eqNullSafe(F.col("new_dates")))
+        .withColumn("shown", F.coalesce("new", "old"))
+        .select(
+            *key,
+            "shown.*",
+            F.col("old.notice_date").alias("old_notice_date"),
+            change.alias("change"),
+        )
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.calendars.queries import roll_calendar
 from barrelbook.feeds.index import cast_index_prices
-from barrelbook.feeds.queries import settlement_export_rows, trade_export_rows
+from barrelbook.feeds.queries import trade_export_rows
+from barrelbook.feeds.settlements import read_files
 from barrelbook.prices.queries import bid_window_index, prompt_settlements
 from barrelbook.quality import anomalies, reconciliation, restatement, revisions, rules
 from barrelbook.sources.snapshot import read_table
@@ -46,7 +47,8 @@ def stale_settlement_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price corrections that the first-write-wins load throws away."""
     settlements = read_table(spark, data_dir, "settlements")
-    return revisions.ignored_corrections(settlement_export_rows(spark, data_dir), settlements)
+    offers = read_files(read_table(spark, data_dir, "settlement_exports")).rows
+    return revisions.ignored_corrections(offers, settlements)
 
 
 def trades_vanished_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:

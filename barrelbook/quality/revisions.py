@@ -13,32 +13,44 @@ from barrelbook.schemas import EXCHANGE_TIME, SETTLEMENT_KEY
 
 def ignored_corrections(offers: DataFrame, settlements: DataFrame) -> DataFrame:
     """The typed settlement rows whose price differs from the one a load keeps for their key."""
-    offers = offers.where(all_present(*SETTLEMENT_KEY)).select(
-        *settlement_feed.FILE,
-        "line_no",
-        *SETTLEMENT_KEY,
-        F.col("settlement_value").alias("offered_value"),
+    offered = F.col("settlement_value")
+    return (
+        join_lookup(offers, contested_keys(offers, settlements), SETTLEMENT_KEY, "inner")
+        .where(~offered.eqNullSafe(F.col("kept_value")))
+        .select(
+            "file_date",
+            "fetched_at",
+            "line_no",
+            *SETTLEMENT_KEY,
+            "was_stored",
+            "kept_value",
+            offered.alias("offered_value"),
+            (offered - F.col("kept_value")).alias("difference"),
+        )
     )
+
+
+def contested_keys(offers: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The keys that are offered at any price other than their ``kept_value``."""
+    offers = offers.where(all_present(*SETTLEMENT_KEY))
     # Wrapped in a struct, a null price takes part in the minimum and maximum like any other.
-    offered = F.struct("offered_value")
+    offered = F.struct("settlement_value")
     per_key = offers.groupBy(*SETTLEMENT_KEY).agg(
-        F.min_by("offered_value", F.struct(*settlement_feed.ARRIVAL_ORDER)).alias("first_value"),
+        F.min_by("settlement_value", F.struct(*settlement_feed.ARRIVAL_ORDER)).alias("first_value"),
         (F.min(offered) != F.max(offered)).alias("offers_differ"),
     )
-    stored = settlements.select(*SETTLEMENT_KEY, F.struct("settlement_value").alias("stored"))
+    # One narrow row per offered day, which keeps the rest of the history out of the shuffle.
+    days = F.broadcast(offers.select("settlement_date").distinct())
+    stored = settlements.join(days, "settlement_date", "left_semi").select(
+        *SETTLEMENT_KEY, F.struct("settlement_value").alias("stored")
+    )
     was_stored = F.col("stored").isNotNull()
     kept = F.when(was_stored, F.col("stored.settlement_value")).otherwise(F.col("first_value"))
-    contested = (
+    return (
         per_key.join(stored, list(SETTLEMENT_KEY), "left")
         .where(F.col("offers_differ") | ~kept.eqNullSafe(F.col("first_value")))
         .select(*SETTLEMENT_KEY, was_stored.alias("was_stored"), kept.alias("kept_value"))
     )
-    return (
-        join_lookup(offers, contested, SETTLEMENT_KEY, "inner")
-        .where(~F.col("offered_value").eqNullSafe(F.col("kept_value")))
-        .select(*offers.columns[:-1], "was_stored", "kept_value", "offered_value")
-        .withColumn("difference", F.col("offered_value") - F.col("kept_value"))
-    )
 
 
 def pending_corrections(offers: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -55,6 +55,8 @@ TRADES = schema(
     direct_drive=TEXT,
 )
 
+TRADE_PARTIES = schema(ref_id=LONG, seller_id=LONG, buyer_id=LONG)
+
 ROLL_CALENDAR = schema(
     year=INT, delivery_month=DATE, first_trade_date=DATE, last_trade_date=DATE, notice_date=DATE
 )

@@ -1,36 +1,60 @@
-"""The hand-kept calendar sheets, saved as Parquet or as CSV with a header row.
+"""The hand-kept calendar sheets and the outside quotes, as Parquet or as CSV with a header row.
 
-CSV columns are taken in the order of the declared schema, whatever the header calls them.
+Columns are found by name, in any order. Letter case does not matter, and a blank may stand for an
+underscore. Further columns are ignored. A column that is absent, or named twice, fails the job.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barrelbook import schemas
 
+# Shorter headings under which the exchange publishes some columns.
+_OTHER_HEADINGS = {
+    "year": "sheet_year",
+    "first_trade": "first_trade_date",
+    "last_trade": "last_trade_date",
+}
+
 
 def scan_bid_windows(spark: SparkSession, path: str) -> DataFrame:
-    """Historical bid windows: delivery label, first trade date, last trade date."""
+    """Historical bid windows: ``bid_week``, ``start_date`` and ``end_date``."""
     return _scan_sheet(spark, path, schemas.BID_WEEKS)
 
 
 def scan_notice_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The published calendar: year, delivery month, first and last trade date, notice date."""
+    """The published calendar, with the columns of :data:`barrelbook.schemas.NOTICE_SHEET`."""
     return _scan_sheet(spark, path, schemas.NOTICE_SHEET)
 
 
 def scan_holiday_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Exchange holidays: year, name, observed day in words."""
+    """Exchange holidays: ``sheet_year``, ``holiday_name`` and ``observed_text``."""
     return _scan_sheet(spark, path, schemas.HOLIDAY_SHEET)
 
 
 def scan_benchmark_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Outside quotes: date, market, delivery period, value."""
+    """Outside quotes: ``price_date``, ``market``, ``delivery_period`` and ``quote_value``."""
     return _scan_sheet(spark, path, schemas.BENCHMARK_PRICES)
 
 
 def _scan_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    reader = spark.read.schema(schema)
     if path.rstrip("/").lower().endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', mode="FAILFAST")
-    return reader.parquet(path)
+        # The files of one sheet must agree on their header.
+        sheet = spark.read.csv(
+            path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
+        )
+    else:
+        sheet = spark.read.parquet(path)
+    names = [_stored_name(heading) for heading in sheet.columns]
+    if unclear := [name for name in schema.names if names.count(name) != 1]:
+        raise ValueError(f"{path} needs one column each for: {', '.join(unclear)}")
+    return sheet.select(
+        *(sheet[names.index(field.name)].cast(field.dataType).alias(field.name) for field in schema)
+    )
+
+
+def _stored_name(heading: str) -> str:
+    name = re.sub(r"\s+", "_", heading.strip().lower())
+    return _OTHER_HEADINGS.get(name, name)

@@ -14,6 +14,7 @@ DEFAULT_AS_OF = date(2024, 6, 1)
 TABLES = {
     "settlements": schemas.SETTLEMENTS,
     "trades": schemas.TRADES,
+    "trade_parties": schemas.TRADE_PARTIES,
     "settlement_exports": schemas.SETTLEMENT_EXPORTS,
     "trade_exports": schemas.TRADE_EXPORTS,
     "index_exports": schemas.INDEX_EXPORTS,
@@ -25,9 +26,14 @@ TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the snapshot lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the snapshot, which may be a single file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -32,6 +32,10 @@ class FileSystem:
         """The total size of the files under ``folder``."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
+    def modified(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+
     def touch(self, path: str) -> None:
         """Write an empty file."""
         self._hadoop.create(self._path(path)).close()

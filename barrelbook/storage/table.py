@@ -6,30 +6,38 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelbook.functions import ColumnOrName
 from barrelbook.operators import keys
-from barrelbook.schemas import DATE, schema
+from barrelbook.schemas import DATE, INT, schema
 from barrelbook.storage.files import FileSystem
 from barrelbook.storage.staging import Change, Mode, StagedFolder
 
 log = logging.getLogger(__name__)
 
+_LOAD = "load_no"
 _MONTH = "partition_month"
-_NULL_MONTH_FOLDER = f"{_MONTH}=__HIVE_DEFAULT_PARTITION__"
+_BUCKET = "partition_bucket"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key, and the column whose month partitions it, if any."""
+    """A table's name, columns and key, and how its rows are spread over folders.
+
+    From the outside in, there is a folder per ``load_no`` if ``by_load``, per month of the column
+    ``month_of``, and for each of so many hash ``buckets`` of the key.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     month_of: str | None = None
+    buckets: int = 0
+    by_load: bool = False
 
 
 class Table:
@@ -48,8 +56,10 @@ class Table:
         self._history = history
         self._files = FileSystem(spark, path)
         self._folder = StagedFolder(spark, path)
-        self._partitions = [_MONTH] if layout.month_of else []
-        self._stored_schema = schema(*layout.schema, **dict.fromkeys(self._partitions, DATE))
+        derived = {_MONTH: DATE} if layout.month_of else {}
+        derived |= {_BUCKET: INT} if layout.buckets else {}
+        self._partitions = [_LOAD, *derived] if layout.by_load else list(derived)
+        self._stored_schema = schema(*layout.schema, **derived)
 
     def exists(self) -> bool:
         """True once the table has been created or written to."""
@@ -58,13 +68,13 @@ class Table:
     def create(self) -> Self:
         """Write the empty table with its schema, unless the table exists."""
         if not self.exists():
-            folder = f"{self.path}/{_NULL_MONTH_FOLDER}" if self._partitions else self.path
-            self._no_rows().drop(_MONTH).write.parquet(folder)
+            folders = (f"{name}={_NULL_FOLDER}" for name in self._partitions)
+            self._no_rows().drop(*self._partitions).write.parquet("/".join([self.path, *folders]))
         return self
 
     def declare(self, name: str) -> None:
         """Enter the folder in Spark's catalog as the external table ``name``, or refresh that."""
-        partitioning = f"PARTITIONED BY ({_MONTH})" if self._partitions else ""
+        partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION :path",
@@ -83,33 +93,42 @@ class Table:
         """All rows. An absent table has none."""
         return self._read_where(F.lit(True))
 
-    def read_after(self, day: date) -> DataFrame:
-        """The rows dated strictly after ``day``. Earlier months are not opened."""
+    def read_after(self, day: date | Column) -> DataFrame:
+        """The rows dated strictly after the constant ``day``. Earlier months are not opened."""
         recent = F.col(_MONTH) >= F.trunc(F.lit(day), "month")
         return self._read_where(recent & (F.to_date(self.layout.month_of) > F.lit(day)))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the months and key range of ``rows``, and so all that share a key."""
+        """The stored rows in the folders and key range of ``rows``, so all that share a key."""
+        if self._history is None and not self.exists():
+            return self.read()
         return self._read_within(rows.agg(*self._reach()).first())
 
-    def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
-        self._require_no_history("streamed")
-        return self.spark.readStream.schema(self._stored_schema).parquet(self.path).drop(_MONTH)
+    def read_loads_after(self, number: int) -> DataFrame:
+        """The rows of the loads after ``number``. The folders of other loads are not listed."""
+        folders = [f"{self.path}/{_LOAD}={load}" for load in self.stored_loads() if load > number]
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        rows = reader.parquet(*folders) if folders else self._no_rows()
+        return rows.select(self.layout.schema.names)
+
+    def stored_loads(self) -> list[int]:
+        """The numbers of the loads that added rows to a table that is stored ``by_load``."""
+        return list(map(int, self._top_folders(_LOAD)))
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest stored value of ``column``; ``None`` for an empty or absent table.
 
         For the column that partitions the table, only the latest month is read.
         """
-        months = self._stored_months() if column == self.layout.month_of else []
+        months = self._top_folders(_MONTH) if column == self.layout.month_of else []
         recent = F.col(_MONTH) >= max(months) if months else F.lit(True)
         return self._read_where(recent).agg(F.max(column)).first()[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` without looking at their keys, and return how many there were."""
-        change = self._stage(rows, Mode.APPEND)
-        added = self._scan(change.output).count()
+        written = Observation()
+        change = self._stage(rows, Mode.APPEND, written)
+        added = written.get["rows"]
         if added:
             self._folder.commit(change)
         else:
@@ -146,10 +165,10 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, over any stored rows with their keys.
 
-        Only the months that ``rows`` fall in are rewritten.
+        Only the months and buckets that ``rows`` fall in are rewritten.
         """
         self._require_no_history("updated")
-        if self._partitions and self.layout.month_of not in self.layout.key:
+        if self.layout.by_load or self.layout.month_of not in (None, *self.layout.key):
             raise ValueError(f"an update could move a row of {self.layout.name} to another month")
         if not self.exists():
             self.replace(rows.hint("rebalance", *self.layout.key))
@@ -158,13 +177,35 @@ class Table:
         try:
             batch = rows.agg(F.count("*").alias("size"), *self._reach()).first()
             if batch.size:
-                months = self._read_where(self._in_months(batch))
-                merged = keys.new_rows(months, rows, self.layout.key).unionByName(rows)
+                touched = self._read_where(self._in_folders(batch))
+                merged = keys.new_rows(touched, rows, self.layout.key).unionByName(rows)
                 mode = Mode.REPLACE_PARTITIONS if self._partitions else Mode.REPLACE_ALL
                 self._folder.commit(self._stage(merged.hint("rebalance", *self.layout.key), mode))
         finally:
             rows.unpersist()
 
+    def amend(self, rows: DataFrame, removed: DataFrame) -> None:
+        """Store ``rows`` over any with their keys, and take out the keys of ``removed``, at once.
+
+        Only the months that either falls in are rewritten, so the month must be part of the key.
+        """
+        self._require_no_history("amended")
+        key = list(self.layout.key)
+        if self._partitions != [_MONTH] or self.layout.month_of not in key:
+            raise ValueError(f"{self.layout.name} is not stored by the month of its key")
+        changed = rows.select(key).union(removed.select(key))
+        reach = changed.agg(*self._reach()).first()
+        if not reach.months:
+            return
+        untouched = keys.new_rows(self._read_where(self._in_folders(reach)), changed, key)
+        merged = untouched.unionByName(rows.select(untouched.columns))
+        change = self._stage(merged, Mode.REPLACE_PARTITIONS)
+        # A month that loses all its rows still needs a folder to take the place of its old one.
+        for folder in (f"{change.output}/{_MONTH}={month}" for month in reach.months):
+            if not self._files.exists(folder):
+                self._no_rows().drop(_MONTH).write.parquet(folder)
+        self._folder.commit(change)
+
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table. The old rows stay if computing the new ones fails."""
         self._require_no_history("replaced")
@@ -185,39 +226,48 @@ class Table:
         rows = self._scan(self.path) if self.exists() else self._no_rows()
         if self._history is not None:
             rows = rows.unionByName(self._as_stored(self._history))
-        return rows.where(condition).drop(_MONTH)
+        return rows.where(condition).select(self.layout.schema.names)
 
     def _month(self) -> Column:
         return F.trunc(F.to_date(self.layout.month_of), "month")
 
-    def _stored_months(self) -> list[str]:
-        folders = set(self._files.names_in(self.path)) - {_NULL_MONTH_FOLDER}
-        named = (folder.partition("=") for folder in folders)
-        return [month for column, _, month in named if column == _MONTH]
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.layout.key), F.lit(self.layout.buckets))
+
+    def _top_folders(self, column: str) -> list[str]:
+        named = (folder.partition("=") for folder in self._files.names_in(self.path))
+        return [value for name, _, value in named if name == column and value != _NULL_FOLDER]
 
     def _reach(self) -> list[Column]:
         """Aggregates that say where in the table a batch's keys can be."""
         reach = keys.key_bounds(self.layout.key)
         if self.layout.month_of in self.layout.key:
             reach.append(F.collect_set(self._month()).cast("array<string>").alias("months"))
+        if self.layout.buckets:
+            reach.append(F.collect_set(self._bucket()).alias("buckets"))
         return reach
 
-    def _in_months(self, reach: Row) -> Column:
-        return F.col(_MONTH).isin(reach.months) if "months" in reach else F.lit(True)
+    def _in_folders(self, reach: Row) -> Column:
+        in_months = F.col(_MONTH).isin(reach.months) if "months" in reach else F.lit(True)
+        return in_months & F.col(_BUCKET).isin(reach.buckets) if "buckets" in reach else in_months
 
     def _read_within(self, reach: Row) -> DataFrame:
-        return keys.within_bounds(self._read_where(self._in_months(reach)), self.layout.key, reach)
+        return keys.within_bounds(self._read_where(self._in_folders(reach)), self.layout.key, reach)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's own columns in order; any that ``rows`` lacks are null."""
         rows = rows.to(self.layout.schema)
-        return rows.withColumn(_MONTH, self._month()) if self._partitions else rows
+        if self.layout.month_of:
+            rows = rows.withColumn(_MONTH, self._month())
+        return rows.withColumn(_BUCKET, self._bucket()) if self.layout.buckets else rows
 
-    def _stage(self, rows: DataFrame, mode: Mode) -> Change:
+    def _stage(self, rows: DataFrame, mode: Mode, written: Observation | None = None) -> Change:
         rows = self._as_stored(rows)
         if self._partitions:
-            # Rebalancing gathers each month into few files but splits a month that is too large.
-            rows = rows.hint("rebalance", _MONTH)
+            # Rebalancing gathers each folder into few files but splits one that is too large.
+            rows = rows.hint("rebalance", *self._partitions)
+        if written:
+            rows = rows.observe(written, F.count("*").alias("rows"))
         if self.layout.key:
             # Files sorted by key have tight statistics, which lets a key range skip row groups.
             rows = rows.sortWithinPartitions(*self._partitions, *self.layout.key)

@@ -5,12 +5,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook import schemas
-from barrelbook.schemas import EXCHANGE_TIME, LONG, SETTLEMENT_KEY, TRADE_KEY, schema
+from barrelbook.schemas import EXCHANGE_TIME, LONG, SETTLEMENT_KEY, TEXT, TRADE_KEY, schema
 from barrelbook.storage.files import FileSystem
 from barrelbook.storage.scratch import scratch_path
 from barrelbook.storage.table import Layout, Table
 
-# ``fetched_at`` and ``exported_at`` say which file a row came from; imported history has neither.
+# ``fetched_at``, ``exported_at`` and ``path`` say which file a row came from, if not from history.
 SETTLEMENTS = Layout(
     "settlements",
     schema(*schemas.SETTLEMENTS, fetched_at=EXCHANGE_TIME),
@@ -21,9 +21,10 @@ SETTLEMENTS = Layout(
 # History that is kept elsewhere is load 0.
 TRADES = Layout(
     "trades",
-    schema(*schemas.TRADES, exported_at=EXCHANGE_TIME, load_no=LONG),
+    schema(*schemas.TRADES, exported_at=EXCHANGE_TIME, path=TEXT, load_no=LONG),
     key=TRADE_KEY,
     month_of="trade_ts",
+    by_load=True,
 )
 SPOT = Layout("spot", schemas.SPOT, key=SETTLEMENT_KEY, month_of="settlement_date")
 ROLL_CALENDAR = Layout("roll_calendar", schemas.ROLL_CALENDAR)
@@ -73,7 +74,7 @@ class Warehouse:
         return f"{self.root}/exports/{name}"
 
     def progress_path(self, stream: str) -> str:
-        """The folder in which a stream records what it has consumed."""
+        """The folder in which a stream or a derived table records what it has consumed."""
         return f"{self.root}/progress/{stream}"
 
     def _table(self, layout: Layout) -> Table:

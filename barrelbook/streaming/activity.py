@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barrelbook.functions.dates import clock_slot, interval
 from barrelbook.functions.quantities import barrels, is_measurable
 from barrelbook.functions.statistics import sum_where
+from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import all_present
 from barrelbook.plans.incremental import accumulate, trades_unseen_by
 from barrelbook.schemas import DOUBLE, EXCHANGE_TIME, LONG, PRICE, TEXT, schema
-from barrelbook.storage.scratch import materialize
-from barrelbook.storage.table import Layout
+from barrelbook.storage.scratch import materialize, store
+from barrelbook.storage.table import Layout, Table
 from barrelbook.storage.warehouse import Warehouse
 
 _TALLY_TYPES = {"trade_count": LONG, "low_price": PRICE, "high_price": PRICE}
@@ -24,27 +25,28 @@ HOURLY_ACTIVITY = Layout(
     key=("hour_start", "market"),
     month_of="hour_start",
 )
-# An upsert cannot delete, so a burst that an earlier one swallows stays on with no ``trade_count``.
+# Bursts are stored by their end, so that those which ended long ago need not be opened. An upsert
+# cannot delete, so the row of a burst that goes on to a later end stays with no ``trade_count``.
 BURSTS = Layout(
     "trading_bursts",
     schema(
         market=TEXT, first_ts=EXCHANGE_TIME, last_ts=EXCHANGE_TIME, **_TALLY_TYPES, load_no=LONG
     ),
-    key=("first_ts", "market"),
-    month_of="first_ts",
+    key=("last_ts", "market"),
+    month_of="last_ts",
 )
 
 
 def update_hourly_activity(warehouse: Warehouse) -> None:
     """Add the newly loaded trades to their market and hour's count, price range and barrels."""
     table = warehouse.open(HOURLY_ACTIVITY)
-    hours = (
-        trades_unseen_by(table, warehouse)
-        .where(all_present("market", "trade_ts"))
-        .groupBy("market", clock_slot("trade_ts", 60).alias("hour_start"))
-        .agg(*_tallies(), sum_where(is_measurable(), barrels()).alias("barrels"))
-    )
-    accumulate(table, hours, **_COMBINE_TALLIES, barrels=F.sum)
+    with trades_unseen_by(table, warehouse) as trades:
+        hours = (
+            trades.where(all_present("market", "trade_ts"))
+            .groupBy("market", clock_slot("trade_ts", 60).alias("hour_start"))
+            .agg(*_tallies(), sum_where(is_measurable(), barrels()).alias("barrels"))
+        )
+        accumulate(table, hours, **_COMBINE_TALLIES, barrels=F.sum)
 
 
 def update_bursts(warehouse: Warehouse, pause_minutes: int = 10) -> None:
@@ -55,43 +57,62 @@ def update_bursts(warehouse: Warehouse, pause_minutes: int = 10) -> None:
     """
     table = warehouse.open(BURSTS)
     pause = interval(timedelta(minutes=pause_minutes))
-    trades = trades_unseen_by(table, warehouse).where(all_present("market", "trade_ts"))
-    slots = trades.groupBy("market", clock_slot("trade_ts", pause_minutes).alias("slot")).agg(
-        F.min("trade_ts").alias("first_ts"), F.max("trade_ts").alias("last_ts"), *_tallies()
+    with trades_unseen_by(table, warehouse) as trades:
+        slots = (
+            trades.where(all_present("market", "trade_ts"))
+            .groupBy("market", clock_slot("trade_ts", pause_minutes).alias("slot"))
+            .agg(
+                F.min("trade_ts").alias("first_ts"), F.max("trade_ts").alias("last_ts"), *_tallies()
+            )
+        )
+        table.upsert(_merge_bursts(_bursts_in_reach(table, slots, pause), slots, pause))
+
+
+def hourly_activity(warehouse: Warehouse) -> DataFrame:
+    """The stored activity of each market and hour."""
+    return warehouse.read(HOURLY_ACTIVITY).drop("load_no")
+
+
+def trading_bursts(warehouse: Warehouse) -> DataFrame:
+    """The stored bursts as they now stand."""
+    return _live(warehouse.read(BURSTS)).drop("load_no")
+
+
+def _bursts_in_reach(table: Table, slots: DataFrame, pause: Column) -> DataFrame:
+    """The stored bursts that lie within a pause of their own market's span of new trades."""
+    if not table.exists():
+        return table.read()
+    spans = store(
+        slots.groupBy("market").agg(
+            (F.min("first_ts") - pause).alias("since"), (F.max("last_ts") + pause).alias("until")
+        ),
+        F.unix_date(F.to_date(F.min("since"))).alias("first_day"),
     )
-    within_reach = F.col("last_ts") >= trades.agg(F.min("trade_ts") - pause).scalar()
-    stored = _live(table.read()).where(within_reach)
+    recent = _live(table.read_after(F.date_from_unix_date(F.lit(spans.totals["first_day"]) - 1)))
+    overlaps = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
+    return join_lookup(recent, spans, ["market"], "inner").where(overlaps).select(recent.columns)
+
 
+def _merge_bursts(stored: DataFrame, slots: DataFrame, pause: Column) -> DataFrame:
+    """The bursts that the new slots make or change, and a blank row for each that they absorb."""
     in_time = Window.partitionBy("market").orderBy("first_ts", "last_ts")
     active_until = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("first_ts") <= active_until + pause, None).otherwise(F.col("first_ts"))
-    pieces = materialize(
+    changed = materialize(
         stored.unionByName(slots, allowMissingColumns=True)
         .withColumn("opening", opening)
         .withColumn("burst_start", F.max("opening").over(in_time))
-    )
-
-    changed = (
-        pieces.groupBy("market", F.col("burst_start").alias("first_ts"))
+        .groupBy("market", F.col("burst_start").alias("first_ts"))
         .agg(
             F.max("last_ts").alias("last_ts"),
             F.count("slot").alias("new_slots"),
+            F.collect_list(F.when(F.col("slot").isNull(), F.col("last_ts"))).alias("old_ends"),
             *(combine(name).alias(name) for name, combine in _COMBINE_TALLIES.items()),
         )
         .where(F.col("new_slots") > 0)
     )
-    swallowed = pieces.where(F.col("slot").isNull() & (F.col("first_ts") > F.col("burst_start")))
-    table.upsert(changed.unionByName(swallowed.select(*BURSTS.key), allowMissingColumns=True))
-
-
-def hourly_activity(warehouse: Warehouse) -> DataFrame:
-    """The stored activity of each market and hour."""
-    return warehouse.read(HOURLY_ACTIVITY).drop("load_no")
-
-
-def trading_bursts(warehouse: Warehouse) -> DataFrame:
-    """The stored bursts as they now stand."""
-    return _live(warehouse.read(BURSTS)).drop("load_no")
+    outdated = F.explode(F.array_remove("old_ends", F.col("last_ts"))).alias("last_ts")
+    return changed.unionByName(changed.select("market", outdated), allowMissingColumns=True)
 
 
 def _live(bursts: DataFrame) -> DataFrame:

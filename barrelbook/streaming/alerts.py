@@ -33,6 +33,7 @@ ALERT_STATE = Layout(
     "discount_alert_state",
     schema(market=TEXT, instrument=TEXT, armed=BOOLEAN, alerts=INT, load_no=LONG),
     key=CONTRACT,
+    buckets=16,
 )
 
 # Trades count in the order they became known, so a late one never withdraws an alert.
@@ -50,16 +51,16 @@ def update_alerts(
     """
     state = warehouse.open(ALERT_STATE)
     price = F.col("price")
-    signals = (
-        trades_unseen_by(state, warehouse)
-        .where(is_differential() & all_present("instrument", "trade_ts"))
-        .where((price <= threshold) | (price > threshold + recovery))
-        .select(*CONTRACT, *_AS_LEARNT, price, (price > threshold).alias("arms"))
-    )
-    before = state.read().drop("load_no")
-    alerts = _new_alerts(signals, before)
-    warehouse.open(ALERTS).insert_new(alerts)
-    state.upsert(_state_after(signals, alerts, before))
+    with trades_unseen_by(state, warehouse) as trades:
+        signals = (
+            trades.where(is_differential() & all_present("instrument", "trade_ts"))
+            .where((price <= threshold) | (price > threshold + recovery))
+            .select(*CONTRACT, *_AS_LEARNT, price, (price > threshold).alias("arms"))
+        )
+        before = state.read_around(signals).drop("load_no")
+        alerts = _new_alerts(signals, before)
+        warehouse.open(ALERTS).insert_new(alerts)
+        state.upsert(_state_after(signals, alerts, before))
 
 
 def _new_alerts(signals: DataFrame, before: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def _new_alerts(signals: DataFrame, before: DataFrame) -> DataFrame:
     was_armed = F.coalesce("previous_arms", "armed", F.lit(True))
     raised = materialize(join_lookup(falls, before, CONTRACT).where(was_armed))
     numbered = with_row_number(raised, CONTRACT, _AS_LEARNT, "alert_no")
-    return numbered.withColumn("alert_no", F.coalesce("alerts", F.lit(0)) + F.col("alert_no"))
+    alert_no = F.coalesce("alerts", F.lit(0)) + F.col("alert_no")
+    return materialize(numbered.withColumn("alert_no", alert_no))
 
 
 def _state_after(signals: DataFrame, alerts: DataFrame, before: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ PRICE_BOARD = Layout(
         price_change=PRICE_CHANGE,
     ),
     key=CONTRACT,
+    buckets=16,
 )
 
 
@@ -116,7 +117,7 @@ def update_price_board(warehouse: Warehouse, rows: DataFrame) -> None:
         )
         for slot in ("latest", "previous")
     )
-    held = board.read().select(*CONTRACT, F.inline(F.array(*days_held)))
+    held = board.read_around(rows).select(*CONTRACT, F.inline(F.array(*days_held)))
     # Rows from the board have no arrival time, which orders them before any new row.
     quotes = rows.select(*held.columns, *ARRIVAL_ORDER).unionByName(held, allowMissingColumns=True)
     days = first_row_per_key(quotes.dropna(subset=held.columns), SETTLEMENT_KEY, ARRIVAL_ORDER)

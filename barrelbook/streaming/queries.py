@@ -1,9 +1,13 @@
 """The streams, each run over what has landed in a snapshot, into a fresh scratch warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.calendars.queries import roll_calendar
+from barrelbook.plans.reports import MONTHLY_VOLUMES, update_monthly_volumes
 from barrelbook.plans.spot import rebuild_spot
+from barrelbook.plans.trades import insert_trades
 from barrelbook.sources.landing import Feed
 from barrelbook.sources.snapshot import snapshot_warehouse, stream_table
 from barrelbook.storage.warehouse import ROLL_CALENDAR, SPOT, TRADES, Warehouse
@@ -14,15 +18,14 @@ def stream_trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the trade downloads and store each trade exactly once."""
     warehouse = Warehouse.scratch(spark)
     trades.stream_trades(warehouse, _downloads(spark, data_dir))
-    return warehouse.read(TRADES).drop("load_no")
+    return warehouse.read(TRADES).drop("path", "load_no")
 
 
 def stream_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the barrels per day of each delivery month and market current as downloads land."""
     warehouse = Warehouse.scratch(spark)
-    trades.stream_trades(warehouse, _downloads(spark, data_dir))
-    trades.stream_running_volumes(warehouse)
-    return warehouse.read(trades.RUNNING_VOLUMES)
+    trades.stream_trades(warehouse, _downloads(spark, data_dir), [update_monthly_volumes])
+    return warehouse.read(MONTHLY_VOLUMES).drop("load_no")
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +45,9 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_discount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once when a contract falls to a steep discount, and again only after it recovers."""
     warehouse = Warehouse.scratch(spark)
-    downloads, by_download = _downloads(spark, data_dir), ("exported_at", "ingest_seq")
-    trades.stream_trades(warehouse, downloads, [alerts.update_alerts], order=by_download)
+    by_download = partial(insert_trades, order=("exported_at", "ingest_seq"))
+    downloads = _downloads(spark, data_dir)
+    trades.stream_trades(warehouse, downloads, [alerts.update_alerts], load=by_download)
     return warehouse.read(alerts.ALERTS)
 
 

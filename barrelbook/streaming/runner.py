@@ -5,19 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from barrelbook.sources.landing import Feed
+from barrelbook.storage.scratch import scratch_scope
 
 
-def drain(
-    feed: Feed, progress_path: str, handle: Callable[[DataFrame], object], mode: str = "append"
-) -> None:
+def drain(feed: Feed, progress_path: str, handle: Callable[[DataFrame], object]) -> None:
     """Pass each batch not yet recorded under ``progress_path`` to ``handle``, then stop.
 
     A batch is recorded only after ``handle`` returns, so one that was interrupted is handed over
-    again and ``handle`` must tolerate that.
+    again and ``handle`` must tolerate that. Its source is scanned once however often ``handle``
+    reads it, and its scratch tables are released when it ends.
     """
+
+    def process(batch: DataFrame, _: int) -> None:
+        try:
+            with scratch_scope():
+                handle(feed.prepare(batch.persist()))
+        finally:
+            batch.unpersist()
+
     query = (
-        feed.stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle(feed.to_exports(batch)))
+        feed.stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", progress_path)
         .trigger(availableNow=True)
         .start()

@@ -1,57 +1,30 @@
-"""The trade stream, and the running volume report that follows it."""
+"""The trade stream."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barrelbook.feeds.trades import ARRIVAL_ORDER
-from barrelbook.functions.quantities import delivery_months
 from barrelbook.plans.trades import insert_trades
-from barrelbook.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from barrelbook.sources.landing import Feed
-from barrelbook.storage.table import Layout
 from barrelbook.storage.warehouse import TRADES, Warehouse
 from barrelbook.streaming.runner import drain
-from barrelbook.volumes.monthly import allocate_to_months, reportable, reported_rate
-
-RUNNING_VOLUMES = Layout(
-    "running_volumes",
-    schema(delivery_month=DATE, market=TEXT, trade_count=LONG, volume=DOUBLE),
-    key=("delivery_month", "market"),
-)
 
 
 def stream_trades(
     warehouse: Warehouse,
     downloads: Feed,
     monitors: Sequence[Callable[[Warehouse], object]] = (),
-    order: Sequence[str] = ARRIVAL_ORDER,
+    load: Callable[[Warehouse, DataFrame], object] = insert_trades,
 ) -> None:
-    """Store each landed trade once, and update the ``monitors`` after every batch."""
+    """Store each landed trade once, and update the ``monitors`` after every batch.
+
+    By default the batches are rows of ``trade_exports``. For a feed of files, ``load`` is
+    :func:`barrelbook.plans.trades.load_trade_files`, which sets damaged ones aside.
+    """
 
-    def handle(exports: DataFrame) -> None:
-        insert_trades(warehouse, exports, order)
+    def handle(batch: DataFrame) -> None:
+        load(warehouse, batch)
         for update in monitors:
             update(warehouse)
 
     drain(downloads, warehouse.progress_path(TRADES.name), handle)
-
-
-def stream_running_volumes(warehouse: Warehouse) -> None:
-    """Follow the trade table and keep the barrels per day of each month and market current.
-
-    The totals are few and small, so they live in Spark's state store. Each batch yields the new
-    value of the totals it changed, and writing such a value twice does no harm.
-    """
-    trades = reportable(warehouse.open(TRADES).create().read_stream())
-    rates = trades.where(F.col("market").isNotNull()).select(
-        "market", reported_rate().alias("rate"), *delivery_months()
-    )
-    totals = (
-        allocate_to_months(rates)
-        .groupBy(*RUNNING_VOLUMES.key)
-        .agg(F.count("*").alias("trade_count"), F.sum("rate").alias("volume"))
-    )
-    report = warehouse.open(RUNNING_VOLUMES)
-    drain(Feed(totals), warehouse.progress_path(RUNNING_VOLUMES.name), report.upsert, mode="update")

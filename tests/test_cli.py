@@ -7,7 +7,7 @@ import pytest
 
 from barrelbook.catalog import named_queries
 from barrelbook.cli import main
-from barrelbook.sources.landing import TRADE_HEADER
+from barrelbook.feeds.trades import HEADINGS
 from barrelbook.storage.warehouse import SPOT, TRADES, Warehouse
 from barrelbook.streaming.alerts import ALERTS
 from tests.support import assert_rows, settlement_file
@@ -22,12 +22,18 @@ def run(spark, tmp_path):
     lines = settlement_file("2024-04-03", "2024-04-04", ("CS", 80), ("HVY", -15.5))
     files = {
         "settlement-files/2024-04-03.csv": [text for *_, text in lines],
-        "trade-downloads/trades.csv": [",".join(TRADE_HEADER), TRADE],
-        "bid-weeks.csv": ["Window,From,To", "April 2024 Delivery,3/1/2024,3/13/2024"],
-        "notice-sheet.csv": ["Y,M,F,L,N", "2024,2024-05-01,2024-04-01,2024-04-12,2024-04-15"],
-        "holiday-sheet.csv": ["Year,Name,Day", '2024,Frost Day,"Monday, January 1, 2024"'],
+        "trade-downloads/trades.csv": [",".join(HEADINGS.values()), TRADE],
+        "bid-weeks.csv": ["Bid Week,Start Date,End Date", "April 2024 Delivery,3/1/2024,3/13/2024"],
+        "notice-sheet.csv": [
+            "Year,Delivery Month,First Trade,Last Trade,Notice Date",
+            "2024,2024-05-01,2024-04-01,2024-04-12,2024-04-15",
+        ],
+        "holiday-sheet.csv": [
+            "Year,Holiday Name,Observed Text",
+            '2024,Frost Day,"Monday, January 1, 2024"',
+        ],
         "benchmarks.csv": [
-            "Date,Market,Period,Value",
+            "price_date,market,delivery_period,quote_value",
             '2024-04-03,"Cushing, Ok",Spot Price FOB,81',
             "2024-04-03,Europe Brent,Spot Price FOB,85",
         ],

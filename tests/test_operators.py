@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelbook.operators.graphs import connected_components
-from barrelbook.operators.joins import join_latest, join_lookup
+from barrelbook.operators.joins import join_latest, join_lookup, select_numbered
 from barrelbook.operators.keys import first_row_per_key, nulls_last
-from barrelbook.operators.ordering import with_previous, with_row_number
+from barrelbook.operators.ordering import with_previous, with_row_number, with_running_total
 from barrelbook.operators.quantiles import exact_median, weighted_quantiles
 from barrelbook.operators.series import with_exponential_mean, with_run_number
 from barrelbook.operators.skew import hot_buckets
@@ -149,7 +149,9 @@ def test_medians_and_weighted_quantiles_are_exact(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("settings", ["spark", "strained"])
+def test_components_of_a_long_chain_a_star_and_a_cycle(request, settings):
+    spark = request.getfixturevalue(settings)
     chain, star, cycle = range(300), range(1000, 1200), range(2000, 2003)
     edges = [*zip(chain, chain[1:]), *((star[50], leaf) for leaf in star), (9999, 9999)]
     edges += [*zip(cycle, [*cycle[1:], cycle[0]])] * 2
@@ -158,3 +160,31 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(star), set(cycle)]
     assert all(label in nodes for label, nodes in members.items())
+
+
+def test_running_totals_carry_across_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = [(max(n - 300, 0) // 7, n, n % 5) for n in range(400)]
+    expected = [
+        (key, n, value, sum(v for k, m, v in records if k == key and m <= n))
+        for key, n, value in records
+    ]
+    rows = frame(session, "key int, n int, value long", records)
+    assert_rows(with_running_total(rows, ["key"], ["n"], "value", "total"), expected)
+
+
+def test_a_lookup_of_many_rows_is_not_broadcast_however_well_it_packs(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Broadcast" in plan_of(join_lookup(session.range(9), session.range(1000), ["id"]))
+    assert "Broadcast" not in plan_of(join_lookup(session.range(9), session.range(600_000), ["id"]))
+
+
+def test_rows_that_are_not_chosen_stop_before_the_shuffle(strained):
+    # The last number shares its bit with a chosen one.
+    rows = frame(strained, "n long", [(n,) for n in (*range(-200, 200), 2**27 + 7)])
+    chosen = [(n,) for n in range(-196, 200, 7)]
+    selected = select_numbered(rows, frame(strained, "n long", chosen), "n")
+    assert "BroadcastHashJoin" in plan_of(selected).partition("Exchange hashpartitioning")[2]
+    assert_rows(selected, chosen)

@@ -122,6 +122,53 @@ def test_corrections_are_merged_once(stocked, lines):
     assert stocked.read(SETTLEMENTS).count() == 6
 
 
+def test_a_stopped_restatement_is_completed_and_spares_other_months(spark, warehouse, calendar):
+    quotes = [
+        ("2024-02-05", "HVY", "May-24", -9, "2024-05-01"),
+        ("2024-03-05", "HVY", "May-24", -10, "2024-05-01"),
+        ("2024-03-05", "HVY", "Apr-24", -11, "2024-04-01"),
+        ("2024-04-02", "HVY", "May-24", -12, "2024-05-01"),
+    ]
+    settlements.import_settlements(warehouse, frame(spark, schemas.SETTLEMENTS, quotes))
+    spot.rebuild_spot(warehouse, calendar)
+    april_files = set(Path(warehouse.root).glob("spot/*=2024-04-01/*"))
+    april = (2024, "2024-04-01", "2024-03-01", "2024-03-13", "2024-03-14")
+    corrected = frame(spark, schemas.ROLL_CALENDAR, [april, MAY])
+    with stopping(FileSystem, "move", when=lambda _, source, target: "2024-03" in target):
+        spot.restate_spot(warehouse, corrected)
+    assert spot.restate_spot(warehouse, corrected).isEmpty()
+    restated = [("2024-03-05", "HVY", -11), ("2024-04-02", "HVY", -12)]
+    assert_rows(prices(warehouse.read(SPOT)), restated)
+    assert april_files and april_files == set(Path(warehouse.root).glob("spot/*=2024-04-01/*"))
+
+
+def test_trading_days_count_down_to_the_close_of_the_bid_window(spark, warehouse):
+    sheet = [(2024, "2024-05-01", "2024-04-04", "2024-04-09", "2024-04-11")]
+    closures = [
+        (2024, "Thaw Eve (early close)", "Friday, April 5, 2024"),
+        (2024, "Thaw Day (early close)", "Monday, April 8, 2024"),
+        (2024, "Thaw Day", "Monday, April 8, 2024"),
+    ]
+    days = calendars.refresh_trading_days(
+        warehouse,
+        frame(spark, schemas.BID_WEEKS, []),
+        frame(spark, schemas.NOTICE_SHEET, sheet),
+        frame(spark, schemas.HOLIDAY_SHEET, closures),
+    )
+    assert_rows(
+        days.select(F.day("calendar_date"), "day_type", "in_bid_window", "trading_days_left"),
+        [
+            (4, "open", True, 3),
+            (5, "early_close", True, 2),
+            (6, "weekend", True, 1),
+            (7, "weekend", True, 1),
+            (8, "holiday", True, 1),
+            (9, "open", True, 1),
+            (10, "open", False, 0),
+        ],
+    )
+
+
 def test_a_typo_in_a_sheet_keeps_the_old_table(spark, warehouse):
     sheet = frame(spark, schemas.NOTICE_SHEET, [MAY])
     holidays = frame(spark, schemas.HOLIDAY_SHEET, [(2024, "Frost Day", "Monday, January 1, 2024")])
@@ -143,11 +190,11 @@ def test_downloads_load_in_pieces_and_are_done_only_once_stored(spark, warehouse
     trades.import_trades(warehouse, read_table(spark, odd_dir, "trades"))
     with writing(TRADES):
         trades.load_downloads(warehouse, exports)
-    assert trades.loaded_downloads(warehouse) == []
+    assert warehouse.read(trades.LOADED_DOWNLOADS).isEmpty()
 
     trades.load_downloads(warehouse, exports.where(F.col("ingest_seq") < 900))
     trades.load_downloads(warehouse, exports.where(F.col("ingest_seq") >= 900))
-    assert len(trades.loaded_downloads(warehouse)) == 4
+    assert warehouse.read(trades.LOADED_DOWNLOADS).select("exported_at").distinct().count() == 4
     assert trades.load_downloads(warehouse, exports).added == 0
     stored = warehouse.read(TRADES).select(schemas.TRADES.names)
     assert_matches_spec(stored, odd_dir, "loaded_trades")
@@ -158,7 +205,7 @@ def test_incremental_volumes_equal_a_rebuild_despite_stops_and_replays(spark, wa
     trades.import_trades(warehouse, read_table(spark, odd_dir, "trades"))
     reports.update_monthly_volumes(warehouse)
     trades.insert_trades(warehouse, exports.where(F.col("ingest_seq") < 900))
-    with stopping(FileSystem, "discard", when=lambda *_: True):
+    with stopping(FileSystem, "discard", when=lambda _, path: "_staging" in path):
         reports.update_monthly_volumes(warehouse)
     for _ in range(2):
         trades.insert_trades(warehouse, exports)

@@ -1,21 +1,22 @@
 """Landed files, sheets, exports and databases. The broken files are made up for the tests."""
 
-import csv
 import os
 from datetime import UTC, date, datetime
 
 import pytest
 
 from barrelbook import schemas
+from barrelbook.feeds.settlements import read_files
 from barrelbook.operators.keys import LoadCounts
-from barrelbook.plans import database, queries
+from barrelbook.plans import calendars, database, queries
 from barrelbook.sources import landing, sheets
 from barrelbook.sources.database import Database
 from barrelbook.sources.exports import write_csv
 from barrelbook.sources.snapshot import read_table
 from barrelbook.sql_specs import sql_spec
+from barrelbook.storage.warehouse import ROLL_CALENDAR
 from barrelbook.streaming.queries import stream_trade_load
-from tests.support import assert_matches_spec, assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_spec, assert_rows, frame, rows_of, run_sql, settlement_file
 
 
 @pytest.fixture
@@ -41,13 +42,13 @@ def test_settlement_lines_are_numbered_across_blocks(splitting, tmp_path):
     lines = landing.scan_settlements(splitting, str(tmp_path))
     # Spark cuts files into other blocks when executors come or go.
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    assert_rows(lines, first + second)
+    assert_rows(lines.drop("path"), first + second)
 
 
 def test_an_undated_file_counts_for_the_day_it_arrived(spark, tmp_path):
     (tmp_path / "notes_20240302T053000.txt").write_text("stray")
     lines = landing.scan_settlements(spark, str(tmp_path))
-    assert_rows(lines, [("2024-03-02", "2024-03-02 05:30", 1, "stray")])
+    assert_rows(lines.drop("path"), [("2024-03-02", "2024-03-02 05:30", 1, "stray")])
 
 
 def test_files_of_unwanted_days_are_not_opened(spark, tmp_path):
@@ -55,31 +56,39 @@ def test_files_of_unwanted_days_are_not_opened(spark, tmp_path):
     (tmp_path / "2024-03-04.csv").write_text("wanted")
     lines = landing.scan_settlements(spark, str(tmp_path), [date(2024, 3, 4)])
     assert_rows(lines.select("line_text"), [("wanted",)])
-
-
-def test_trade_rows_are_numbered_in_arrival_order(splitting, tmp_path):
-    for name, refs in (("b_20240301T100000", range(150)), ("a_20240401T100000", range(150, 200))):
-        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
-            rows = ([ref, 'Via 16" line, north ', *[""] * 14] for ref in refs)
-            csv.writer(file).writerows([landing.TRADE_HEADER, *rows])
-    exports = landing.scan_trades(splitting, str(tmp_path))
-    assert exports.dtypes == frame(splitting, schemas.TRADE_EXPORTS, []).dtypes
-    stamps = ["2024-03-01 10:00"] * 150 + ["2024-04-01 10:00"] * 50
-    expected = [(ref + 1, stamp, ref, 'Via 16" line, north ') for ref, stamp in enumerate(stamps)]
-    assert_rows(exports, expected)
-
-
-def test_downloads_that_are_done_are_not_opened(strained, tmp_path):
-    (tmp_path / "20240310T023000.csv").write_text("not the header")
-    (tmp_path / "20240311T023000.csv").write_text(",".join(landing.TRADE_HEADER) + "\n7")
-    exports = landing.scan_trades(strained, str(tmp_path), skip=[datetime(2024, 3, 10, 2, 30)])
-    assert_rows(exports, [(1, "2024-03-11 02:30", 7)])
-
-
-def test_a_download_with_reordered_columns_is_refused(spark, tmp_path):
-    (tmp_path / "trades.csv").write_text(",".join(reversed(landing.TRADE_HEADER)) + "\n1\n")
-    with pytest.raises(Exception, match="trades.csv"):
-        landing.scan_trades(spark, str(tmp_path)).collect()
+    assert landing.scan_settlements(spark, str(tmp_path), []).isEmpty()
+
+
+def test_settlement_files_of_one_day_and_time_are_judged_apart(spark, tmp_path):
+    def lines(market, price):
+        return [text for *_, text in settlement_file("2024-04-03", "", (market, price))]
+
+    files = {
+        "usual": lines("HVY", -15),
+        "mirrored": [",".join(line.split(",")[::-1]) for line in lines("LGT", -2)],
+        "error page": ["<html>", "Try again later"],
+        "no bytes": [],
+    }
+    for name, texts in files.items():
+        (tmp_path / f"2024-04-03_20240404T050000_{name}.csv").write_text("\n".join(texts))
+    read = read_files(landing.scan_settlements(spark, str(tmp_path)))
+    assert_rows(read.rows.select("market", "settlement_value"), [("HVY", -15), ("LGT", -2)])
+    status = read.status.selectExpr("regexp_extract(path, '0_([a-z ]+).csv')", "status")
+    assert_rows(status, zip(files, ["ok", "ok", "bad_header", "bad_header"]))
+
+
+def test_sheet_columns_are_bound_by_name(spark, warehouse, tmp_path):
+    def refresh(name, header):
+        row = "2024-04-15,x,2024-04-12,2024-04-01,2024-05-01,2024"
+        (tmp_path / name).write_text(f"{header}\n{row}")
+        sheet = sheets.scan_notice_sheet(spark, f"{tmp_path}/{name}")
+        calendars.refresh_roll_calendar(warehouse, frame(spark, schemas.BID_WEEKS, []), sheet)
+
+    refresh("sound.csv", "notice_date,Remarks,Last Trade,FIRST TRADE DATE,Delivery Month,Year")
+    with pytest.raises(ValueError, match="one column each for: notice_date"):
+        refresh("unknown.csv", "Deadline,Remarks,Last Trade,First Trade,Delivery Month,Year")
+    may = (2024, "2024-05-01", "2024-04-01", "2024-04-12", "2024-04-15")
+    assert_rows(warehouse.read(ROLL_CALENDAR), [may])
 
 
 def test_a_snapshot_table_may_be_a_folder(spark, odd_dir, tmp_path):

@@ -1,22 +1,29 @@
 """Streams give their batch result however the input is cut up, and wherever they are stopped."""
 
 import os
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barrelbook import schemas
 from barrelbook.calendars.queries import roll_calendar
+from barrelbook.plans.reports import MONTHLY_VOLUMES, update_monthly_volumes
 from barrelbook.plans.settlements import import_settlements
 from barrelbook.plans.spot import rebuild_spot
-from barrelbook.plans.trades import import_trades
+from barrelbook.plans.trades import import_trades, insert_trades
 from barrelbook.sources import landing
 from barrelbook.sources.snapshot import TABLES, read_table
 from barrelbook.storage.files import FileSystem
+from barrelbook.storage.scratch import materialize
 from barrelbook.storage.table import Table
 from barrelbook.storage.warehouse import ROLL_CALENDAR, SPOT, TRADES, Warehouse
 from barrelbook.streaming import activity, alerts, prices, trades
-from tests.support import assert_matches_spec, assert_rows, frame, run_sql, stopping
+from barrelbook.streaming.runner import drain
+from barrelbook.volumes.monthly import monthly_volume_by_market
+from tests.support import assert_matches_spec, assert_rows, frame, rows_of, run_sql, stopping
 
 
 def before_writing(layout):
@@ -50,23 +57,30 @@ def test_trade_monitors_survive_late_trades_stops_and_replays(strained, odd_dir,
     warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
     arrivals = Arrivals(strained, odd_dir, "trade_exports", tmp_path)
 
+    trades_reported = []
+
+    def read_report(_):
+        report, stored = warehouse.read(MONTHLY_VOLUMES).drop("load_no"), warehouse.read(TRADES)
+        assert_rows(report, rows_of(monthly_volume_by_market(stored)))
+        trades_reported.append(stored.count())
+
     def catch_up():
-        monitors = [activity.update_hourly_activity, activity.update_bursts]
-        trades.stream_trades(warehouse, arrivals.feed, monitors)
-        trades.stream_running_volumes(warehouse)
+        monitors = [activity.update_hourly_activity, activity.update_bursts, update_monthly_volumes]
+        trades.stream_trades(warehouse, arrivals.feed, [*monitors, read_report])
 
     arrivals.land("ingest_seq < 500", "ingest_seq BETWEEN 500 AND 1200")
     catch_up()
     arrivals.land("ingest_seq > 1200")
-    for stop in (after_writing(activity.HOURLY_ACTIVITY), after_writing(trades.RUNNING_VOLUMES)):
+    for stop in (after_writing(activity.HOURLY_ACTIVITY), after_writing(MONTHLY_VOLUMES)):
         with stop:
             catch_up()
     catch_up()
 
-    assert_matches_spec(warehouse.read(TRADES).drop("load_no"), odd_dir, "first_listings")
+    assert 0 < trades_reported[0] < trades_reported[1] < trades_reported[2]
+    assert_matches_spec(warehouse.read(TRADES).drop("path", "load_no"), odd_dir, "first_listings")
     assert_matches_spec(activity.hourly_activity(warehouse), odd_dir, "hourly_activity")
     assert_matches_spec(activity.trading_bursts(warehouse), odd_dir, "trading_bursts")
-    assert_matches_spec(warehouse.read(trades.RUNNING_VOLUMES), odd_dir, "running_volumes")
+    assert_matches_spec(warehouse.read(MONTHLY_VOLUMES).drop("load_no"), odd_dir, "running_volumes")
 
 
 def test_a_late_trade_joins_two_bursts_across_a_month_end(spark, warehouse):
@@ -87,7 +101,7 @@ def test_alerts_keep_their_state_across_restarts(strained, tmp_path, odd_dir):
     arrivals = Arrivals(strained, odd_dir, "trade_exports", tmp_path)
 
     def catch_up():
-        by_download = ["exported_at", "ingest_seq"]
+        by_download = partial(insert_trades, order=["exported_at", "ingest_seq"])
         trades.stream_trades(warehouse, arrivals.feed, [alerts.update_alerts], by_download)
 
     arrivals.land("exported_at < '2024-04-01'")
@@ -130,14 +144,45 @@ def test_curve_prices_and_the_board_take_late_files(warehouse, odd_dir, files):
     assert_matches_spec(warehouse.read(prices.PRICE_BOARD), odd_dir, "price_board")
 
 
-def test_consumed_downloads_can_be_archived(spark, warehouse, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
-    folder, archive = tmp_path / "landing", tmp_path / "archive"
-    folder.mkdir()
-    for name, lines in (("first", ["1,HVY", "1,LGT"]), ("second", ["1,SYN", "2,SYN"])):
-        (folder / f"{name}.csv").write_text("\n".join([",".join(landing.TRADE_HEADER), *lines]))
-        feed = landing.trade_feed(session, str(folder), archive=str(archive))
-        trades.stream_trades(warehouse, feed)
-    assert_rows(warehouse.read(TRADES).select("ref_id", "market"), [(1, "HVY"), (2, "SYN")])
-    assert not (folder / "first.csv").exists() and list(archive.rglob("first.csv"))
+def test_a_small_load_opens_no_old_trades_and_rewrites_only_what_it_touches(spark, warehouse):
+    def arrive(*timed):
+        terms = {"instrument": "May-24", "start_date": "2024-05-01", "end_date": "2024-05-31"}
+        terms |= {"volume": 10, "trade_uom": "BBLS_PER_DAY", "price": -20}
+        records = [terms | dict(zip(["ref_id", "market", "trade_ts"], trade)) for trade in timed]
+        load_no = F.lit(warehouse.next_load_no())
+        loaded = frame(spark, schemas.TRADES, records).withColumn("load_no", load_no)
+        warehouse.open(TRADES).append(loaded)
+        activity.update_hourly_activity(warehouse)
+        activity.update_bursts(warehouse)
+        alerts.update_alerts(warehouse)
+        update_monthly_volumes(warehouse)
+
+    arrive(*((n, f"G{n}", f"2024-0{1 + n % 3}-10 09:00") for n in range(12)))
+    root = Path(warehouse.root)
+    # Made-up damage, so that any attempt to read these files fails.
+    for pattern in ("trades/**/*.parquet", "trading_bursts/*=2024-01-01/*.parquet"):
+        for file in root.glob(pattern):
+            file.write_text("spoilt")
+    arrive((99, "G2", "2024-03-10 09:05"))
+
+    rewritten = sorted(folder.parts[-3] for folder in root.glob("_previous/*/*/*"))
+    derived = (alerts.ALERT_STATE, activity.HOURLY_ACTIVITY, MONTHLY_VOLUMES, activity.BURSTS)
+    assert rewritten == [layout.name for layout in derived]
+    volumes = warehouse.read(MONTHLY_VOLUMES)
+    assert_rows(volumes.where("trade_count > 1"), [("2024-05-01", "G2", 2, 20.0, 2)])
+
+
+def test_a_batch_is_scanned_once_and_leaves_no_scratch_table(spark, odd_dir, tmp_path):
+    arrivals = Arrivals(spark, odd_dir, "trade_exports", tmp_path)
+    arrivals.land("ingest_seq < 100")
+    scanned, counts, files = spark.sparkContext.accumulator(0), [], []
+    tally = F.udf(lambda _: scanned.add(1), "int")
+
+    def handle(batch):
+        counts.extend(len(batch.collect()) for _ in range(3))
+        files.extend(materialize(batch).inputFiles())
+
+    tallied = arrivals.feed.stream.withColumn("tally", tally("ingest_seq"))
+    drain(landing.Feed(tallied), f"{tmp_path}/progress", handle)
+    assert counts == [scanned.value] * 3
+    assert files and not any(FileSystem(spark, file).exists(file) for file in files)

@@ -1,89 +1,129 @@
-"""Calm and stressed regimes of the grade differentials."""
+"""Calm and stressed regimes of the grade differentials.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+Two accounts of a grade compete. In one, its price drifts about a single level and keeps returning
+to it. In the other, a hidden state switches, rarely, between two levels, each with its own
+turbulence and trading activity. Stress is reported only where the second account wins after paying
+for its switches and its further parameters, so neither noise nor slow drift is taken for it.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.markets import is_grade
 from barrelbook.functions.quantities import barrels, is_measurable
 from barrelbook.functions.statistics import mean
-from barrelbook.operators.series import with_run_number
-from barrelbook.prices.series import SERIES_KEY, along_series
-from barrelbook.storage.scratch import materialize
+from barrelbook.prices.series import SERIES_KEY
+from barrelbook.schemas import DOUBLE, LONG, TEXT, schema
+
+# The fit travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SIGNS_OF_STRESS = ["depth", "turbulence", "activity"]
 _SMOOTHING_QUOTES = 5
-_NEGLIGIBLE_DEVIATION = 1e-9
+_FURTHER_PARAMETERS = 3
+# Prices are quoted in cents, so no state may claim to be more exact than that.
+_LEAST_VARIANCE = 0.01**2
 
 
 def discount_regimes(
-    series: DataFrame, trades: DataFrame, margin: float = 0.25, seed: int = 7
+    series: DataFrame, trades: DataFrame, switch_chance: float = 0.01
 ) -> DataFrame:
     """Cut each grade's history into calm and stressed spells. A spell's first date is a switch.
 
-    A grade's day is described by how deep its discount is, how much its price has been moving and
-    how much has been trading, each against the grade's own norm. Two-means over all grades finds
-    the typical calm and stressed day, and ``stress`` places each day on the line from the one (0)
-    to the other (1). The regime switches only when that passes the midpoint by ``margin``, so
-    that noise does not flip it. This looks back over the whole history; it is not a forecast.
+    The stressed state is the one with the deeper discount. ``switch_chance`` is the prior chance of
+    a switch at any quote. ``evidence`` is the log odds by which two states beat one for the grade;
+    where it is not positive, the whole history is one calm spell. This looks back over all quotes
+    and is not a forecast. A task fits one grade, whose quotes the calendar bounds.
     """
-    days = materialize(_describe_days(series.where(is_grade()), trades))
-    stress = F.col("stress")
-    verdict = F.when(stress > 0.5 + margin, "stressed").when(stress < 0.5 - margin, "calm")
-    regime = F.coalesce(F.last(verdict, ignorenulls=True).over(along_series()), F.lit("calm"))
-    labelled = days.withColumn("stress", _learn_stress(days, seed)).withColumn("regime", regime)
-    return (
-        with_run_number(labelled, ["market"], "settlement_date", ["regime"], "spell")
-        .groupBy("market", "spell", "regime")
-        .agg(
-            F.min("settlement_date").alias("first_date"),
-            F.max("settlement_date").alias("last_date"),
-            F.count("*").alias("quote_count"),
-            mean("price").alias("mean_price"),
-            F.avg("stress").alias("mean_stress"),
-            F.sum("barrels").alias("barrels_traded"),
-        )
-    )
-
-
-def _describe_days(grades: DataFrame, trades: DataFrame) -> DataFrame:
     traded = (
         trades.where(is_measurable() & is_grade())
         .groupBy("market", F.to_date("trade_ts").alias("settlement_date"))
         .agg(F.sum(barrels()).alias("barrels"))
     )
-    lately = along_series().rowsBetween(1 - _SMOOTHING_QUOTES, Window.currentRow)
-    market = Window.partitionBy("market")
-
-    def against_norm(name: str) -> Column:
-        deviation = F.stddev_pop(name).over(market)
-        score = (F.col(name) - F.avg(name).over(market)) / deviation
-        return F.coalesce(F.when(deviation > _NEGLIGIBLE_DEVIATION, score), F.lit(0.0))
-
-    return (
-        grades.join(traded, list(SERIES_KEY), "left")
-        .fillna({"barrels": 0.0})
-        .select(
-            *SERIES_KEY,
-            "price",
-            "barrels",
-            (-F.col("price")).cast("double").alias("depth"),
-            F.log1p(mean(F.abs("price_change"), lately)).alias("turbulence"),
-            F.log1p(F.avg("barrels").over(lately)).alias("activity"),
-        )
-        .withColumns({name: against_norm(name) for name in _SIGNS_OF_STRESS})
+    days = (
+        series.where(is_grade())
+        .join(traded, list(SERIES_KEY), "left")
+        .select(*SERIES_KEY, "price", F.coalesce("barrels", F.lit(0.0)).alias("barrels"))
+    )
+    labelled = days.groupBy("market").applyInArrow(
+        lambda grade: _label(grade.sort_by("settlement_date"), switch_chance),
+        schema(*days.schema.toNullable(), spell=LONG, regime=TEXT, evidence=DOUBLE),
     )
+    return labelled.groupBy("market", "spell", "regime").agg(
+        F.min("settlement_date").alias("first_date"),
+        F.max("settlement_date").alias("last_date"),
+        F.count("*").alias("quote_count"),
+        mean("price").alias("mean_price"),
+        F.max("evidence").alias("evidence"),
+        F.sum("barrels").alias("barrels_traded"),
+    )
+
+
+def _label(grade: pa.Table, switch_chance: float) -> pa.Table:
+    prices = grade["price"].cast(pa.float64()).to_numpy()
+    padded = np.pad(prices, _SMOOTHING_QUOTES // 2, mode="reflect")
+    smooth = np.median(sliding_window_view(padded, _SMOOTHING_QUOTES), axis=1)
+    # A quote with the wrong sign, or tenfold, is an error rather than a regime of its own.
+    leeway = 4 * np.median(np.abs(np.diff(prices, prepend=prices[0])))
+    prices = np.where(np.abs(prices - smooth) > leeway, smooth, prices)
+    activity = np.log1p(grade["barrels"].to_numpy())
+
+    switch_cost = math.log((1 - switch_chance) / switch_chance)
+    stressed = calm = np.zeros(len(prices), np.int64)
+    bar = _path_score(_step_scores(prices, activity, calm, switch_cost), calm)
+    bar += _FURTHER_PARAMETERS / 2 * math.log(len(prices))
+
+    # Viterbi training: fit the states to a path, find the best path for them, and so on.
+    path, best = (smooth < (smooth.min() + smooth.max()) / 2).astype(np.int64), -math.inf
+    while _SMOOTHING_QUOTES <= path.sum() <= len(path) - _SMOOTHING_QUOTES:
+        steps = _step_scores(prices, activity, path, switch_cost)
+        if (score := _path_score(steps, path)) <= best:
+            break
+        best, fitted, path = score, path, _best_path(steps)
+    if best > bar:
+        stressed = fitted if prices[fitted == 1].mean() < prices.mean() else 1 - fitted
+    labels = {
+        "spell": np.cumsum(np.diff(stressed, prepend=-1) != 0),
+        "regime": np.where(stressed, "stressed", "calm"),
+        "evidence": np.full(len(prices), max(best - bar, 0.0)),
+    }
+    return pa.table(dict(zip(grade.column_names, grade.columns)) | labels)
+
+
+def _step_scores(
+    prices: np.ndarray, activity: np.ndarray, path: np.ndarray, switch_cost: float
+) -> np.ndarray:
+    """Fit the states to ``path``, and score each step for every state it could leave and enter."""
+
+    def by_state(values: np.ndarray, states: np.ndarray) -> np.ndarray:
+        return np.bincount(states, values, 2) / np.maximum(np.bincount(states, minlength=2), 1)
+
+    gaps = prices[:, None] - by_state(prices, path)
+    own = gaps[np.arange(len(path)), path]
+    memory = np.clip(own[1:] @ own[:-1] / (own[:-1] @ own[:-1] + _LEAST_VARIANCE), 0, 1)
+    variance = np.maximum(by_state((own[1:] - memory * own[:-1]) ** 2, path[1:]), _LEAST_VARIANCE)
+    shocks = gaps[1:, None, :] - memory * gaps[:-1, :, None]
+    unusual = (activity[1:, None, None] - by_state(activity, path)) ** 2 / (activity.var() or 1)
+    return -(shocks**2 / variance + np.log(variance) + unusual) / 2 - switch_cost * (1 - np.eye(2))
+
+
+def _path_score(steps: np.ndarray, path: np.ndarray) -> float:
+    return steps[np.arange(len(steps)), path[:-1], path[1:]].sum()
 
 
-def _learn_stress(days: DataFrame, seed: int) -> Column:
-    if days.isEmpty():
-        return F.lit(0.0)
-    points = VectorAssembler(inputCols=_SIGNS_OF_STRESS, outputCol="features").transform(days)
-    centres = KMeans(k=2, seed=seed, tol=1e-3).fit(points).clusterCenters()
-    if len(centres) < 2:
-        return F.lit(0.0)
-    calm, stressed = sorted(centres, key=lambda centre: centre[0] + centre[1])
-    axis = (stressed - calm) / ((stressed - calm) @ (stressed - calm))
-    along_axis = sum(F.col(name) * x for name, x in zip(_SIGNS_OF_STRESS, axis.tolist()))
-    return along_axis - float(calm @ axis)
+def _best_path(steps: np.ndarray) -> np.ndarray:
+    scores, origins = np.zeros(2), []
+    for step in steps:
+        reached = scores[:, None] + step
+        scores = reached.max(axis=0)
+        origins.append(reached.argmax(axis=0))
+    backwards = [scores.argmax()]
+    for origin in reversed(origins):
+        backwards.append(origin[backwards[-1]])
+    return np.array(backwards[::-1])

@@ -1,13 +1,14 @@
 """Telling financial from physical trades.
 
-The model is a logistic regression on a trade's terms of business, size class and market. Trades
-that agree in these are counted first, so training and scoring run on a table of distinct kinds.
+The model is a logistic regression on a trade's terms of business, its size class, and how financial
+the other training trades of its market are. Trades that agree in these are counted first, so
+training and scoring run on a table of distinct kinds, and the model does not grow with the markets.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,15 @@ from barrelbook.functions.instruments import is_monthly
 from barrelbook.functions.markets import FINANCIAL, PHYSICAL, is_combination, is_differential
 from barrelbook.functions.quantities import barrels_per_day, is_measurable
 from barrelbook.operators.joins import join_lookup
-from barrelbook.storage.scratch import materialize
+from barrelbook.storage.scratch import materialize, scratch_path
 from barrelbook.volumes.monthly import sum_by_delivery_month
 
 _STATED_TERMS = ("trade_uom", "invoice_uom", "settlement", "price_index")
-# Markets share this many coefficients, so the model does not grow with their number.
-_MARKET_GROUPS = 2048
 _HASHED_FEATURES = 32_768
-_TRAINING_PASSES = 20
+# A market's share is drawn towards that of all trades, as if by this many more trades.
+_PRIOR_TRADES = 20
+_TOLERANCE = 1e-6
+_UNLIMITED_PASSES = 2**31 - 1
 
 
 def classify_trades(trades: DataFrame, cutoff: date) -> DataFrame:
@@ -82,7 +84,7 @@ def _terms_of_business() -> dict[str, Column]:
         "market_kind": market_kind,
         "period_kind": F.when(is_monthly(), "month").when(~is_monthly(), "longer"),
         "size_class": F.floor(F.log2(barrels_per_day())).cast("string"),
-        "market_group": F.pmod(F.hash("market"), F.lit(_MARKET_GROUPS)).cast("string"),
+        "market_code": F.col("market"),
     }
     return {name: F.coalesce(term, F.lit("(unknown)")).alias(name) for name, term in terms.items()}
 
@@ -93,17 +95,39 @@ def _with_probability(kinds: DataFrame, terms: list[str]) -> DataFrame:
         certain = 1.0 if financial else 0.0 if physical else 0.5
         return kinds.withColumn("financial_probability", F.lit(certain))
 
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=terms, outputCol="features")
-    hashed = hasher.transform(kinds)
-    examples = hashed.select(
-        "features", F.posexplode(F.array("physical", "financial")).alias("label", "trades")
+    markets = kinds.groupBy("market_code").agg(
+        F.sum("physical").alias("market_physical"), F.sum("financial").alias("market_financial")
+    )
+    kinds = join_lookup(kinds, markets, ["market_code"])
+    share = financial / (physical + financial)
+    examples = kinds.select(
+        "*", F.posexplode(F.array("physical", "financial")).alias("label", "trades")
+    ).where(F.col("trades") > 0)
+    # An example is left out of its own market's counts, as every scored trade is.
+    examples = examples.withColumns(
+        {
+            "market_physical": F.col("market_physical") - (1 - F.col("label")),
+            "market_financial": F.col("market_financial") - F.col("label"),
+        }
     )
     # A penalty of one over the number of trades is a unit normal prior on each coefficient.
     learner = LogisticRegression(
         weightCol="trades",
         regParam=1 / (physical + financial),
         standardization=False,
-        maxIter=_TRAINING_PASSES,
+        tol=_TOLERANCE,
+        maxIter=_UNLIMITED_PASSES,
     )
-    scored = learner.fit(examples.where(F.col("trades") > 0)).transform(hashed)
+    # A freshly fitted model holds on to the session, which cannot be sent to tasks.
+    saved = scratch_path(kinds.sparkSession, "model")
+    learner.fit(_with_features(examples, terms, share)).save(saved)
+    scored = LogisticRegressionModel.load(saved).transform(_with_features(kinds, terms, share))
     return scored.withColumn("financial_probability", vector_to_array("probability")[1])
+
+
+def _with_features(kinds: DataFrame, terms: list[str], share: float) -> DataFrame:
+    financial = F.col("market_financial") + _PRIOR_TRADES * share
+    physical = F.col("market_physical") + _PRIOR_TRADES * (1 - share)
+    inputs = ["market_odds", *(name for name in terms if name != "market_code")]
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=inputs, outputCol="features")
+    return hasher.transform(kinds.withColumn("market_odds", F.log(financial / physical)))

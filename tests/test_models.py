@@ -263,10 +263,28 @@ def test_volume_forecasts_use_no_trade_after_the_forecast_day(spark, sample_dir)
     assert_rows(february(added.where(known_then)), rows_of(february(added)))
 
 
+def calm_grades(count):
+    """Grades that hold their level: with pure noise, with slow drift, or with a wrong sign."""
+    random, records = Random(8), []
+    for number in range(count):
+        gap = 0
+        for n in range(250):
+            gap = gap * (0.95 if number % 3 == 1 else 0) + random.gauss(0, 0.02)
+            sign = -1 if number % 3 == 2 and n % 90 == 40 else 1
+            records.append((f"CALM{number}", day(n), round(sign * (gap - 5), 3), None))
+    return records
+
+
+def test_noise_and_drift_are_not_taken_for_stress(spark):
+    no_trades = frame(spark, schemas.TRADES, [])
+    spells = regimes.discount_regimes(frame(spark, SERIES, calm_grades(30)), no_trades).collect()
+    assert sum(spell.quote_count for spell in spells if spell.regime == "stressed") < 0.01 * 7500
+
+
 def test_planted_stress_is_found_and_dated(spark):
     random = Random(6)
     onsets = {f"G{number}": 20 + 9 * number for number in range(6)}
-    records = [("FLAT", day(n), -4, 0) for n in range(120)]
+    records = [("FLAT", day(n), -4, 0) for n in range(120)] + calm_grades(9)
     for market, onset in onsets.items():
         previous = None
         for n in range(120):
@@ -289,3 +307,18 @@ def test_regimes_alternate_and_cover_every_quote(spark, data_dir):
     covered = spells.groupby("market").quote_count.sum()
     assert covered.to_dict() == quotes.market.value_counts().to_dict()
     assert (spells.regime != spells.groupby("market").regime.shift()).all()
+
+
+def test_each_of_very_many_markets_keeps_its_own_signal(spark):
+    # Six trades per market, of which the last is after the cutoff. Only the market tells the type.
+    market = F.floor(F.col("id") / 6)
+    trades = spark.range(6 * 10_000).select(
+        F.col("id").alias("ref_id"),
+        F.concat(F.lit("G"), market).alias("market"),
+        F.when(F.hash(market) > 0, "Financial").otherwise("Physical").alias("trade_type"),
+        F.date_add(F.lit(CUTOFF), (F.col("id") % 6 - 5).cast("int"))
+        .cast("timestamp_ntz")
+        .alias("trade_ts"),
+    )
+    scored = trade_type.classify_trades(trades.to(schemas.TRADES), CUTOFF)
+    assert scored.where("predicted_type = trade_type").count() == 10_000

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from barrelbook.calendars.holidays import with_holiday_flag
 from barrelbook.functions.dates import is_weekday, span
 from barrelbook.functions.statistics import mean
+from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import first_row_per_key, nulls_last
 from barrelbook.operators.series import with_exponential_mean
 from barrelbook.prices.spot import monthly_settlements
 from barrelbook.schemas import PRICE_SUM
+from barrelbook.storage.scratch import materialize
 
 SERIES_KEY = ("market", "settlement_date")
 
@@ -53,18 +55,19 @@ def back_adjusted(series: DataFrame, settlements: DataFrame) -> DataFrame:
     A roll's gap is the new contract's price on the day before the roll less the old contract's. If
     the new contract was not priced that day, its first price in the series stands in.
     """
-    steps = series.withColumns(
-        {
-            "roll_eve": F.when(F.col("rolled"), F.lag("settlement_date").over(along_series())),
-            "previous_price": F.lag("price").over(along_series()),
-        }
-    )
+    roll_eve = F.when(F.col("rolled"), F.lag("settlement_date").over(along_series()))
+    previous_price = F.lag("price").over(along_series())
+    before = {"roll_eve": roll_eve, "previous_price": previous_price}
+    steps = materialize(series.withColumns(before))
     incoming = monthly_settlements(settlements).select(
         "market",
         "instrument",
         F.col("settlement_date").alias("roll_eve"),
         F.col("settlement_value").alias("price_on_eve"),
     )
+    # All markets roll together, so these few rows keep most settlements out of the shuffle.
+    eves = steps.where("rolled").select("instrument", "roll_eve").distinct()
+    incoming = join_lookup(incoming, eves, eves.columns, "left_semi")
     gap = F.coalesce("price_on_eve", "price") - F.col("previous_price")
     from_the_end = Window.partitionBy("market").orderBy(F.desc("settlement_date"))
     later_gaps = F.sum("roll_gap").over(from_the_end) - F.col("roll_gap")

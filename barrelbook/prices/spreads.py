@@ -1,6 +1,5 @@
 """Spread markets: ``A/B`` is priced as A minus B and so links the two grades."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from barrelbook.operators.graphs import connected_components
 from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import first_row_per_key, new_rows
 from barrelbook.schemas import PRICE_CHANGE, PRICE_SUM, SETTLEMENT_KEY
-from barrelbook.storage.scratch import materialize
+from barrelbook.storage.scratch import materialize, scratch_path, store
 
 
 def spreads_vs_legs(settlements: DataFrame) -> DataFrame:
@@ -59,23 +58,26 @@ def chain_prices(settlements: DataFrame) -> DataFrame:
     """Price the grades that have no settlement by following spreads from those that have one.
 
     This is a breadth-first search over all days and instruments at once. The shortest chain
-    counts, and among equally short ones the smallest spread code. Links into a settled grade are
-    dropped at the start, and each step joins the rest only to the grades priced in the step before.
+    counts, and among equally short ones the smallest spread code. Each step follows the links out
+    of the grades priced in the step before, and then drops those into the grades that it priced.
     """
     priced = settlements.where(F.col("settlement_value").isNotNull())
     settled = priced.where(~is_combination())
-    links = materialize(new_rows(_spread_links(priced), settled, SETTLEMENT_KEY))
+    links = store(new_rows(_spread_links(priced), settled, SETTLEMENT_KEY))
     frontier = settled.withColumnRenamed("settlement_value", "derived_value")
-    steps = []
+    spark = settlements.sparkSession
+    derived = scratch_path(spark, "chains")
     for hops in count(1):
-        found = first_row_per_key(_follow(links, frontier, hops), SETTLEMENT_KEY, ["via_spread"])
-        if steps:
-            # Links run both ways, so one can lead back no further than the last two steps.
-            found = new_rows(found, reduce(DataFrame.union, steps[-2:]), SETTLEMENT_KEY)
-        frontier = materialize(found)
-        steps.append(frontier)
-        if frontier.isEmpty():
-            return reduce(DataFrame.union, steps)
+        offers = _follow(links.rows, frontier, hops)
+        found = first_row_per_key(offers, SETTLEMENT_KEY, ["via_spread"])
+        found.write.parquet(f"{derived}/{hops}")
+        reader = spark.read.schema(found.schema)
+        frontier = reader.parquet(f"{derived}/{hops}")
+        followed, links = links, store(new_rows(links.rows, frontier, SETTLEMENT_KEY))
+        followed.release()
+        if links.count in (0, followed.count):
+            links.release()
+            return reader.parquet(derived, recursiveFileLookup=True)
 
 
 def _follow(links: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:

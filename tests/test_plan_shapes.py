@@ -5,10 +5,12 @@ import re
 import pytest
 
 from barrelbook.feeds.queries import settlement_export_rows, trade_export_rows
+from barrelbook.feeds.settlements import read_files
 from barrelbook.operators.keys import rows_to_insert
 from barrelbook.plans import queries as plans
 from barrelbook.prices import queries as prices
 from barrelbook.prices.implied import base_prices
+from barrelbook.quality.revisions import contested_keys
 from barrelbook.sources.snapshot import read_table
 from barrelbook.volumes import queries as volumes
 from tests.support import plan_of
@@ -65,3 +67,19 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "EqualTo(market,CS)" in plan_of(base)
     columns = re.search(r"ReadSchema: (.*)", plan_of(volumes.monthly_volumes(session, sample_dir)))
     assert columns[1].count(":") == 6
+
+
+def test_the_settlement_history_is_thinned_out_before_it_is_shuffled(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    offers = read_files(read_table(session, sample_dir, "settlement_exports")).rows
+    for result in (
+        prices.back_adjusted_spot(session, sample_dir),
+        contested_keys(offers, read_table(session, sample_dir, "settlements")),
+    ):
+        above_scan = plan_of(result).partition("/settlements.parquet")[0]
+        assert re.search("BroadcastHashJoin.*LeftSemi", above_scan.rpartition("Exchange hash")[2])
+
+
+def test_chain_prices_are_read_from_one_table(spark, odd_dir):
+    assert plan_of(prices.spread_chain_prices(spark, odd_dir)).count("FileScan") == 1

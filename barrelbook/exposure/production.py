@@ -82,7 +82,7 @@ def distinct_barrels(
 ) -> DataFrame:
     """Estimate how much of each grade's output was priced on the exchange at least once.
 
-    Trades name neither parties nor cargoes, so a resale cannot be traced. Instead each physical
+    This needs no parties; with them, :mod:`barrelbook.exposure.parties` counts. Each physical
     trade is taken to draw at random from the month's output. With ``turnover`` traded barrels per
     produced barrel, a barrel then escapes the exchange with probability ``exp(-turnover)``.
     ``exchange_priced_at_most`` is the hard bound, reached if nothing is resold before everything

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelbook.exposure import production, traded
+from barrelbook.exposure import parties, production, traded
 from barrelbook.functions.prices import STEEP_DISCOUNT
 from barrelbook.prices.queries import spot_daily_series
 from barrelbook.sources.snapshot import read_table
@@ -62,3 +62,23 @@ def distinct_barrels_exposed(
         read_table(spark, data_dir, "settlements"),
         threshold,
     )
+
+
+def company_net_positions(
+    spark: SparkSession, data_dir: str, threshold: Decimal = STEEP_DISCOUNT
+) -> DataFrame:
+    """The physical barrels that each company sold, bought and must deliver, by grade and month."""
+    return parties.net_positions(_physical_flows(spark, data_dir, threshold))
+
+
+def traced_barrels_exposed(
+    spark: SparkSession, data_dir: str, threshold: Decimal = STEEP_DISCOUNT
+) -> DataFrame:
+    """Traded barrels counted once by following their resales, and those at a steep discount."""
+    flows = _physical_flows(spark, data_dir, threshold)
+    return parties.traced_barrels(flows, read_table(spark, data_dir, "production"))
+
+
+def _physical_flows(spark: SparkSession, data_dir: str, threshold: Decimal) -> DataFrame:
+    trades, sides = (read_table(spark, data_dir, name) for name in ("trades", "trade_parties"))
+    return parties.physical_flows(trades, sides, threshold)

@@ -45,6 +45,7 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
         index_exports=[maker.index_row() for _ in range(200)],
         production=[maker.production_report() for _ in range(200)],
         benchmark_prices=maker.benchmark_quotes(),
+        trade_parties=[maker.parties(ref_id) for ref_id in range(-5, 5000) if ref_id % 11],
         bid_weeks=[
             ("November 2023 Delivery", "10/2/2023", "10/13/2023"),
             (" december 2023 DELIVERY ", "11/01/2023", "11/18/2023"),
@@ -234,7 +235,11 @@ class _Maker(Random):
         as_of = self.choice([date(2023, 12, 8), date(2024, 2, 9), end])
         figures = [self.or_spoilt(x, BAD_NUMBERS) for x in (12, "1500.25", 7, self.price(None))]
         dates = [self.or_spoilt(day, BAD_ISO_DATES) for day in (start, end, as_of)]
-        return self.or_null(self.choice(STEADY_MARKETS)), *figures, "Some month", *dates
+        window = "Some month" if start.year < 2000 else f"{_month(start, 1):%B %Y}"
+        return self.or_null(self.choice(STEADY_MARKETS)), *figures, window, *dates
+
+    def parties(self, ref_id: int) -> tuple:
+        return ref_id, self.or_null(self.randrange(6), 0.1), self.or_null(self.randrange(6), 0.1)
 
     def production_report(self) -> tuple:
         return (

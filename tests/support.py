@@ -118,11 +118,12 @@ def assert_rows(result: DataFrame, expected: Iterable[Record]) -> None:
     assert_same_rows(rows_of(result), rows_of(arrow_table(nullable, expected)))
 
 
-def assert_matches_spec(result: DataFrame, data_dir: str, spec: str) -> None:
-    """The result has the columns and rows of the named SQL statement."""
+def assert_matches_spec(result: DataFrame, data_dir: str, spec: str) -> int:
+    """The result has the columns and rows of the named SQL statement. Returns how many rows."""
     expected = run_sql(data_dir, sql_spec(spec))
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
+    return len(expected)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -45,10 +45,11 @@ class Lexicon:
     neutral: float
 
     def evidence(self, texts: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
-        """Per text: a constant, and the density, sum and maximum of its words' strongest cues.
+        """Per text: a constant, the density of its cues, and their sum without the strongest.
 
-        Pass the ``labels`` of texts that the lexicon was learnt from. Each is then weighed as if
-        it had not been counted, or its own words would vouch for it.
+        A word weighs as much as its best cue. Pass the ``labels`` of texts that the lexicon was
+        learnt from. Each is then weighed as if it had not been counted, or it would vouch for
+        itself.
         """
         owner, times, cue_ids, cues = _mentions(texts)
         entries = pc.index_in(cues, self.cues).fill_null(-1).to_numpy()[cue_ids]
@@ -64,8 +65,7 @@ class Lexicon:
         np.maximum.at(strongest, owner, strengths)
         total = np.bincount(owner, strengths * times, len(texts))
         per_thousand = 1000 * total / (np.bincount(owner, times, len(texts)) + _LENGTH_PRIOR)
-        columns = np.ones(len(texts)), np.log1p(per_thousand), np.log1p(total), strongest
-        return np.column_stack(columns)
+        return np.column_stack([np.ones(len(texts)), *np.log1p([per_thousand, total - strongest])])
 
     def _weights(self, toxic: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """From 0 to 1: how far the Wilson lower bound of the toxic share exceeds neutral."""

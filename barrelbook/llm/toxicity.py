@@ -23,7 +23,7 @@ MAX_EXAMPLES = 20_000
 MAX_CUES = 100_000
 
 _RIDGE = 0.1
-_NEVER_TOXIC = np.array([-20.0, 0, 0, 0])
+_NEVER_TOXIC = np.array([-20.0, 0, 0])
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """The queries against plain SQL, on the sample corpus and on odd rows, and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import duckdb
 import pytest
 
 from barrelbook.llm import queries
+from barrelbook.llm.__main__ import main
 from barrelbook.sql_specs import sql_spec
 from tests.llm.support import ODD_TEXTS, SCHEMAS, prose, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -68,3 +70,13 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         every = [*STATEMENTS, *OTHERS]
         results = pool.map(lambda query: rows_of(query(spark.newSession(), data_dir)), every)
         assert list(results) == [[]] * 10
+
+
+def test_the_command_line_writes_spans_in_order_with_a_digest_of_the_plain_ones(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"\U0001f600 token={'0a' * 12} secret%3Dmadeup"
+    data_dir = write_corpus(tmp_path, documents=[(7, text)])
+    main(["secret_spans", f"--data={data_dir}", f"--output={tmp_path}/out"])
+    plain = "assign:8:32,hex:8:32"
+    expected = (7, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:42:48")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [expected]

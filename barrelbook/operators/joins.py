@@ -24,19 +24,24 @@ def fits_broadcast(table: ScratchTable) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | ScratchTable, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | ScratchTable,
+    keys: Sequence[str],
+    how: str = "left",
+    unique: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
     The lookup is computed and measured first. A small one is broadcast, so ``rows`` is not
     shuffled at all. A large one is joined by shuffle, with the hot keys of ``rows`` salted and
     only their lookup rows copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``unique`` states that no key repeats in ``rows``, which spares the scan for hot ones.
     """
     measured = lookup if isinstance(lookup, ScratchTable) else store(lookup)
     lookup = measured.rows
     if fits_broadcast(measured):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_buckets(rows, keys)
+    hot = {} if unique else hot_buckets(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     pieces_by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))

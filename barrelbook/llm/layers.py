@@ -11,6 +11,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
@@ -97,20 +98,21 @@ def _unescape(
     layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]
 ) -> Iterator[Layer]:
     """The whole layer with each escape replaced, since a secret may be escaped only in part."""
-    inner_ends, outer_spans, widths = [0], [(0, 0)], [0]
+    inner_ends, outer_starts, outer_ends, widths = (array("q", [0]) for _ in range(4))
 
     def replace(escape: re.Match) -> str:
         character = decode(escape[0])
-        inner_ends.append(inner_ends[-1] + escape.start() - outer_spans[-1][1] + len(character))
-        outer_spans.append(escape.span())
+        inner_ends.append(inner_ends[-1] + escape.start() - outer_ends[-1] + len(character))
+        outer_starts.append(escape.start())
+        outer_ends.append(escape.end())
         widths.append(len(character))
         return character
 
     def source(position: int) -> Span:
         ahead = bisect_right(inner_ends, position)
         if ahead < len(widths) and position >= inner_ends[ahead] - widths[ahead]:
-            return outer_spans[ahead]
-        copied = outer_spans[ahead - 1][1] + position - inner_ends[ahead - 1]
+            return outer_starts[ahead], outer_ends[ahead]
+        copied = outer_ends[ahead - 1] + position - inner_ends[ahead - 1]
         return copied, copied + 1
 
     text = escapes.sub(replace, layer.text)

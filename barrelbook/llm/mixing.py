@@ -90,7 +90,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = store(_sized(docs), compression="zstd").rows
     narrow = sized.drop("row")
     schedule = _schedule(narrow, source_targets(narrow, recipe), recipe)
-    mixed = join_lookup(sized.select("row_no", "row"), schedule, ["row_no"], "inner")
+    mixed = join_lookup(sized.select("row_no", "row"), schedule, ["row_no"], "inner", unique=True)
     return mixed.orderBy("offset").select("row.*")
 
 

@@ -150,7 +150,8 @@ def read_sequences(spark: SparkSession, path: str, first_slot: int = 0) -> DataF
         .select("shard", "content")
         .mapInArrow(records, "slot long, token_ids binary")
     )
-    return join_lookup(sequences, index, ["slot"], "inner").select(*index.columns, "token_ids")
+    indexed = join_lookup(sequences, index, ["slot"], "inner", unique=True)
+    return indexed.select(*index.columns, "token_ids")
 
 
 def _token_stream(docs: DataFrame, tokenizer: ByteTokenizer, seed: int) -> tuple[DataFrame, int]:

@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 
 from barrelbook.functions import ColumnOrName
 from barrelbook.operators import keys
-from barrelbook.schemas import DATE, INT, schema
+from barrelbook.schemas import DATE, INT, LONG, schema
 from barrelbook.storage.files import FileSystem
 from barrelbook.storage.staging import Change, Mode, StagedFolder
 
 log = logging.getLogger(__name__)
 
-_LOAD = "load_no"
+_LOAD = "partition_load"
 _MONTH = "partition_month"
 _BUCKET = "partition_bucket"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -56,10 +56,11 @@ class Table:
         self._history = history
         self._files = FileSystem(spark, path)
         self._folder = StagedFolder(spark, path)
-        derived = {_MONTH: DATE} if layout.month_of else {}
-        derived |= {_BUCKET: INT} if layout.buckets else {}
-        self._partitions = [_LOAD, *derived] if layout.by_load else list(derived)
-        self._stored_schema = schema(*layout.schema, **derived)
+        partitions = {_LOAD: LONG} if layout.by_load else {}
+        partitions |= {_MONTH: DATE} if layout.month_of else {}
+        partitions |= {_BUCKET: INT} if layout.buckets else {}
+        self._partitions = list(partitions)
+        self._stored_schema = schema(*layout.schema, **partitions)
 
     def exists(self) -> bool:
         """True once the table has been created or written to."""
@@ -257,6 +258,8 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's own columns in order; any that ``rows`` lacks are null."""
         rows = rows.to(self.layout.schema)
+        if self.layout.by_load:
+            rows = rows.withColumn(_LOAD, F.col("load_no"))
         if self.layout.month_of:
             rows = rows.withColumn(_MONTH, self._month())
         return rows.withColumn(_BUCKET, self._bucket()) if self.layout.buckets else rows

@@ -17,7 +17,7 @@ from barrelbook.llm.batches import map_texts
 # How byte-level BPE vocabularies commonly split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LONG_RUN = 4096
+_LONG_RUN = 2**18
 _ONE_RUN = re.compile(r"\s+|\S+")
 
 
@@ -58,7 +58,7 @@ class ByteTokenizer:
 
 
 def _cut_long_runs(text: str) -> Iterator[str]:
-    """Thousands of blanks or of non-blanks in a row would overflow the encoder's stack."""
+    """A million blanks or non-blanks in a row would overflow the encoder's stack."""
     ends = range(_LONG_RUN, len(text), _LONG_RUN)
     cuts = [end for end in ends if _ONE_RUN.fullmatch(text, end - _LONG_RUN, end)]
     return (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))

@@ -7,6 +7,7 @@ one place, and the text is never shuffled.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from barrelbook.functions import parsing
 from barrelbook.functions.csv_lines import field_position, field_text, split_fields
 from barrelbook.functions.dates import is_weekday, span
 from barrelbook.operators.joins import join_lookup
-from barrelbook.storage.scratch import materialize
+from barrelbook.storage.scratch import materialize, store
 
 FILE = ("file_date", "fetched_at", "path")
 ARRIVAL_ORDER = ("fetched_at", "file_date", "path", "line_no")
@@ -39,19 +40,25 @@ class SettlementFiles:
 
     ``status`` has a row per file, which is ``ok``, ``empty``, ``malformed`` or has a
     ``bad_header``. ``rows`` has a typed row per data line of the files that are ``ok``.
+    ``days`` gives, for each status that occurs, the days with such a file in order.
     """
 
     status: DataFrame
     rows: DataFrame
+    days: dict[str, list[date]]
 
 
 def read_files(lines: DataFrame) -> SettlementFiles:
     """Read files of any column layout. One bad line makes its whole file unreadable."""
     parsed = materialize(cast_settlements(normalize_settlements(lines)))
-    status = materialize(file_status(parsed))
-    unreadable = status.where(F.col("status") != "ok")
-    rows = parsed.where("is_data").join(unreadable, list(FILE), "left_anti")
-    return SettlementFiles(status, rows.select(*FILE, "line_no", *_KEPT_COLUMNS))
+    status = store(file_status(parsed), F.collect_set(F.struct("status", "file_date")).alias("met"))
+    days: dict[str, list[date]] = {}
+    for kind, day in sorted(status.totals["met"]):
+        days.setdefault(kind, []).append(day)
+    rows = parsed.where("is_data")
+    if days.keys() - {"ok", "empty"}:
+        rows = rows.join(status.rows.where(F.col("status") != "ok"), list(FILE), "left_anti")
+    return SettlementFiles(status.rows, rows.select(*FILE, "line_no", *_KEPT_COLUMNS), days)
 
 
 def normalize_settlements(lines: DataFrame) -> DataFrame:
@@ -99,15 +106,11 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return judged.where(F.col("fault").isNotNull())
 
 
-def load_status(status: DataFrame, expected_days: DataFrame | None = None) -> DataFrame:
-    """The ``status`` of the files, plus a ``missing`` row for each expected day without one.
-
-    By default every Monday to Friday from the earliest to the latest file is expected.
-    """
-    if expected_days is None:
-        days = status.agg(span(F.min("file_date"), F.max("file_date")).alias("days"))
-        expected_days = days.select(F.explode("days").alias("day")).where(is_weekday("day"))
-    missing = expected_days.toDF("file_date").join(status, "file_date", "left_anti")
+def load_status(status: DataFrame) -> DataFrame:
+    """The ``status`` of the files, and a ``missing`` row for each weekday gap between them."""
+    days = status.agg(span(F.min("file_date"), F.max("file_date")).alias("days"))
+    expected = days.select(F.explode("days").alias("file_date")).where(is_weekday("file_date"))
+    missing = expected.join(status, "file_date", "left_anti")
     return status.unionByName(
         missing.withColumns({"status": F.lit("missing"), "data_lines": F.lit(0)}),
         allowMissingColumns=True,

@@ -1,6 +1,7 @@
 """Loading landed settlement files into the settlement table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -46,9 +47,7 @@ def wanted_days(warehouse: Warehouse, as_of: date) -> list[date]:
 def load_missing_days(warehouse: Warehouse, lines: DataFrame, as_of: date) -> SettlementLoad:
     """Load the files of the :func:`wanted_days`, by a filter that reaches the scan."""
     wanted = wanted_days(warehouse, as_of)
-    days = F.lit(wanted).cast("array<date>")
-    expected = warehouse.spark.range(1).select(F.explode(days))
-    return load_files(warehouse, lines.where(F.col("file_date").isin(wanted)), expected)
+    return load_files(warehouse, lines.where(F.col("file_date").isin(wanted)), wanted)
 
 
 def load_date_range(
@@ -63,7 +62,7 @@ def load_date_range(
 
 
 def load_files(
-    warehouse: Warehouse, lines: DataFrame, expected_days: DataFrame | None = None
+    warehouse: Warehouse, lines: DataFrame, expected_days: Sequence[date] | None = None
 ) -> SettlementLoad:
     """Add the unseen keys of all readable files. The first row to arrive for a key wins for good.
 
@@ -71,15 +70,22 @@ def load_files(
     By default every weekday between the first and the last file is expected.
     """
     files = feed.read_files(lines)
-    skipped = report_skipped(feed.load_status(files.status, expected_days))
+    if expected_days is None:
+        landed = [day.toordinal() for days in files.days.values() for day in days]
+        between = map(date.fromordinal, range(min(landed, default=0), max(landed, default=0)))
+        expected_days = [day for day in between if day.weekday() < 5]
+    skipped = report_skipped(files, expected_days)
     counts = warehouse.open(SETTLEMENTS).insert_new(files.rows, feed.ARRIVAL_ORDER)
     return SettlementLoad(counts, skipped)
 
 
-def report_skipped(files: DataFrame) -> dict[str, list[date]]:
-    """Log and return the days with each file status other than ``ok``."""
-    days = F.sort_array(F.collect_set("file_date"))
-    skipped = dict(files.where(F.col("status") != "ok").groupBy("status").agg(days).collect())
+def report_skipped(
+    files: feed.SettlementFiles, expected_days: Sequence[date] = ()
+) -> dict[str, list[date]]:
+    """Log and return the days with each file status other than ``ok``, and the ``missing`` ones."""
+    skipped = {status: days for status, days in files.days.items() if status != "ok"}
+    if missing := sorted(set(expected_days).difference(*files.days.values())):
+        skipped["missing"] = missing
     for status, affected in sorted(skipped.items()):
         log.warning("settlement files skipped as %s: %s", status, ", ".join(map(str, affected)))
     return skipped

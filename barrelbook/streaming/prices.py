@@ -69,7 +69,7 @@ def stream_settlements(
 
     def handle(lines: DataFrame) -> None:
         batch = read_files(lines)
-        report_skipped(batch.status)
+        report_skipped(batch)
         for step in steps:
             step(warehouse, batch.rows)
 

@@ -63,6 +63,50 @@ def net_positions(flows: DataFrame) -> DataFrame:
     )
 
 
+def concentration(positions: DataFrame) -> DataFrame:
+    """How much of each ``side`` of a grade and month rests on few companies.
+
+    ``concentration`` is the sum of their squared shares: 1 if one company has it all.
+    """
+    sides = positions.withColumnsRenamed({"sold": "sell", "bought": "buy"}).unpivot(
+        _GRADE_MONTH, ["sell", "buy"], "side", "volume"
+    )
+    volume = F.col("volume")
+    return (
+        sides.where(volume > 0)
+        .groupBy(*_GRADE_MONTH, "side")
+        .agg(
+            F.count("*").alias("companies"),
+            F.sum(volume).alias("volume"),
+            (F.max(volume) / F.sum(volume)).alias("largest_share"),
+            (F.sum(volume**2) / F.sum(volume) ** 2).alias("concentration"),
+        )
+    )
+
+
+def bookouts(flows: DataFrame) -> DataFrame:
+    """The pairs of companies that owe each other the same grade for the same month.
+
+    The smaller of the two amounts can be ``booked_out``: settled in money, with no barrel moving.
+    ``company_id`` is the lower of the two ids, and ``sold`` and ``bought`` are seen from its side.
+    """
+    seller, buyer = F.col("seller_id"), F.col("buyer_id")
+    return (
+        flows.where(seller != buyer)
+        .groupBy(
+            *_GRADE_MONTH,
+            F.least(seller, buyer).alias("company_id"),
+            F.greatest(seller, buyer).alias("counterparty_id"),
+        )
+        .agg(
+            sum_where(seller < buyer, "volume").alias("sold"),
+            sum_where(seller > buyer, "volume").alias("bought"),
+        )
+        .withColumn("booked_out", F.least("sold", "bought"))
+        .where(F.col("booked_out") > 0)
+    )
+
+
 def traced_barrels(flows: DataFrame, production: DataFrame) -> DataFrame:
     """Split each grade and month's ``traded`` barrels into first sales, resales and ``untraced``.
 

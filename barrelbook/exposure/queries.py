@@ -79,6 +79,16 @@ def traced_barrels_exposed(
     return parties.traced_barrels(flows, read_table(spark, data_dir, "production"))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the selling and the buying of each grade and month rest on few companies."""
+    return parties.concentration(company_net_positions(spark, data_dir))
+
+
+def bilateral_bookouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The barrels that two companies owe each other, and that therefore need not be shipped."""
+    return parties.bookouts(_physical_flows(spark, data_dir, STEEP_DISCOUNT))
+
+
 def _physical_flows(spark: SparkSession, data_dir: str, threshold: Decimal) -> DataFrame:
     trades, sides = (read_table(spark, data_dir, name) for name in ("trades", "trade_parties"))
     return parties.physical_flows(trades, sides, threshold)

@@ -23,6 +23,12 @@ def trade_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.audit_trades(trades, read_table(spark, data_dir, "settlements"))
 
 
+def trade_party_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose parties are absent or the same company, and parties without a trade."""
+    tables = ("trade_parties", "trades", "trade_exports")
+    return rules.audit_parties(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def settlement_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored settlements that would drop out of, or distort, the spot and implied prices."""
     settlements = read_table(spark, data_dir, "settlements")

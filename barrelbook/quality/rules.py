@@ -60,6 +60,24 @@ def instrument_catalog(settlements: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
+def audit_parties(parties: DataFrame, trades: DataFrame, downloads: DataFrame) -> DataFrame:
+    """One row per reference and ``rule`` that keeps its barrels from being traced.
+
+    A trade is known if it is stored or any download lists it.
+    """
+    known = trades.select(*TRADE_KEY).union(downloads.select(*TRADE_KEY)).dropna().distinct()
+    both = known.withColumn("is_known", F.lit(True)).join(
+        parties.withColumn("is_listed", F.lit(True)), list(TRADE_KEY), "full"
+    )
+    rules = {
+        "no_parties": F.col("is_listed").isNull(),
+        "unknown_trade": F.col("is_known").isNull(),
+        "missing_party": F.col("is_listed") & ~all_present("seller_id", "buyer_id"),
+        "self_trade": F.col("seller_id") == F.col("buyer_id"),
+    }
+    return _broken_rules(both, TRADE_KEY, rules)
+
+
 def _broken_rules(rows: DataFrame, key: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
     verdicts = F.array(*(F.when(broken, name) for name, broken in rules.items()))
     findings = rows.select(*key, verdicts.alias("rule")).withColumn("rule", F.explode("rule"))

@@ -125,3 +125,14 @@ def test_chains_splits_and_circles_count_each_barrel_once(spark):
         parties.traced_barrels(flows, output),
         [("2024-05-01", "HVY", 332.0, 100.0, 225.0, 7.0, 75.0, 400.0, 0.25)],
     )
+
+
+def test_opposite_sales_are_booked_out_and_count_towards_concentration(spark):
+    columns = "delivery_month date, market string, seller_id long, buyer_id long, volume double"
+    sales = [(2, 1, 50.0), (1, 2, 25.0), (1, 3, 25.0)]
+    flows = frame(spark, f"{columns}, steep double", [("2024-05-01", "HVY", *s) for s in sales])
+    assert_rows(parties.bookouts(flows), [("2024-05-01", "HVY", 1, 2, 25.0, 50.0, 25.0)])
+    assert_rows(
+        parties.concentration(parties.net_positions(flows)).drop("delivery_month", "market"),
+        [("sell", 2, 100.0, 0.5, 0.5), ("buy", 3, 100.0, 0.5, 0.375)],
+    )

@@ -3,7 +3,8 @@
 Two accounts of a grade compete. In one, its price drifts about a single level and keeps returning
 to it. In the other, a hidden state switches, rarely, between two levels, each with its own
 turbulence and trading activity. Stress is reported only where the second account wins after paying
-for its switches and its further parameters, so neither noise nor slow drift is taken for it.
+for its switches and its further parameters, and where its two levels lie clearly apart. So neither
+noise, nor slow drift, nor the jump at a contract roll is taken for stress.
 """
 
 import math
@@ -27,8 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SMOOTHING_QUOTES = 5
 _FURTHER_PARAMETERS = 3
+# The most of its gap to the level that a price may keep from one quote to the next. With more, a
+# single state could explain a deep spell of several weeks as drift.
+_MAX_MEMORY = 0.7
+# Price shocks follow Student's t with this many degrees of freedom, so a lone jump needs no state.
+_FREEDOM = 4
+# The levels must differ by this many standard deviations of the calm price.
+_SEPARATION = 3
 # Prices are quoted in cents, so no state may claim to be more exact than that.
-_LEAST_VARIANCE = 0.01**2
+_LEAST_SCALE = 0.01
 
 
 def discount_regimes(
@@ -36,9 +44,9 @@ def discount_regimes(
 ) -> DataFrame:
     """Cut each grade's history into calm and stressed spells. A spell's first date is a switch.
 
-    The stressed state is the one with the deeper discount. ``switch_chance`` is the prior chance of
-    a switch at any quote. ``evidence`` is the log odds by which two states beat one for the grade;
-    where it is not positive, the whole history is one calm spell. This looks back over all quotes
+    The stressed state is the rarer, with the deeper discount. ``switch_chance`` is the chance of
+    a switch at any quote. ``evidence`` is the log odds by which two states beat one for the grade.
+    Without stress it is zero, and the history is one calm spell. This looks back over all quotes
     and is not a forecast. A task fits one grade, whose quotes the calendar bounds.
     """
     traded = (
@@ -75,23 +83,25 @@ def _label(grade: pa.Table, switch_chance: float) -> pa.Table:
     activity = np.log1p(grade["barrels"].to_numpy())
 
     switch_cost = math.log((1 - switch_chance) / switch_chance)
-    stressed = calm = np.zeros(len(prices), np.int64)
+    calm = np.zeros(len(prices), np.int64)
     bar = _path_score(_step_scores(prices, activity, calm, switch_cost), calm)
     bar += _FURTHER_PARAMETERS / 2 * math.log(len(prices))
 
     # Viterbi training: fit the states to a path, find the best path for them, and so on.
-    path, best = (smooth < (smooth.min() + smooth.max()) / 2).astype(np.int64), -math.inf
-    while _SMOOTHING_QUOTES <= path.sum() <= len(path) - _SMOOTHING_QUOTES:
+    path = (smooth < (smooth.min() + np.median(smooth)) / 2).astype(np.int64)
+    best, stressed = -math.inf, calm
+    while _SMOOTHING_QUOTES <= path.sum() <= len(path) / 2:
         steps = _step_scores(prices, activity, path, switch_cost)
         if (score := _path_score(steps, path)) <= best:
             break
-        best, fitted, path = score, path, _best_path(steps)
-    if best > bar:
-        stressed = fitted if prices[fitted == 1].mean() < prices.mean() else 1 - fitted
+        best, stressed, path = score, path, _best_path(steps)
+    usual = prices[stressed == 0]
+    if best <= bar or prices[stressed == 1].mean() > usual.mean() - _SEPARATION * usual.std():
+        best, stressed = bar, calm
     labels = {
         "spell": np.cumsum(np.diff(stressed, prepend=-1) != 0),
         "regime": np.where(stressed, "stressed", "calm"),
-        "evidence": np.full(len(prices), max(best - bar, 0.0)),
+        "evidence": np.full(len(prices), best - bar),
     }
     return pa.table(dict(zip(grade.column_names, grade.columns)) | labels)
 
@@ -106,11 +116,12 @@ def _step_scores(
 
     gaps = prices[:, None] - by_state(prices, path)
     own = gaps[np.arange(len(path)), path]
-    memory = np.clip(own[1:] @ own[:-1] / (own[:-1] @ own[:-1] + _LEAST_VARIANCE), 0, 1)
-    variance = np.maximum(by_state((own[1:] - memory * own[:-1]) ** 2, path[1:]), _LEAST_VARIANCE)
-    shocks = gaps[1:, None, :] - memory * gaps[:-1, :, None]
+    memory = np.clip(own[1:] @ own[:-1] / (own @ own + _LEAST_SCALE**2), 0, _MAX_MEMORY)
+    scale = by_state(np.abs(own[1:] - memory * own[:-1]), path[1:]).clip(_LEAST_SCALE)
+    shocks = (gaps[1:, None, :] - memory * gaps[:-1, :, None]) / scale
+    surprise = (_FREEDOM + 1) / 2 * np.log1p(shocks**2 / _FREEDOM) + np.log(scale)
     unusual = (activity[1:, None, None] - by_state(activity, path)) ** 2 / (activity.var() or 1)
-    return -(shocks**2 / variance + np.log(variance) + unusual) / 2 - switch_cost * (1 - np.eye(2))
+    return -surprise - unusual / 2 - switch_cost * (1 - np.eye(2))
 
 
 def _path_score(steps: np.ndarray, path: np.ndarray) -> float:

@@ -40,14 +40,15 @@ _LEAST_SCALE = 0.01
 
 
 def discount_regimes(
-    series: DataFrame, trades: DataFrame, switch_chance: float = 0.01
+    series: DataFrame, trades: DataFrame, switch_chance: float = 0.01, min_depth: float = 0.5
 ) -> DataFrame:
     """Cut each grade's history into calm and stressed spells. A spell's first date is a switch.
 
-    The stressed state is the rarer, with the deeper discount. ``switch_chance`` is the chance of
-    a switch at any quote. ``evidence`` is the log odds by which two states beat one for the grade.
-    Without stress it is zero, and the history is one calm spell. This looks back over all quotes
-    and is not a forecast. A task fits one grade, whose quotes the calendar bounds.
+    The stressed state is the rarer one, and its discount is deeper by ``min_depth`` dollars or
+    more. ``switch_chance`` is the prior chance of a switch at any quote. ``evidence`` is the log
+    odds by which two states beat one for the grade; without stress it is zero, and the history is
+    one calm spell. This looks back over all quotes and is not a forecast. A task fits one grade,
+    whose quotes the calendar bounds.
     """
     traded = (
         trades.where(is_measurable() & is_grade())
@@ -60,7 +61,7 @@ def discount_regimes(
         .select(*SERIES_KEY, "price", F.coalesce("barrels", F.lit(0.0)).alias("barrels"))
     )
     labelled = days.groupBy("market").applyInArrow(
-        lambda grade: _label(grade.sort_by("settlement_date"), switch_chance),
+        lambda grade: _label(grade.sort_by("settlement_date"), switch_chance, min_depth),
         schema(*days.schema.toNullable(), spell=LONG, regime=TEXT, evidence=DOUBLE),
     )
     return labelled.groupBy("market", "spell", "regime").agg(
@@ -73,7 +74,7 @@ def discount_regimes(
     )
 
 
-def _label(grade: pa.Table, switch_chance: float) -> pa.Table:
+def _label(grade: pa.Table, switch_chance: float, min_depth: float) -> pa.Table:
     prices = grade["price"].cast(pa.float64()).to_numpy()
     padded = np.pad(prices, _SMOOTHING_QUOTES // 2, mode="reflect")
     smooth = np.median(sliding_window_view(padded, _SMOOTHING_QUOTES), axis=1)
@@ -96,7 +97,8 @@ def _label(grade: pa.Table, switch_chance: float) -> pa.Table:
             break
         best, stressed, path = score, path, _best_path(steps)
     usual = prices[stressed == 0]
-    if best <= bar or prices[stressed == 1].mean() > usual.mean() - _SEPARATION * usual.std():
+    deep_enough = usual.mean() - max(_SEPARATION * usual.std(), min_depth)
+    if best <= bar or prices[stressed == 1].mean() > deep_enough:
         best, stressed = bar, calm
     labels = {
         "spell": np.cumsum(np.diff(stressed, prepend=-1) != 0),

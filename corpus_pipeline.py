@@ -1,7 +1,8 @@
 """From raw documents to token shards in training order.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return rows of those documents.
+All but the last return rows of those documents, with every column as it was, whatever its name.
+Texts of any length are processed whole, a null ``doc_id`` is allowed, and no rows give no rows.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -23,29 +24,41 @@ from barrelbook.storage.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves too much."""
+    """Drop the documents that repeat themselves too much or are too short, as null ones are."""
     return drop_repetitive(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 0.8 alike or more."""
+    """Keep one document of each group whose five-word shingles are 0.8 alike or more.
+
+    That is the one with the smallest id, and a repeated row stays once. Texts without words stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Each row is judged by its own text, so texts without words stay and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until the sources meet their weights."""
+    """Thin out or repeat each source's documents until the sources meet their weights.
+
+    Null is a source too, repeated rows are separate documents, and texts without words go.
+    """
     return mix_documents(docs, SOURCE_MIX)
 
 
 def token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the shards, by default to scratch space, and return every sequence in them."""
+    """Write the shards, by default to scratch space, and return every sequence in them.
+
+    A row is written as often as it occurs, and a null text is a lone end-of-text token.
+    """
     output = output or scratch_path(spark, "shards")
     write_shards(docs, output, ByteTokenizer(tokenizer_file(SHARD_VOCABULARY)))
     return read_sequences(spark, output)

@@ -9,17 +9,20 @@ Words are identified by 64-bit hashes.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barrelbook.llm.batches import hash_strings, mix, offsets, slices, split_words, valid_text
 from barrelbook.storage.scratch import ScratchTable, store
 
-# The element type of each array column. Such a column is binary, and holds the array's bytes.
+# The element type of each array column. Such a column is binary, and holds the array compressed,
+# since the codec of Spark's shuffles gains little on numbers.
 _ELEMENTS = {
     **dict.fromkeys(["words", "contexts"], np.uint64),
     **dict.fromkeys(["counts", "senders", "tables", "table_sums", "root_tables"], np.int64),
@@ -36,12 +39,14 @@ def schema_of(*names: str) -> str:
 
 def values(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """The arrays in a column, end to end."""
-    return np.frombuffer(b"".join(rows[name].to_pylist()), _ELEMENTS[name])
+    arrays = map(zstandard.ZstdDecompressor().decompress, rows[name].to_pylist())
+    return np.frombuffer(b"".join(arrays), _ELEMENTS[name])
 
 
 def lengths(rows: pa.Table, name: str) -> np.ndarray:
     """The length of each array in a column."""
-    return pc.binary_length(rows[name]).to_numpy() // np.dtype(_ELEMENTS[name]).itemsize
+    sizes = np.fromiter(map(zstandard.frame_content_size, rows[name].to_pylist()), np.int64)
+    return sizes // np.dtype(_ELEMENTS[name]).itemsize
 
 
 def one_row(**fields: int | np.ndarray) -> pa.Table:
@@ -94,7 +99,7 @@ def by_shard(rows: DataFrame, shards: int) -> GroupedData:
 
 def store_arrays(rows: DataFrame, *totals: Column) -> ScratchTable:
     """Store large rows in a file each, so that a reader never holds many at once."""
-    return store(rows, *totals, compression="zstd", maxRecordsPerFile="1")
+    return store(rows, *totals, compression="none", maxRecordsPerFile="1")
 
 
 def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
@@ -182,24 +187,27 @@ def count_words(chunks: DataFrame, shards: int) -> ScratchTable:
     return store_arrays(counted, F.sum("known").alias("known"))
 
 
-def count_pairs(chunks: DataFrame, shards: int) -> ScratchTable:
+def count_pairs(chunks: DataFrame, shards: int, passes: int = 2) -> list[ScratchTable]:
     """Per shard, ``contexts``, ``words`` and ``counts`` of the pairs that training has repeatedly.
 
-    The others need no entry: slot -2 is any pair never seen in training, and -1 any seen once.
+    The others need no entry: slot -2 is any pair never seen in training, and -1 any seen once. This
+    is the largest shuffle, so the shards are counted in ``passes``, each of which gives a table.
     """
-    sent = map_rows(
-        chunks, partial(_send_pairs, shards=shards), "id", "sender", "contexts", "words", "tallies"
-    )
     columns = schema_of("id", "contexts", "words", "counts", "slots", "senders", "sizes")
-    return store_arrays(by_shard(sent, shards).applyInArrow(_total_pairs, columns))
+    tables = []
+    for turn in np.array_split(np.arange(shards), min(passes, shards)):
+        send = partial(_send_pairs, shards=shards, first=turn[0], last=turn[-1])
+        sent = map_rows(chunks, send, "id", "sender", "contexts", "words", "tallies")
+        tables.append(store_arrays(by_shard(sent, shards).applyInArrow(_total_pairs, columns)))
+    return tables
 
 
 def _packed(name: str, array: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive runs of an array's rows, as binary values."""
     array = np.ascontiguousarray(array, _ELEMENTS[name])
-    ends = offsets(sizes) * (array.nbytes // max(len(array), 1))
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(array.ravel())]
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+    compress = zstandard.ZstdCompressor().compress
+    runs = (array[start:end].tobytes() for start, end in pairwise(offsets(sizes)))
+    return pa.array(map(compress, runs), pa.binary())
 
 
 def _chunk(docs: pa.RecordBatch) -> pa.Table:
@@ -215,17 +223,18 @@ def _chunk(docs: pa.RecordBatch) -> pa.Table:
     )
 
 
-def _send_pairs(chunk: pa.Table, shards: int) -> pa.Table:
+def _send_pairs(chunk: pa.Table, shards: int, first: int, last: int) -> pa.Table:
     words, docs = values(chunk, "words"), chunk_documents(chunk)
     tokens = values(chunk, "tokens")
     pairs, recipients, of_token = chunk_pairs(tokens, shard_of(words, shards), shards)
     trains = np.repeat(~docs["held_out"].to_numpy(), docs["n_tokens"].to_numpy())
+    due = slice(*np.searchsorted(recipients, [first, last + 1]))
     return parcels(
         chunk["id"][0].as_py(),
-        recipients,
-        contexts=words[pairs[0]],
-        words=words[pairs[1]],
-        tallies=np.bincount(of_token, trains),
+        recipients[due],
+        contexts=words[pairs[0, due]],
+        words=words[pairs[1, due]],
+        tallies=np.bincount(of_token, trains)[due],
     )
 
 

@@ -83,11 +83,12 @@ def score_documents(
         1,
     )
     words = count_words(chunks.rows, shards)
-    pairs = count_pairs(chunks.rows, shards)
+    pair_tables = count_pairs(chunks.rows, shards)
+    pairs = reduce(DataFrame.union, (table.rows for table in pair_tables))
     model = _Model(sampler, shards, chunks.totals["train_tokens"] or 0, words.totals["known"] or 0)
-    seating, roots = _sample(model, words.rows, pairs.rows)
-    replies = store(_replies(model, words.rows, pairs.rows, seating, roots), compression="zstd")
-    for table in (words, pairs, seating, *roots):
+    seating, roots = _sample(model, words.rows, pairs)
+    replies = store(_replies(model, words.rows, pairs, seating, roots))
+    for table in (words, *pair_tables, seating, *roots):
         table.release()
 
     columns = (

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from barrelbook.storage.files import FileSystem
 
 _RUN_FOLDER = f"barrelbook-{uuid4().hex}"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark drop a write's shuffle files when it ends, rather than at some later garbage collection.
+DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def store(rows: DataFrame, *totals: Column, **options: str) -> ScratchTable:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     written = Observation()
-    with discarding_shuffles(spark):
+    with settings_changed(spark, DISCARD_SHUFFLES):
         observed = rows.observe(written, F.count("*").alias("count"), *totals)
         observed.write.options(**options).parquet(path)
     figures = written.get
@@ -92,24 +93,38 @@ def store(rows: DataFrame, *totals: Column, **options: str) -> ScratchTable:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release, when the body ends, every scratch table that it made."""
-    tables: list[ScratchTable] = []
-    outer = _scope.set(tables)
+def scratch_scope() -> Iterator[Callable[[ScratchTable], ScratchTable]]:
+    """Release, when the body ends, the scratch tables that it made.
+
+    The body gets a function to mark those that must outlive it.
+    """
+    made: list[ScratchTable] = []
+    outer = _scope.get()
+
+    def keep(table: ScratchTable) -> ScratchTable:
+        made.remove(table)
+        if outer is not None:
+            outer.append(table)
+        return table
+
+    _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
-        _scope.reset(outer)
-        for table in tables:
+        _scope.set(outer)
+        for table in made:
             table.release()
 
 
 @contextmanager
-def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the body under other session settings, and then put the old ones back."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in changed:
+            spark.conf.set(name, before[name])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelbook.operators.keys import LoadCounts
 from barrelbook.schemas import DATE, EXCHANGE_TIME, INT, TEXT, schema
 from barrelbook.storage.files import FileSystem
-from barrelbook.storage.scratch import materialize, shared_folder
+from barrelbook.storage.scratch import materialize, scratch_scope, shared_folder, store
 from barrelbook.storage.table import Layout
 from barrelbook.storage.warehouse import CORE_TABLES, HOLIDAYS, Warehouse
 from tests.support import assert_rows, frame, plan_of, stopping
@@ -141,3 +141,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_releases_its_scratch_tables_but_for_those_it_keeps(spark):
+    def exists(table):
+        return all(map(FileSystem(spark, "/").exists, table.rows.inputFiles()))
+
+    with scratch_scope():
+        with scratch_scope() as keep:
+            passing = store(spark.range(3))
+            kept = keep(store(spark.range(5), F.sum("id").alias("n")))
+        assert (exists(passing), exists(kept)) == (False, True)
+        assert (kept.count, kept.totals) == (5, {"n": 10})
+    assert not exists(kept)

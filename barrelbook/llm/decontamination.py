@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barrelbook.llm.corpus import keyed_rows, row_key
 from barrelbook.llm.phrase_index import build_index, find_phrases, term_of, words_of
 from barrelbook.operators.joins import join_lookup
-from barrelbook.storage.scratch import materialize
+from barrelbook.storage.scratch import materialize, scratch_scope, store
 
 WINDOW_WORDS = 10
 
@@ -64,8 +64,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in whose text no window of ``benchmark`` occurs."""
-    matches = find_phrases(build_index(docs), _phrases(_windows(benchmark, window_words)))
-    contaminated = matches.select("row_key").distinct()
+    with scratch_scope() as keep:
+        matches = find_phrases(build_index(docs), _phrases(_windows(benchmark, window_words)))
+        contaminated = keep(store(matches.select("row_key").distinct()))
     return join_lookup(keyed_rows(docs), contaminated, ["row_key"], "left_anti").select("row.*")
 
 

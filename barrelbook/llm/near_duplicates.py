@@ -27,7 +27,12 @@ from barrelbook.llm.odd_sketch import Similarity, sketch_distance, sketch_distan
 from barrelbook.operators.graphs import connected_components
 from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import nulls_last
-from barrelbook.storage.scratch import ScratchTable, materialize, store
+from barrelbook.storage.scratch import (
+    ScratchTable,
+    materialize,
+    scratch_scope,
+    store,
+)
 
 BLOCK_SIZE = 512
 
@@ -78,14 +83,16 @@ def _grouped_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``group``, and the ``first`` row of each group that has several."""
     signature = similarity.signature().alias("signature")
-    signed = materialize(
-        docs.select("doc_id", row_key(), signature)
-        .select("doc_id", "row_key", "signature.*")
-        .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("set_id")))
-    )
-    members, texts = _candidates(docs, signed)
-    labels = store(_link(members, texts, similarity, block_size))
-    rows = _with_groups(signed.select("doc_id", "row_key", "n_shingles", "node"), labels)
+    with scratch_scope() as keep:
+        signed = materialize(
+            docs.select("doc_id", row_key(), signature)
+            .select("doc_id", "row_key", "signature.*")
+            .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("set_id")))
+        )
+        members, texts = _candidates(docs, signed)
+        labels = store(_link(members, texts, similarity, block_size))
+        labelled = _with_groups(signed.select("doc_id", "row_key", "n_shingles", "node"), labels)
+        rows = keep(store(labelled)).rows
     first = F.min(F.struct(nulls_last("doc_id").alias("doc_id"), "row_key")).alias("first")
     size = F.count("*").alias("group_size")
     groups = rows.dropna(subset="group").groupBy("group").agg(first, size)

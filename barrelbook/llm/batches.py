@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 from barrelbook.functions import ColumnOrName
 
 _SLICE_BYTES = 2 * 1024 * 1024
+# Python workers outlive their tasks, and keep the memory that their largest batch took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Words(NamedTuple):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import offsets, slices, valid_text
+from barrelbook.llm.batches import SMALL_BATCHES, offsets, slices, valid_text
 from barrelbook.llm.corpus import keyed_rows, row_key
 from barrelbook.llm.odd_sketch import Similarity, sketch_distance, sketch_distances
 from barrelbook.operators.graphs import connected_components
@@ -31,6 +31,7 @@ from barrelbook.storage.scratch import (
     ScratchTable,
     materialize,
     scratch_scope,
+    settings_changed,
     store,
 )
 
@@ -83,7 +84,7 @@ def _grouped_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``group``, and the ``first`` row of each group that has several."""
     signature = similarity.signature().alias("signature")
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, settings_changed(docs.sparkSession, SMALL_BATCHES):
         signed = materialize(
             docs.select("doc_id", row_key(), signature)
             .select("doc_id", "row_key", "signature.*")

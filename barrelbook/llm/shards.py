@@ -22,12 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import mix
+from barrelbook.llm.batches import SMALL_BATCHES, mix
 from barrelbook.llm.token_ids import ByteTokenizer
 from barrelbook.operators.joins import join_lookup
-from barrelbook.storage.scratch import discarding_shuffles, materialize, scratch_scope, store
+from barrelbook.storage.scratch import (
+    DISCARD_SHUFFLES,
+    materialize,
+    scratch_scope,
+    settings_changed,
+    store,
+)
 
 _FEISTEL_STEPS = 8
+_READ_BYTES = 2**21
 # The stream is numbered in sections. Their number is limited, as their offsets are broadcast.
 _SECTION_DOCUMENTS = 128
 _MAX_SECTIONS = 2**18
@@ -99,7 +106,7 @@ def write_shards(
     so that only that part of the tokens is in the shuffle at one time.
     """
     spark = docs.sparkSession
-    with scratch_scope(), discarding_shuffles(spark):
+    with scratch_scope(), settings_changed(spark, DISCARD_SHUFFLES | SMALL_BATCHES):
         stream, n_tokens = _token_stream(docs, tokenizer, seed)
         manifest = Manifest(
             n_tokens,
@@ -141,7 +148,9 @@ def read_sequences(spark: SparkSession, path: str, first_slot: int = 0) -> DataF
                 ids = np.frombuffer(content.as_buffer(), manifest.dtype)
                 rows = ids.reshape(-1, manifest.sequence_length + 1)[:, :-1]
                 slots = shard * manifest.sequences_per_shard + np.arange(len(rows))
-                yield pa.record_batch({"slot": slots, "token_ids": [row.tobytes() for row in rows]})
+                for some in np.array_split(np.arange(len(rows)), -(-ids.nbytes // _READ_BYTES)):
+                    token_ids = pa.array([row.tobytes() for row in rows[some]], pa.binary())
+                    yield pa.record_batch({"slot": slots[some], "token_ids": token_ids})
 
     sequences = (
         spark.read.format("binaryFile")

@@ -40,7 +40,7 @@ from barrelbook.llm.chunks import (
     values,
 )
 from barrelbook.llm.seating import Prior, draw_tables
-from barrelbook.storage.scratch import ScratchTable, store
+from barrelbook.storage.scratch import ScratchTable, materialize
 
 CHUNK_BYTES = 8 * 1024 * 1024
 _SHARD_TOKENS = 2_000_000
@@ -87,9 +87,13 @@ def score_documents(
     pairs = reduce(DataFrame.union, (table.rows for table in pair_tables))
     model = _Model(sampler, shards, chunks.totals["train_tokens"] or 0, words.totals["known"] or 0)
     seating, roots = _sample(model, words.rows, pairs)
-    replies = store(_replies(model, words.rows, pairs, seating, roots))
-    for table in (words, *pair_tables, seating, *roots):
+    on_pairs = materialize(_pair_replies(model, pairs, seating.rows))
+    for table in (*pair_tables, seating):
         table.release()
+    on_words = materialize(_word_replies(model, words.rows, roots))
+    for table in (words, *roots):
+        table.release()
+    replies = on_words.unionByName(on_pairs, allowMissingColumns=True)
 
     columns = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
@@ -98,7 +102,7 @@ def score_documents(
     scores = (
         chunks.rows.select("id", "docs", "tokens")
         .groupBy("id")
-        .cogroup(replies.rows.groupBy("id"))
+        .cogroup(replies.groupBy("id"))
         .applyInArrow(lambda chunk, received: model.score(chunk, received), columns)
     )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -249,15 +253,17 @@ def _sample(
 ) -> tuple[ScratchTable, list[ScratchTable]]:
     """The last seating of the pairs, and the root restaurant of each kept sweep."""
     seating = store_arrays(map_rows(pairs.drop(*_ADDRESS), model.first_seating, *_SEATING))
-    roots = [_sweep_root(model, words, seating.rows, model.known_words, sweep=0)]
+    root, kept = _sweep_root(model, words, seating.rows, model.known_words, sweep=0), []
     for sweep in range(1, model.sampler.burn_in + model.sampler.samples + 1):
-        outdated, seating = seating, _sweep_pairs(model, seating.rows, roots[-1], sweep)
+        outdated, seating = seating, _sweep_pairs(model, seating.rows, root, sweep)
         outdated.release()
-        root = roots[-1]
-        roots.append(_sweep_root(model, root.rows, seating.rows, root.totals["tables"], sweep))
-        if len(roots) > model.sampler.samples:
-            roots.pop(0).release()
-    return seating, roots
+        outdated = root
+        root = _sweep_root(model, root.rows, seating.rows, root.totals["tables"], sweep)
+        if not kept:
+            outdated.release()
+        if sweep > model.sampler.burn_in:
+            kept.append(root)
+    return seating, kept
 
 
 def _sweep_pairs(model: _Model, seating: DataFrame, root: ScratchTable, sweep: int) -> ScratchTable:
@@ -289,14 +295,7 @@ def _sweep_root(
     )
 
 
-def _replies(
-    model: _Model,
-    words: DataFrame,
-    pairs: DataFrame,
-    seating: ScratchTable,
-    roots: list[ScratchTable],
-) -> DataFrame:
-    """All that each chunk needs in order to score its documents."""
+def _word_replies(model: _Model, words: DataFrame, roots: list[ScratchTable]) -> DataFrame:
     totals = [root.totals for root in roots]
     samples = reduce(
         DataFrame.union,
@@ -305,7 +304,7 @@ def _replies(
             for number, root in enumerate(roots)
         ),
     )
-    on_words = (
+    return (
         by_shard(words.drop("words"), model.shards)
         .cogroup(by_shard(samples, model.shards))
         .applyInArrow(
@@ -313,15 +312,17 @@ def _replies(
             schema_of("id", "sender", "counts", "backoffs", "root_shares"),
         )
     )
-    on_pairs = (
+
+
+def _pair_replies(model: _Model, pairs: DataFrame, seating: DataFrame) -> DataFrame:
+    return (
         by_shard(pairs.select("id", *_ADDRESS), model.shards)
-        .cogroup(by_shard(seating.rows.select("id", "counts", "table_sums"), model.shards))
+        .cogroup(by_shard(seating.select("id", "counts", "table_sums"), model.shards))
         .applyInArrow(
             lambda own, seated: model.answer_pairs(own, seated),
             schema_of("id", "sender", "own_weights"),
         )
     )
-    return on_words.unionByName(on_pairs, allowMissingColumns=True)
 
 
 def _words_in(seating: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

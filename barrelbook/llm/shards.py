@@ -170,13 +170,10 @@ def _token_stream(docs: DataFrame, tokenizer: ByteTokenizer, seed: int) -> tuple
     copy = F.row_number().over(Window.partitionBy("section", "key").orderBy("key"))
     by_lot = Window.partitionBy("section").orderBy(F.xxhash64("key", "copy"), "key", "copy")
     numbered = store(
-        docs.select(
-            "doc_id",
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
-            tokenizer.token_ids().alias("tokens"),
-        )
+        _bundles(docs, tokenizer, seed)
         .withColumn("section", F.pmod("key", F.lit(sections)))
         .repartition("section")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("size", (F.octet_length("tokens") / tokenizer.dtype.itemsize).cast("long"))
         .withColumn("copy", copy)
         .withColumn("end", F.sum("size").over(by_lot)),
@@ -196,6 +193,38 @@ def _token_stream(docs: DataFrame, tokenizer: ByteTokenizer, seed: int) -> tuple
     return stream, numbered.totals["tokens"] or 0
 
 
+def _bundles(docs: DataFrame, tokenizer: ByteTokenizer, seed: int) -> DataFrame:
+    """Rows that each stand for some ``copies`` of a document, and the ``key`` that places them.
+
+    Identical rows share a key, and so a section. Those of a very frequent id are therefore counted
+    where they lie, tokenized once, and dealt out in bundles that have keys of their own.
+    """
+
+    def tokenized(rows: DataFrame) -> DataFrame:
+        key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
+        return rows.select("doc_id", key, tokenizer.token_ids().alias("tokens"), "copies")
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id"), F.lit(1).alias("copies"))
+    frequent = store(rows.groupBy("id").count().where(F.col("count") > _SECTION_DOCUMENTS))
+    if not frequent.count:
+        return tokenized(rows)
+    counted = (
+        join_lookup(rows, frequent, ["id"], "left_semi")
+        .groupBy("doc_id", "text")
+        .agg(F.count("*").alias("copies"))
+    )
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_SECTION_DOCUMENTS))
+    # The first bundle keeps the row's key, so a row's place does not depend on who shares its id.
+    key = F.when(F.col("first") == 0, F.col("key")).otherwise(F.xxhash64("key", "first"))
+    copies = F.least(F.col("copies") - F.col("first"), F.lit(_SECTION_DOCUMENTS))
+    return (
+        tokenized(counted)
+        .withColumn("first", F.explode(firsts))
+        .select("doc_id", key.alias("key"), "tokens", copies.alias("copies"))
+        .unionByName(tokenized(join_lookup(rows, frequent, ["id"], "left_anti")))
+    )
+
+
 def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
     """Each document cut at the ends of sequences, with the ``slot`` that each piece goes to."""
 

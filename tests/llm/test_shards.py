@@ -78,6 +78,17 @@ def test_the_bytes_do_not_depend_on_how_the_rows_are_stored(strained, written, t
         write_shards(docs, str(tmp_path), tokenizer)
 
 
+def test_very_many_identical_rows_are_spread_over_the_stream(spark, tokenizer, tmp_path):
+    rows = [(None, "same")] * 3001 + [(None, "other"), *((n, "own") for n in range(3000))]
+    manifest = write_shards(documents(spark, rows), str(tmp_path), tokenizer, 64, passes=1)
+    records = np.frombuffer(b"".join(shard_bytes(tmp_path, manifest)), manifest.dtype)
+    slots = feistel_permutation(np.arange(manifest.n_sequences), manifest.n_sequences, 0)
+    stream = records.reshape(-1, 65)[slots, :-1].ravel()[: manifest.n_tokens]
+    texts = [tokenizer.encoding.decode([token]) for token in stream[::2].tolist()]
+    assert Counter(texts) == Counter(text for _, text in rows)
+    assert all("same" in texts[start : start + 1000] for start in range(0, 6000, 1000))
+
+
 def test_a_million_blanks_in_a_row_are_encoded(spark, tokenizer):
     text = " " * 1_200_000 + "end"
     encoded = documents(spark, [(1, text)]).select(tokenizer.token_ids()).first()[0]

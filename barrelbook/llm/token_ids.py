@@ -1,4 +1,8 @@
-"""Texts as token ids, under a byte-level BPE vocabulary."""
+"""Texts as token ids, under a byte-level BPE vocabulary.
+
+No token reaches across the point where a blank opens a word. So texts are cut there, and each
+distinct word of a batch is merged into tokens only once. The ids are those of the uncut texts.
+"""
 
 import base64
 import re
@@ -9,16 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 
-from barrelbook.llm.batches import map_texts
+from barrelbook.llm.batches import map_texts, offsets
 
 # How byte-level BPE vocabularies commonly split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LONG_RUN = 2**18
 _ONE_RUN = re.compile(r"\s+|\S+")
+# The bytes with which white space can begin in UTF-8.
+_SPACE_OPENERS = list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3")
 
 
 class ByteTokenizer:
@@ -27,12 +34,13 @@ class ByteTokenizer:
     The first free id is ``end_of_text``. No string in a text is read as a special token.
     """
 
-    def __init__(self, rank_file: str | Path, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, rank_file: str | Path) -> None:
         lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._pattern = pattern
         self.end_of_text = max(self._ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
+        self._token_sizes = np.zeros(self.end_of_text, np.int32)
+        self._token_sizes[list(self._ranks.values())] = list(map(len, self._ranks))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "encoding"}
@@ -41,20 +49,59 @@ class ByteTokenizer:
     def encoding(self) -> tiktoken.Encoding:
         """The encoder, which is built where it is first used."""
         return tiktoken.Encoding(
-            "corpus", pat_str=self._pattern, mergeable_ranks=self._ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def token_ids(self) -> Column:
         """The ids of ``text`` and then ``end_of_text``, as bytes in the format ``dtype``."""
         return map_texts(self._encode, "binary")
 
-    def _encode(self, texts: pa.Array) -> list[bytes]:
-        encode, encoded = self.encoding.encode_to_numpy, []
-        for text in texts.to_pylist():
-            parts = [encode(part, disallowed_special=()) for part in _cut_long_runs(text)]
-            ids = np.concatenate([*parts, [self.end_of_text]])
-            encoded.append(ids.astype(self.dtype).tobytes())
-        return encoded
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        parts, firsts = _cut_before_words(texts)
+        is_word = pc.binary_length(parts).to_numpy() < _LONG_RUN
+        is_word[firsts[firsts < len(parts)]] = False
+        words = parts.filter(is_word).dictionary_encode()
+        others = [
+            b"".join(self._ids(run).tobytes() for run in _cut_long_runs(part))
+            for part in parts.filter(~is_word).to_pylist()
+        ]
+        distinct = [self._encode_words(words.dictionary), pa.array(others, pa.binary())]
+        entries = len(words.dictionary) + np.cumsum(~is_word, dtype=np.int32) - 1
+        entries[is_word] = words.indices.to_numpy()
+        by_text = pa.ListArray.from_arrays(firsts, pa.concat_arrays(distinct).take(entries))
+        end = np.array(self.end_of_text, self.dtype).tobytes()
+        return pc.binary_join_element_wise(pc.binary_join(by_text, b""), end, b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word opens with its blank, so all can be encoded as one text and parted again."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")
+        ids = self._ids(joined[0].as_py())
+        word_starts = offsets(pc.binary_length(words).to_numpy())
+        first_tokens = np.searchsorted(offsets(self._token_sizes[ids]), word_starts)
+        return _cut(ids, first_tokens * self.dtype.itemsize, pa.binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(self.dtype)
+
+
+def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, and which part is the first of each text."""
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    starts = offsets(pc.binary_length(texts).to_numpy())
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    opens = np.zeros(len(data) + 1, bool)
+    opens[blanks] = ~np.isin(data[blanks + 1], _SPACE_OPENERS)
+    # A blank that ends one text does not open the first word of the next.
+    opens[starts - 1] = False
+    opens[starts] = True
+    cuts = np.flatnonzero(opens)
+    return _cut(data, cuts, pa.string()), np.searchsorted(cuts, starts)
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes between each two neighbouring ``cuts``, without copying them."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(cuts) - 1, buffers)
 
 
 def _cut_long_runs(text: str) -> Iterator[str]:

@@ -22,18 +22,25 @@ import zstandard
 Span = tuple[int, int]
 
 _PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
+# Form data writes a blank as a plus, which matters only beside an escaped colon or equals sign.
+_FORM_CLUE = re.compile(r"%3[ADad](?:\+|(?<=\+...))")
 _UNICODE = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}|[\"'/])"
+    r"[\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}"
+    r"|\\[0-3][0-7]{2}|\\[\"'/nrt]"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|equals|colon);"
     # Full-width forms of ASCII and invisible characters, and the same as UTF-8 bytes.
     r"|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
     r"|\xef[\xbb-\xbd][\x80-\xbf]|\xe2[\x80\x81][\x8b-\x8d\xa0]"
 )
 _UNICODE_CLUE = re.compile(r"[\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xef\xe2]")
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
+# ASCII as UTF-16 of either byte order has a zero byte between each two characters.
+_WIDE_CLUE = re.compile(r"\x00(?:[ -~]\x00){8}")
+_ZERO = re.compile(r"\x00")
 _WRAPPED_BASE64 = re.compile(r"\n(?<=[\w+/]{60}\n)(?=[\w+/=])|\r\n(?<=[\w+/]{60}\r\n)", re.ASCII)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{15,}")
 _HEXADECIMAL = re.compile(r"(?:[0-9A-Fa-f]{2}){12,}")
-_READABLE = re.compile(rb"[\t-\r -~]{10}|(?:\xef[\xbc\xbd].){3}")
+_READABLE = re.compile(rb"[\t-\r -~]{10}|(?:\xef[\xbc\xbd].){3}|\x00(?:[ -~]\x00){8}")
 _SOME_BYTES = re.compile(r"[\x00-\xff]{1,256}")
 
 # Each compression format's opening bytes, and how to unpack up to so many bytes of it.
@@ -69,8 +76,12 @@ class Layer(NamedTuple):
 def inner_layers(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     """All that one step of decoding makes of a layer. Unpacking stops just past the allowance."""
     yield from _unescape(layer, "url", _PERCENT, lambda escape: chr(int(escape[1:], 16)))
-    if _UNICODE_CLUE.search(layer.text):
+    if _FORM_CLUE.search(layer.text):
+        yield layer.inner(layer.text.replace("+", " "), "form", lambda *span: span)
+    if "%u" in layer.text or _UNICODE_CLUE.search(layer.text):
         yield from _unescape(layer, "unicode", _UNICODE, _plain_character)
+    if _WIDE_CLUE.search(layer.text):
+        yield from _unescape(layer, "utf-16", _ZERO, lambda _: "")
     yield from _unescape(layer, "wrapped", _WRAPPED_BASE64, lambda _: "")
     for run in _BASE64.finditer(layer.text):
         # Other letters may be glued to the front, so the encoding can start at any of four places.
@@ -85,8 +96,10 @@ def inner_layers(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
 
 
 def _plain_character(escape: str) -> str:
-    if escape[0] == "\\":
-        return chr(int(escape[2:], 16)) if len(escape) > 2 else escape[1]
+    if escape[0] in "\\%":
+        if escape[1] in "uUx":
+            return chr(int(escape[2:].strip("{}"), 16))
+        return chr(int(escape[1:], 8)) if len(escape) > 2 else _CONTROLS.get(escape[1], escape[1])
     if escape[0] == "&":
         return html.unescape(escape)[:1]
     character = escape.encode("latin-1").decode() if len(escape) > 1 else escape

@@ -77,6 +77,22 @@ def test_the_command_line_writes_spans_in_order_with_a_digest_of_the_plain_ones(
     text = f"\U0001f600 token={'0a' * 12} secret%3Dmadeup"
     data_dir = write_corpus(tmp_path, documents=[(7, text)])
     main(["secret_spans", f"--data={data_dir}", f"--output={tmp_path}/out"])
-    plain = "assign:8:32,hex:8:32"
-    expected = (7, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:42:48")
+    plain = "assign:2:32,hex:8:32"
+    expected = (7, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:33:48")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [expected]
+
+
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ('é "API_KEY" : "madeup"', (1, 0, 0), "assign:3:21"),
+        (f"passwd=AKIA{'Z' * 16}", (1, 1, 0), "assign:0:27,access:7:27"),
+        ("password = short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    data_dir = write_corpus(tmp_path, documents=enumerate(text for text, *_ in cases))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(rows_of(queries.secret_spans(spark, data_dir)), expected)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.functions import ColumnOrName
+from barrelbook.operators.skew import sort_tasks
 
 _LARGEST_SCALE = 1e100
 
@@ -16,8 +17,11 @@ def with_run_number(
 ) -> DataFrame:
     """Add ``name``, which starts at 1 and rises whenever ``values`` differ from the row before.
 
-    Null equals only null.
+    Null equals only null. The series of a large input are dealt out to tasks of a bounded size,
+    which also bounds any later grouping or window within ``keys``.
     """
+    if tasks := sort_tasks(rows):
+        rows = rows.repartition(tasks, *keys)
     series = Window.partitionBy(*keys).orderBy(order)
     state = F.struct(*values)
     starts_run = ~state.eqNullSafe(F.lag(state).over(series))

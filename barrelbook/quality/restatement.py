@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.quantities import barrels_per_day
+from barrelbook.operators.joins import join_lookup
 from barrelbook.operators.keys import all_present, rows_to_insert
 from barrelbook.quality.anomalies import double_entries
 from barrelbook.quality.revisions import vanished_trades
@@ -25,7 +26,7 @@ def restated_volumes(trades: DataFrame, downloads: DataFrame) -> DataFrame:
     loaded = trades.select(columns).unionByName(added.select(columns))
     loaded = materialize(_flagged(loaded, vanished_trades(trades, downloads), "is_cancelled"))
     judged = _flagged(loaded, double_entries(loaded.where("NOT is_cancelled")), "is_repeat")
-    judged = judged.join(_latest_volumes(downloads), "ref_id", "left")
+    judged = join_lookup(judged, _latest_volumes(downloads), TRADE_KEY, unique=True)
 
     rate = reported_rate()
     amended_rate = F.coalesce(barrels_per_day(volume="latest_volume"), rate)
@@ -42,8 +43,13 @@ def restated_volumes(trades: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def _flagged(trades: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Mark the trades that are among the findings, which are measured before the join is planned.
+
+    Spark would otherwise shuffle all trades, only then see that the findings can be broadcast, and
+    have single tasks read back the whole output of several scan tasks.
+    """
     found = findings.select("ref_id", F.lit(True).alias(name))
-    return trades.join(found, "ref_id", "left").fillna({name: False})
+    return join_lookup(trades, found, TRADE_KEY, unique=True).fillna({name: False})
 
 
 def _latest_volumes(downloads: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from barrelbook.operators.keys import rows_to_insert
 from barrelbook.plans import queries as plans
 from barrelbook.prices import queries as prices
 from barrelbook.prices.implied import base_prices
+from barrelbook.quality.queries import volume_report_restated
 from barrelbook.quality.revisions import contested_keys
 from barrelbook.sources.snapshot import read_table
 from barrelbook.volumes import queries as volumes
@@ -83,3 +84,10 @@ def test_the_settlement_history_is_thinned_out_before_it_is_shuffled(spark, samp
 
 def test_chain_prices_are_read_from_one_table(spark, odd_dir):
     assert plan_of(prices.spread_chain_prices(spark, odd_dir)).count("FileScan") == 1
+
+
+def test_few_corrections_cost_the_restated_trades_no_shuffle(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = shuffle_keys(volume_report_restated(session, odd_dir))
+    assert keys == ["delivery_month, market", "market, start_date, end_date"]

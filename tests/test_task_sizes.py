@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barrelbook.operators.keys import first_row_per_key, last_row_per_key, rows_to_insert
 from barrelbook.quality.anomalies import stale_runs
 from tests.support import assert_rows, rows_of
 
@@ -34,3 +35,20 @@ def test_stale_runs_are_found_in_tasks_of_a_bounded_size(cramped):
     run = ("May-24", "2024-01-02", "2024-01-06", 5, 1.0, True)
     assert_rows(runs, [(str(market), *run) for market in range(1000)])
     assert 6 * largest_task(runs) < 1.5 * MOST_ROWS
+
+
+@pytest.mark.parametrize("copies", [0, 3000], ids=["even", "hot null key"])
+def test_rows_per_key_are_chosen_in_tasks_of_a_bounded_size(cramped, copies):
+    key = F.when(F.col("id") < 6000, F.col("id") % 3000)
+    rows = cramped.range(6000 + copies).withColumn("key", key)
+    first, last = (pick(rows, ["key"], ["id"]) for pick in (first_row_per_key, last_row_per_key))
+    assert_rows(first, [(n, n) for n in range(3000)] + [(6000, None)][:copies])
+    assert_rows(last, [(n + 3000, n) for n in range(3000)] + [(8999, None)][:copies])
+    assert 2 * largest_task(first) < 1.5 * MOST_ROWS
+
+
+def test_a_load_has_tasks_enough_for_the_stored_keys_too(cramped):
+    offered = cramped.range(-5, MOST_ROWS).withColumn("arrival", F.col("id"))
+    unseen = rows_to_insert(offered, cramped.range(50_000), ["id"], ["arrival"])
+    assert_rows(unseen, [(n, n) for n in range(-5, 0)])
+    assert unseen.rdd.getNumPartitions() == int(cramped.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators.keys import first_row_per_key, last_row_per_key, rows_to_insert
 from barrelbook.quality.anomalies import stale_runs
+from barrelbook.storage.scratch import materialize
 from tests.support import assert_rows, rows_of
 
 MOST_ROWS = 500
@@ -31,7 +32,7 @@ def test_stale_runs_are_found_in_tasks_of_a_bounded_size(cramped):
         F.lit("May-24").alias("instrument"),
         F.sign(day).alias("settlement_value"),
     )
-    runs = stale_runs(settlements)
+    runs = stale_runs(materialize(settlements))
     run = ("May-24", "2024-01-02", "2024-01-06", 5, 1.0, True)
     assert_rows(runs, [(str(market), *run) for market in range(1000)])
     assert 6 * largest_task(runs) < 1.5 * MOST_ROWS
@@ -48,6 +49,7 @@ def test_rows_per_key_are_chosen_in_tasks_of_a_bounded_size(cramped, copies):
 
 
 def test_a_load_has_tasks_enough_for_the_stored_keys_too(cramped):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     offered = cramped.range(-5, MOST_ROWS).withColumn("arrival", F.col("id"))
     unseen = rows_to_insert(offered, cramped.range(50_000), ["id"], ["arrival"])
     assert_rows(unseen, [(n, n) for n in range(-5, 0)])
